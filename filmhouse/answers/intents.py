@@ -1,0 +1,119 @@
+"""What a question asks for and about what, told from its topic, its term and cue words.
+
+Cues are regular expressions that match from the start of a word, in the question's lower-cased
+wording without accents and without the term.
+"""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+
+from filmhouse.answers.lists import MAX_NAME_EDITS, MAX_TITLE_EDITS
+from filmhouse.catalog.films import Films
+from filmhouse.functions.sql import literal, names_where
+from filmhouse.functions.text import folded
+from filmhouse.operators.joins import lookup_join
+from filmhouse.operators.reshape import labelled_union
+from filmhouse.search.genres import with_genres
+from filmhouse.search.names import Directory, distinct_terms
+from filmhouse.workspace import materialize, side_by_side
+
+
+class Rule(NamedTuple):
+    """A question on ``topic`` that has one of the ``cues`` and names enough metrics has this ``intent``."""
+
+    intent: str
+    topic: str | None
+    cues: str
+    min_metrics: int = 0
+
+
+_MOVIES = r"films?\b|movies?\b|pelicula|cinta|titles|titulos|estrenos|releases"
+_HOW_MANY = r"how many|number of|cuant[ao]s"
+_OVER_TIME = r"(?:per|by|each) (?:year|month)|over time|trend|(?:por|cada) (?:ano|mes)|mes a mes|evolucion"
+
+# The first rule that applies decides.
+RULES = (
+    Rule("actor_years", "actor", _OVER_TIME),
+    Rule("actor_movies", "actor", f"{_MOVIES}|filmogra|roles|trabajos|aparece|sale"),
+    Rule("movie_cast", "title", r"who\b.*\b(?:in|stars?)\b|cast\b|actor|reparto|quien(?:es)? (?:sale|actua|aparece)"),
+    Rule("movie_figures", "title", "", min_metrics=1),
+    Rule("genre_movies", "genre", ""),
+    Rule("release_trend", None, _OVER_TIME),
+    Rule("gender_shares", None, r"women|female|gender|mujeres|actrices"),
+    Rule("relationship", None, "", min_metrics=2),
+    Rule("distribution", None, r"distribu|spread|histogram|variab|reparto", min_metrics=1),
+    Rule("actor_count", None, f"(?:{_HOW_MANY}).* actor"),
+    Rule("movie_count", None, f"(?:{_HOW_MANY}).* (?:{_MOVIES})"),
+    Rule("popular_movies", None, f"(?:{_MOVIES})"),
+)
+
+METRIC_CUES = {
+    "popularity": r"popular",
+    "vote_average": r"vot[eo]|rat(?:ed|ing)|score|nota\b|valorac|puntuac",
+    "runtime": r"runtime|how long|length|minut|dura",
+    "budget": r"budget|cost|presupuesto",
+    "revenue": r"revenue|takings|gross|box office|earn|recaud|taquilla|ingresos",
+}
+
+THIS_YEAR_CUES = r"(?:this|of the) year|(?:este|del) ano"
+RECENT_CUES = r"last (?:7|seven) days|this week|recent|ultimos (?:7|siete) dias|esta semana|reciente"
+
+# Words that mark a question as English. Any other question is answered in Spanish.
+ENGLISH_CUES = r"(?:the|of|how|what|which|who|is|are|with|per|by|against|films?|movies?|best|show)\b"
+
+# A corrected term must keep at least this many characters per edit, or short words would match anything.
+CHARACTERS_PER_EDIT = 4
+
+
+def understand(questions: DataFrame, films: Films) -> DataFrame:
+    """Return each distinct question's ``endpoint``, ``language``, ``intent``, ``subject`` and ``subject_name``.
+
+    The subject is a struct of the actor's or movie's ``entity_id``, the ``genre_ids``, the ``metrics``
+    named, and the ``period``: a year, ``recent`` or ``all``. ``intent`` is null if no rule applies or
+    the term names nothing that is stored.
+    """
+    spark = questions.sparkSession
+    actors, titles = side_by_side(
+        spark,
+        lambda: _resolve(questions.where("topic = 'actor'"), Directory(films.actors, "name"), MAX_NAME_EDITS),
+        lambda: _resolve(questions.where("topic = 'title'"), Directory(films.movies, "title"), MAX_TITLE_EDITS),
+    )
+    without_term = "if(trim(term) != '', replace(question, term, ' '), question)"
+    worded = with_genres(questions.distinct(), films.genres).selectExpr(
+        "* EXCEPT (question, term, genres)",
+        "if(topic = 'genre', genres, NULL) AS genres",
+        f"{folded('term')} AS term",
+        f"translate({folded(without_term)}, 'áéíóúüñ', 'aeiouun') AS wording",
+        f"{names_where({metric: _cued(cues) for metric, cues in METRIC_CUES.items()})} AS metrics",
+    )
+    rules = " ".join(
+        f"WHEN topic <=> {literal(topic)} AND size(metrics) >= {min_metrics} AND {_cued(cues)} THEN '{intent}'"
+        for intent, topic, cues, min_metrics in RULES
+    )
+    period = f"""CASE WHEN {_cued(THIS_YEAR_CUES)} THEN string(year(asked_at))
+                      WHEN {_cued(RECENT_CUES)} THEN 'recent'
+                      ELSE coalesce(regexp_substr(wording, r'\\b(?:19|20)[0-9][0-9]\\b'), 'all') END"""
+    return lookup_join(worded, labelled_union("topic", actor=actors, title=titles), ["topic", "term"], "left").selectExpr(
+        "question_id",
+        "endpoint",
+        f"if({_cued(ENGLISH_CUES)}, 'en', 'es') AS language",
+        f"CASE WHEN topic IS NOT NULL AND id IS NULL AND genres IS NULL THEN NULL {rules} END AS intent",
+        f"struct(id AS entity_id, genres.genre_id AS genre_ids, metrics, {period} AS period) AS subject",
+        "coalesce(name, array_join(genres.genre, '/')) AS subject_name",
+    )
+
+
+def _cued(cues: str) -> str:
+    return rf"wording RLIKE r'\b(?:{cues})'" if cues else "true"
+
+
+def _resolve(questions: DataFrame, directory: Directory, max_edits: int) -> DataFrame:
+    """Return the ``id`` and ``name`` that each ``term`` means: the closest name, or else one with its words."""
+    near = materialize(directory.closest(distinct_terms(questions), max_edits))
+    plausible = f"coalesce(distance * {CHARACTERS_PER_EDIT} <= length(term), false)"
+    shortened = directory.containing_words(near.where(f"NOT {plausible}").select("term"))
+    found = near.where(plausible).drop("distance").union(shortened.drop("n_matches"))
+    return materialize(found.where("id IS NOT NULL"))
