@@ -30,6 +30,11 @@ class Progress(NamedTuple):
         return self.remaining == 0
 
 
+def stored_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Return the records that enrichments have stored in ``folder``."""
+    return Table(spark, folder, RECORD_COLUMNS).read()
+
+
 class Enrichment:
     """One record per actor id from ``service``, kept in ``folder`` as Snappy Parquet files."""
 
@@ -50,7 +55,7 @@ class Enrichment:
         *,
         waves: int = 1,
         max_waves: int | None = None,
-        max_seconds: float = math.inf,
+        max_seconds: float | None = None,
     ) -> Progress:
         """Look up each distinct ``actor_id`` that has no record yet; running again resumes.
 
@@ -58,7 +63,7 @@ class Enrichment:
         failure loses one wave's calls at most. The run stops early after ``max_waves``, or after
         the wave in which ``max_seconds`` have passed.
         """
-        deadline = time.monotonic() + max_seconds
+        deadline = math.inf if max_seconds is None else time.monotonic() + max_seconds
         wanted = ids.select("actor_id").dropna().distinct()
         pending = materialize(self._table.unseen(wanted, ["actor_id"]))
         n_pending, run_no = pending.count(), self._next_run_no()

@@ -10,6 +10,7 @@ is how ``write_records`` stores files of any size.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -36,11 +37,13 @@ class CsvFiles:
     ) -> None:
         paths = [paths] if isinstance(paths, str) else list(paths)
         self._text = spark.read.option("recursiveFileLookup", True).text(paths)
+        self._paths = self._text.inputFiles()
         self._lines_per_chunk = lines_per_chunk
+        _require_distinct_names(self._paths)
 
     def names(self) -> DataFrame:
         """Return the ``file_name`` of every file, empty ones included."""
-        paths = pa.table({"path": pa.array(self._text.inputFiles(), pa.string())})
+        paths = pa.table({"path": pa.array(self._paths, pa.string())})
         listed = self._text.sparkSession.createDataFrame(paths)
         return listed.selectExpr(f"{_file_name('path')} AS file_name").distinct()
 
@@ -113,6 +116,16 @@ def write_records(
     )
 
 
+def _require_distinct_names(paths: Sequence[str]) -> None:
+    folders: dict[str, str] = {}
+    for path in paths:
+        folder, _, name = path.rpartition("/")
+        if parts_of := re.search("/file_name=([^/]+)$", folder):
+            name = parts_of[1]
+        if folders.setdefault(name, folder) != folder:
+            raise ValueError(f"Two files are named {name}, in {folders[name]} and in {folder}.")
+
+
 def _file_name(path: str) -> str:
     """The name of the file that a URI belongs to: that of its ``file_name=`` folder, or else its own."""
 
@@ -155,15 +168,13 @@ def _chunk_starts(lines: DataFrame) -> DataFrame:
         )
     )
     window = "PARTITION BY file_name ORDER BY chunk"
-    folder = "regexp_replace(chunk.path, '[^/]+$', '')"
-    namesake = f"{folder} != first({folder}) OVER ({window})"
     ended = "if(starts_open, ended_if_open, ended_if_closed)"
     return (
         _chain_quote_states(chunks.selectExpr("*", f"{_file_name('chunk.path')} AS file_name"), window)
         .selectExpr("*", f"lag(open_if_closed, 1, false) OVER ({window}) AS starts_open")
         .selectExpr(
             "chunk",
-            f"if({namesake}, raise_error(concat('Two files are named ', file_name)), file_name) AS file_name",
+            "file_name",
             "starts_open",
             f"sum({ended}) OVER ({window} ROWS UNBOUNDED PRECEDING) - {ended} AS rows_before",
         )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from decimal import Decimal
@@ -17,6 +18,9 @@ from pyspark.sql.types import StructType
 from filmhouse.sources.datasets import COLUMNS, dataset_path
 from filmhouse.sources.table import ddl
 
+# Makes every input count as too large to broadcast.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def data_folder(name: str) -> str:
     """Return one of the data folders under ``TEST_DATA_DIR``."""
@@ -34,7 +38,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 def arrow_table(schema: str, rows: Iterable[Sequence | dict]) -> pa.Table:
     """Build a table from tuples or dicts; columns that a row leaves out are null."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row, strict=False)) for row in rows], fields)
+    records = [row if isinstance(row, dict) else dict(zip(fields.names, row, strict=False)) for row in rows]
+    return pa.Table.from_pylist(records, fields)
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence | dict]) -> DataFrame:
@@ -57,6 +62,17 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         assert all(map(_close, one, other)), f"{one} != {other}"
 
 
+def physical_plan(result: DataFrame) -> str:
+    """Return the text of the plan that Spark would run."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_task_share(result: DataFrame) -> float:
+    """Return the share of the result's rows that its busiest task produces."""
+    sizes = Counter(result.selectExpr("spark_partition_id() AS task", "*").toArrow()["task"].to_pylist())
+    return max(sizes.values()) / sizes.total()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
