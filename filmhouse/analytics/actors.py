@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from filmhouse.catalog.films import Films
 from filmhouse.functions.sql import exprs, literal, literals
+from filmhouse.operators.joins import lookup_join
 from filmhouse.operators.reshape import stacked
-from filmhouse.operators.running import Trailing, number_rows, running_totals
+from filmhouse.operators.running import Moving, number_rows, running_totals
 from filmhouse.workspace import materialize
 
 
@@ -28,15 +29,14 @@ def career_progress(films: Films, recent: int = 5) -> DataFrame:
         ["actor_id"],
         ["release_date", "movie_id"],
         {"running_revenue": "revenue"},
-        Trailing("votes", "tenths", recent),
+        Moving(recent, {"recent_tenths": "tenths", "n_votes": "int(tenths IS NOT NULL)"}),
     )
-    total = "aggregate(votes, 0, (total, vote) -> total + coalesce(vote, 0))"
     return progress.selectExpr(
         "actor_id",
         "movie_id",
         "release_date",
         "running_revenue",
-        f"try_divide({total}, 10 * size(array_compact(votes))) AS moving_vote",
+        "try_divide(recent_tenths, 10 * n_votes) AS moving_vote",
     )
 
 
@@ -82,7 +82,7 @@ def genre_sets(films: Films, first: str, second: str) -> DataFrame:
     """
     links = films.genre_links().where(f"genre IN ({literals([first, second])})")
     counts = (
-        films.credits.join(links, "movie_id")
+        lookup_join(films.credits, links, ["movie_id"])
         .groupBy("actor_id")
         .agg(*exprs(f"count_if(genre = {literal(first)}) AS a", f"count_if(genre = {literal(second)}) AS b"))
     )

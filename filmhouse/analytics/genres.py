@@ -14,8 +14,8 @@ from filmhouse.operators.ranking import top_per_group
 
 def statistics(films: Films) -> DataFrame:
     """Return counts, totals, means and extremes for each genre that has a movie."""
-    movies = films.with_movie(
-        films.movie_genres, "budget", "revenue", "vote_average", f"{POPULARITY} AS score", "runtime", "success"
+    movies = films.genre_movies(
+        "budget", "revenue", "vote_average", f"{POPULARITY} AS score", "runtime", "success"
     )
     figures = movies.groupBy("genre_id").agg(
         *exprs(
@@ -57,8 +57,8 @@ def year_subtotals(films: Films) -> DataFrame:
 
 def best_rated_by_year(films: Films, limit: int = 3) -> DataFrame:
     """Return the best-rated movies of each genre and release year; ties go to the more popular."""
-    rated = films.with_movie(
-        films.movie_genres, "title", "vote_average", "year(release_date) AS release_year", f"{POPULARITY} AS score"
+    rated = films.genre_movies(
+        "title", "vote_average", "year(release_date) AS release_year", f"{POPULARITY} AS score"
     ).where("vote_average IS NOT NULL AND release_year IS NOT NULL")
     leaders = top_per_group(
         rated, ["genre_id", "release_year"], "vote_average DESC, score DESC NULLS LAST, movie_id", limit
@@ -85,7 +85,7 @@ def revenue_year_on_year(films: Films) -> DataFrame:
     """
     by_year = "OVER (PARTITION BY genre_id ORDER BY release_year)"
     years = (
-        films.with_movie(films.movie_genres, "year(release_date) AS release_year", "revenue")
+        films.genre_movies("year(release_date) AS release_year", "revenue")
         .where("release_year IS NOT NULL")
         .groupBy("genre_id", "release_year")
         .agg(*exprs("coalesce(sum(revenue), 0) AS revenue"))
@@ -95,7 +95,8 @@ def revenue_year_on_year(films: Films) -> DataFrame:
         f"lag(release_year) {by_year} AS previous_year",
         f"lag(revenue) {by_year} AS previous_revenue",
         f"lead(release_year) {by_year} AS next_year",
-        "if(previous_year = release_year - 1, try_divide(revenue - previous_revenue, previous_revenue), NULL) AS growth",
+        """CASE WHEN previous_year = release_year - 1
+                THEN try_divide(revenue - previous_revenue, previous_revenue) END AS growth""",
         f"first_value(revenue) {by_year} AS first_revenue",
     )
     return films.by_genre_name(compared)

@@ -13,6 +13,7 @@ from filmhouse.functions.dates import decade
 from filmhouse.functions.sql import exprs, literal
 from filmhouse.operators.joins import lookup_join, with_overall
 from filmhouse.operators.reshape import labelled_union
+from filmhouse.workspace import materialize_if_large
 
 
 def returns(movies: DataFrame, today: datetime.date) -> DataFrame:
@@ -71,16 +72,15 @@ def release_rivals(films: Films, days: int = 7) -> DataFrame:
 
     The window runs over each genre's daily totals, so its size is bounded by the calendar.
     """
-    releases = films.with_movie(
-        films.movie_genres, "unix_date(release_date) AS day", "coalesce(budget, 0) AS budget"
-    ).where("day IS NOT NULL")
+    releases = films.genre_movies("unix_date(release_date) AS day", "coalesce(budget, 0) AS budget")
+    releases = materialize_if_large(releases.where("day IS NOT NULL"))
     nearby = f"OVER (PARTITION BY genre_id ORDER BY day RANGE BETWEEN {days} PRECEDING AND {days} FOLLOWING)"
     weeks = (
         releases.groupBy("genre_id", "day")
         .agg(*exprs("count(*) AS n", "sum(budget) AS spent"))
         .selectExpr("genre_id", "day", f"sum(n) {nearby} AS n", f"sum(spent) {nearby} AS spent")
     )
-    return lookup_join(releases, weeks, ["genre_id", "day"]).selectExpr(
+    return lookup_join(releases, materialize_if_large(weeks), ["genre_id", "day"]).selectExpr(
         "movie_id", "genre_id", "n - 1 AS n_rivals", "spent - budget AS rival_budget"
     )
 
@@ -92,13 +92,15 @@ def gaps(films: Films) -> DataFrame:
     def linked(links: DataFrame, column: str) -> DataFrame:
         return links.selectExpr(f"{column} AS id").distinct()
 
-    with_cast = linked(films.credits, "movie_id")
+    def without(entities: DataFrame, links: DataFrame, column: str) -> DataFrame:
+        return entities.select("id", "name").join(linked(links, column), "id", "left_anti")
+
     return labelled_union(
         "gap",
-        movie_without_cast=movies.join(with_cast, "id", "left_anti"),
-        cast_but_no_genre=movies.join(with_cast, "id").join(linked(films.movie_genres, "movie_id"), "id", "left_anti"),
-        actor_without_movie=films.actors.select("id", "name").join(linked(films.credits, "actor_id"), "id", "left_anti"),
-        genre_without_movie=films.genres.join(linked(films.movie_genres, "genre_id"), "id", "left_anti"),
+        movie_without_cast=without(movies, films.credits, "movie_id"),
+        cast_but_no_genre=without(movies, films.movie_genres, "movie_id").join(linked(films.credits, "movie_id"), "id"),
+        actor_without_movie=without(films.actors, films.credits, "actor_id"),
+        genre_without_movie=without(films.genres, films.movie_genres, "genre_id"),
     )
 
 

@@ -34,7 +34,8 @@ def degrees_of_separation(films: Films, start_id: int | None = None) -> DataFram
     """
     memberships = _memberships(films)
     if start_id is None:
-        start = top_rows(memberships.groupBy("node").count(), "count DESC, node", 1)
+        fallback = films.actors.selectExpr("min(id)", "0")
+        start = top_rows(memberships.groupBy("node").count().union(fallback), "count DESC, node", 1)
     else:
         start = films.actors.where(f"id = {start_id}").selectExpr("id AS node")
     reached = distances(memberships, start).toDF("actor_id", "hops", "via_actor_id")

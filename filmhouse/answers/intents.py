@@ -18,7 +18,7 @@ from filmhouse.operators.joins import lookup_join
 from filmhouse.operators.reshape import labelled_union
 from filmhouse.search.genres import with_genres
 from filmhouse.search.names import Directory, distinct_terms
-from filmhouse.workspace import materialize, side_by_side
+from filmhouse.workspace import materialize, materialize_if_large, side_by_side
 
 
 class Rule(NamedTuple):
@@ -96,7 +96,8 @@ def understand(questions: DataFrame, films: Films) -> DataFrame:
     period = f"""CASE WHEN {_cued(THIS_YEAR_CUES)} THEN string(year(asked_at))
                       WHEN {_cued(RECENT_CUES)} THEN 'recent'
                       ELSE coalesce(regexp_substr(wording, r'\\b(?:19|20)[0-9][0-9]\\b'), 'all') END"""
-    return lookup_join(worded, labelled_union("topic", actor=actors, title=titles), ["topic", "term"], "left").selectExpr(
+    entities = labelled_union("topic", actor=actors, title=titles)
+    return lookup_join(materialize_if_large(worded), entities, ["topic", "term"], "left").selectExpr(
         "question_id",
         "endpoint",
         f"if({_cued(ENGLISH_CUES)}, 'en', 'es') AS language",

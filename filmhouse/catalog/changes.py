@@ -156,7 +156,8 @@ def _violations(
         violations.append(("check", failed_checks(new, row_key, checks)))
     for keys in spec.unique_keys:
         if any(key in touched for key in keys):
-            violations.append(("unique", repeated_keys(stored_keys(kept, new, keys), new, keys)))
+            repeated = repeated_keys(stored_keys(kept, new, keys), new, keys)
+            violations.append(("unique", repeated.where("n_offered > 0")))
     for column, parent in spec.parents.items():
         if column in touched:
             violations.append(("foreign_key", missing_parents(new, column, catalog.read(parent))))

@@ -59,14 +59,18 @@ class Films:
         """Replace the ``genre_id`` of an aggregated report by a first column with the name ``genre``."""
         return self.genres.selectExpr("id AS genre_id", "name AS genre").join(report, "genre_id").drop("genre_id")
 
-    def with_movie(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """Add columns, or expressions of them, from the movie that each row's ``movie_id`` names."""
-        return lookup_join(rows, self.movies.selectExpr("id AS movie_id", *columns), ["movie_id"])
+    def genre_movies(self, *columns: str) -> DataFrame:
+        """Return ``movie_id`` and ``genre_id`` for each genre of each movie, with the movie's ``columns``."""
+        return self.movie_genres.join(self.movies.selectExpr("id AS movie_id", *columns), "movie_id")
 
-    def with_actor(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """Add columns, or expressions of them, from the actor that each row's ``actor_id`` names."""
-        return lookup_join(rows, self.actors.selectExpr("id AS actor_id", *columns), ["actor_id"])
+    def with_movie(self, credits: DataFrame, *columns: str) -> DataFrame:
+        """Add columns, or expressions of them, from the movie of each of some ``credits``."""
+        return lookup_join(credits, self.movies.selectExpr("id AS movie_id", *columns), ["movie_id"], like=self.credits)
 
-    def per_genre(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row for every ``genre_id`` of its ``movie_id``; a movie without genres gives none."""
-        return lookup_join(rows, self.movie_genres, ["movie_id"])
+    def with_actor(self, credits: DataFrame, *columns: str) -> DataFrame:
+        """Add columns, or expressions of them, from the actor of each of some ``credits``."""
+        return lookup_join(credits, self.actors.selectExpr("id AS actor_id", *columns), ["actor_id"], like=self.credits)
+
+    def per_genre(self, credits: DataFrame) -> DataFrame:
+        """Repeat each of some ``credits`` for every ``genre_id`` of its movie; no genre gives no row."""
+        return lookup_join(credits, self.movie_genres, ["movie_id"], like=self.credits)

@@ -20,6 +20,18 @@ from filmhouse.sources.json_lines import write_json_lines
 UNANSWERABLE_MARK = "SQL_IMPOSIBLE"
 HEALTH_CHECK = "SELECT 1 AS ok"
 
+_SETTINGS = {
+    # A caller's joins are not salted, so Spark must always be free to split a hot key.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Names are quoted as in standard SQL.
+    "spark.sql.ansi.enabled": "true",
+    "spark.sql.ansi.doubleQuotedIdentifiers": "true",
+    # A query cannot reach files, settings or the environment.
+    "spark.sql.runSQLOnFiles": "false",
+    "spark.sql.variable.substitute": "false",
+}
+
 # The parts of a query plan that run outside code.
 _RUNS_CODE = (".ScriptTransformation", ".CallMethodViaReflection", ".TryReflect")
 
@@ -43,11 +55,9 @@ class SqlGateway:
 
     def __init__(self, catalog: Catalog) -> None:
         self._session = catalog.spark.newSession()
-        for name, value in catalog.spark.conf.getAll.items():
+        for name, value in (catalog.spark.conf.getAll | _SETTINGS).items():
             if self._session.conf.isModifiable(name):
                 self._session.conf.set(name, value)
-        self._session.conf.set("spark.sql.runSQLOnFiles", "false")
-        self._session.conf.set("spark.sql.variable.substitute", "false")
         catalog.in_session(self._session).register_views()
 
     def query(self, text: str | None) -> DataFrame:
@@ -56,7 +66,8 @@ class SqlGateway:
         if statement == UNANSWERABLE_MARK:
             raise Unanswerable("The question cannot be answered from the catalogue.")
         try:
-            self._session._jsparkSession.sessionState().sqlParser().parseQuery(statement)
+            # Spark runs a command as soon as it is given one, but only a query can stand in parentheses.
+            self._session.sql(f"({statement}\n)")
             result = self._session.sql(statement)
         except ParseException as error:
             raise Refused("Only a single query can be run.") from error

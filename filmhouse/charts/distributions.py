@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ByteType, DoubleType, FloatType, ShortType
+from pyspark.sql.types import ByteType, ShortType
 
 from filmhouse.functions.parsing import finite
 from filmhouse.functions.sketches import few_distinct
@@ -28,41 +28,34 @@ def histograms(rows: DataFrame, metrics: Sequence[str], bins: int = BINS) -> Dat
     """Return ``metric``, ``bin_no``, ``bin_low``, ``bin_high`` and ``n_rows`` for equal-width bins.
 
     Empty bins are included, and the maximum falls in the last. A metric with fewer than 15 distinct
-    values gives no rows. Integers and decimals are binned exactly, so rounding never moves a value
-    across a border.
+    values gives no rows. Decimals are binned in whole units of their last digit, so that no binary
+    rounding moves a value across a border.
     """
-
-    def measured(name: str) -> str:
-        return finite(f"double({name})") if _is_floating(rows, name) else f"{name} * 1BD"
-
-    def bin_of(name: str) -> str:
-        scaled, span = f"{bins} * ({name} - spans.{name}.low)", f"nullif(spans.{name}.high - spans.{name}.low, 0)"
-        number = f"floor({scaled} / {span})" if _is_floating(rows, name) else f"{scaled} div {span}"
-        return f"if({name} IS NULL, NULL, int(least({number}, {bins - 1})))"
-
-    values = rows.selectExpr(*(f"{measured(name)} AS {name}" for name in metrics))
-    spans = materialize(
+    units = {name: 10 ** getattr(rows.schema[name].dataType, "scale", 0) for name in metrics}
+    values = rows.selectExpr(*(f"{finite(f'double({name} * {units[name]})')} AS {name}" for name in metrics))
+    ranges = materialize(
         values.selectExpr(
-            *(f"struct(min({m}) AS low, max({m}) AS high, {few_distinct(m)} AS n_distinct) AS {m}" for m in metrics)
+            *(f"struct(min({m}) AS low, max({m}) - min({m}) AS span, {few_distinct(m)} AS n) AS {m}" for m in metrics)
         )
     )
+    places = {m: f"int(try_divide({bins} * ({m} - ranges.{m}.low), ranges.{m}.span))" for m in metrics}
     counts = (
-        values.withColumn("spans", spans.selectExpr("struct(*)").scalar())
-        .selectExpr(stacked({name: bin_of(name) for name in metrics}, "metric", "bin_no"))
-        .groupBy("metric", "bin_no")
+        values.withColumn("ranges", ranges.selectExpr("struct(*)").scalar())
+        .selectExpr(stacked(places, "metric", "place"))
+        .groupBy(*exprs("metric", f"place - int(place = {bins}) AS bin_no"))
         .agg(*exprs("count(*) AS n_rows"))
     )
-    ranges = ", ".join(f"{literal(m)}, double({m}.low), double({m}.high - {m}.low), {m}.n_distinct" for m in metrics)
+    per_metric = ", ".join(f"{literal(name)}, {name}, {units[name]}D" for name in metrics)
     return (
-        spans.selectExpr(f"stack({len(metrics)}, {ranges}) AS (metric, low, span, n_distinct)")
-        .where(f"n_distinct >= {MIN_DISTINCT_FOR_HISTOGRAM}")
+        ranges.selectExpr(f"stack({len(metrics)}, {per_metric}) AS (metric, range, unit)")
+        .where(f"range.n >= {MIN_DISTINCT_FOR_HISTOGRAM}")
         .selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin_no")
-        .join(counts.hint("broadcast"), ["metric", "bin_no"], "left")
+        .join(counts, ["metric", "bin_no"], "left")
         .selectExpr(
             "metric",
             "bin_no",
-            f"low + bin_no * span / {bins} AS bin_low",
-            f"low + (bin_no + 1) * span / {bins} AS bin_high",
+            f"(range.low + bin_no * range.span / {bins}) / unit AS bin_low",
+            f"(range.low + (bin_no + 1) * range.span / {bins}) / unit AS bin_high",
             "coalesce(n_rows, 0) AS n_rows",
         )
     )
@@ -129,7 +122,3 @@ def approx_quartiles(rows: DataFrame, group: str, metrics: Sequence[str]) -> Dat
         )
         .selectExpr("* EXCEPT (quartiles)", *(f"quartiles[{n}] AS {name}" for n, name in enumerate(QUARTILES)))
     )
-
-
-def _is_floating(rows: DataFrame, column: str) -> bool:
-    return isinstance(rows.schema[column].dataType, FloatType | DoubleType)

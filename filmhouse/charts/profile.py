@@ -72,7 +72,7 @@ def profile_text_columns(rows: DataFrame) -> DataFrame:
     declared = [(field.name, declared_role(field)) for field in rows.schema]
     columns = small_table(rows.sparkSession, declared, "column_name string, declared string")
     return (
-        columns.join(counts.hint("broadcast"), "column_name", "left")
+        columns.join(counts, "column_name", "left")
         .fillna(0)
         .selectExpr(
             "* EXCEPT (declared, n_values)",

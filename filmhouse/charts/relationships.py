@@ -42,7 +42,7 @@ def fitted_lines(rows: DataFrame, metrics: Sequence[str]) -> DataFrame:
     names = small_table(
         rows.sparkSession, ((n, *pair) for n, pair in enumerate(pairs)), "pair int, x_metric string, y_metric string"
     )
-    return names.join(fits.hint("broadcast"), "pair", "left").selectExpr(
+    return names.join(fits, "pair", "left").selectExpr(
         "x_metric",
         "y_metric",
         "coalesce(n_rows, 0) AS n_rows",

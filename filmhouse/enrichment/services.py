@@ -45,6 +45,9 @@ RETRIED_STATUSES = ("429", "500", "502", "503", "504", "connect_error", "read_er
 
 # A call for one id. It returns the HTTP status, ``connect_error`` or ``read_error``, and the body.
 Call = Callable[[int], tuple[str, str | None]]
+Connect = Callable[[], AbstractContextManager[Call]]
+
+_NO_RECORD = "No record in the last reply, with status "
 
 
 @dataclass(frozen=True)
@@ -99,7 +102,7 @@ class RecordedService:
             "coalesce(attempts, 0) AS attempts",
             "status AS last_status",
             "if(found, body, NULL) AS payload",
-            f"if({failed}, concat('No record in the last reply, with status ', status), NULL) AS exception",
+            f"if({failed}, concat('{_NO_RECORD}', status), NULL) AS exception",
             "coalesce(attempt, last_attempt) AS last_attempt",
         )
 
@@ -112,7 +115,7 @@ class LiveService:
     that is retried repeats its calls, so they must have no side effects.
     """
 
-    connect: Callable[[], AbstractContextManager[Call]]
+    connect: Connect
     policy: RetryPolicy = field(default_factory=RetryPolicy)
     tasks: int = 4
     threads: int = 3
@@ -121,43 +124,8 @@ class LiveService:
         """Call the service for each id until the policy stops. Any exception becomes an error row."""
         schema = StructType.fromDDL(ddl(LOOKUP_COLUMNS))
         spread = ids.select("actor_id", "last_attempt").repartition(self.tasks, "actor_id")
-        return spread.mapInArrow(partial(self._look_up_batches, to_arrow_schema(schema)), schema)
-
-    def _look_up_batches(self, schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with self.connect() as call, ThreadPoolExecutor(self.threads) as pool:
-            for batch in batches:
-                records = pool.map(partial(self._look_up_one, call), *batch.to_pydict().values())
-                yield pa.RecordBatch.from_pylist(list(records), schema)
-
-    def _look_up_one(self, call: Call, actor_id: int, last_attempt: int | None) -> dict:
-        seen: Counter[str] = Counter()
-        status = body = exception = None
-        for attempts in range(1, self.policy.max_attempts + 1):
-            try:
-                status, body = call(actor_id)
-            except Exception as error:
-                status, exception = None, repr(error)
-                break
-            seen[status] += 1
-            exhausted = attempts == self.policy.max_attempts or seen[status] == self.policy.status_limits.get(status)
-            if exhausted or status not in RETRIED_STATUSES:
-                break
-            time.sleep(self.policy.pause(attempts))
-
-        record = {
-            "actor_id": actor_id,
-            "attempts": attempts,
-            "last_status": status,
-            "last_attempt": (last_attempt or 0) + attempts,
-        }
-        if status == "200" and _is_json_object(body):
-            return record | {"outcome": "found", "payload": body}
-        if status == "404":
-            return record | {"outcome": "missing"}
-        return record | {
-            "outcome": "error",
-            "exception": exception or f"No record in the last reply, with status {status}",
-        }
+        task = partial(_look_up_batches, self.connect, self.policy, self.threads, to_arrow_schema(schema))
+        return spread.mapInArrow(task, schema)
 
 
 @contextmanager
@@ -182,6 +150,43 @@ def http_client(url: str, headers: Mapping[str, str] | None = None, timeout: flo
         yield call
 
 
+def _look_up_batches(
+    connect: Connect, policy: RetryPolicy, threads: int, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    with connect() as call, ThreadPoolExecutor(threads) as pool:
+        for batch in batches:
+            records = pool.map(partial(_look_up_one, call, policy), *batch.to_pydict().values())
+            yield pa.RecordBatch.from_pylist(list(records), schema)
+
+
+def _look_up_one(call: Call, policy: RetryPolicy, actor_id: int, last_attempt: int | None) -> dict:
+    seen: Counter[str] = Counter()
+    status = body = exception = None
+    for attempts in range(1, policy.max_attempts + 1):
+        try:
+            status, body = call(actor_id)
+        except Exception as error:
+            status, exception = None, repr(error)
+            break
+        seen[status] += 1
+        exhausted = attempts == policy.max_attempts or seen[status] == policy.status_limits.get(status)
+        if exhausted or status not in RETRIED_STATUSES:
+            break
+        time.sleep(policy.pause(attempts))
+
+    record = {
+        "actor_id": actor_id,
+        "attempts": attempts,
+        "last_status": status,
+        "last_attempt": (last_attempt or 0) + attempts,
+    }
+    if status == "200" and _is_json_object(body):
+        return record | {"outcome": "found", "payload": body}
+    if status == "404":
+        return record | {"outcome": "missing"}
+    return record | {"outcome": "error", "exception": exception or _NO_RECORD + status}
+
+
 def _is_json_object(body: str | None) -> bool:
     try:
         # ``int`` fails on NaN and Infinity, which Python would otherwise take for JSON.

@@ -13,12 +13,16 @@ _END_MARK = "end of the delivered text"
 
 def is_json_object(text: str) -> str:
     """Whether the text is exactly one JSON object; never null."""
-    return _is_one_value(text, "{")
+    opens = rf"startswith(trim(LEADING ' \t\r\n' FROM {text}), '{{')"
+    values = f"from_json({_framed(text)}, 'array<string>', {_STRICT})"
+    return f"coalesce({opens} AND slice({values}, 2, 2) = array('{_END_MARK}'), false)"
 
 
 def json_entries(text: str) -> str:
     """The entries of a top-level JSON array as variants; null for any other text."""
-    return f"if({_is_one_value(text, '[')}, try_cast(try_parse_json({text}) AS array<variant>), NULL)"
+    parsed = f"array(try_cast(try_parse_json({_framed(text)}) AS array<variant>))"
+    whole = f"filter({parsed}, frame -> array_size(frame) = 2 AND string(frame[1]) = '{_END_MARK}')"
+    return f"try_cast(get({whole}, 0)[0] AS array<variant>)"
 
 
 def is_json_null(value: str) -> str:
@@ -48,7 +52,5 @@ def json_ids(text: str) -> str:
     return f"flatten(transform({json_entries(text)}, entry -> {as_list}))"
 
 
-def _is_one_value(text: str, opening: str) -> str:
-    framed = f"""from_json(concat('[', {text}, ',"{_END_MARK}"]'), 'array<string>', {_STRICT})"""
-    opens = rf"startswith(trim(LEADING ' \t\r\n' FROM {text}), '{opening}')"
-    return f"coalesce({opens} AND slice({framed}, 2, 2) = array('{_END_MARK}'), false)"
+def _framed(text: str) -> str:
+    return f"""concat('[', {text}, ',"{_END_MARK}"]')"""

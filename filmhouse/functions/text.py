@@ -19,6 +19,9 @@ WHITE_SPACE = (
 # Control characters other than tab and line feed, and the line and paragraph separators.
 UNPRINTABLE = r"[\x00-\x08\x0B-\x1F\x{2028}\x{2029}]"
 
+# Most cells need no repair, and this one test costs a fraction of the repairs.
+_PLAINLY_CLEAN = r"\A[!-~][ -\x{2027}]*+(?<=[!-~])\z"
+
 _WHITE_SPACE_ESCAPES = "".join(f"\\u{code:04X}" for first, last in WHITE_SPACE for code in range(first, last + 1))
 
 
@@ -29,10 +32,11 @@ def stripped(text: str) -> str:
 
 def cleaned(text: str) -> str:
     """A delivered cell made fit to store: never null, LF line ends, no control characters or padding."""
-    one_line_end = rf"regexp_replace(coalesce({text}, ''), r'\r\n?', '\n')"
-    return stripped(f"regexp_replace({one_line_end}, r'{UNPRINTABLE}', ' ')")
+    one_line_end = rf"replace(replace({text}, '\r\n', '\n'), '\r', '\n')"
+    repaired = stripped(f"regexp_replace({one_line_end}, r'{UNPRINTABLE}', ' ')")
+    return f"coalesce(if({text} RLIKE r'{_PLAINLY_CLEAN}', {text}, {repaired}), '')"
 
 
 def folded(text: str) -> str:
     """The form in which names are compared: lower case, trimmed and single-spaced. Accents stay."""
-    return f"regexp_replace(trim(lower({text})), '  +', ' ')"
+    return f"trim(lower(if(contains({text}, '  '), regexp_replace({text}, '  +', ' '), {text})))"

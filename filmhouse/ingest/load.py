@@ -8,12 +8,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from filmhouse.catalog.schema import LINEAGE, TableSpec
+from filmhouse.catalog.schema import LINEAGE, TABLES, TableSpec
 from filmhouse.catalog.store import Catalog
 from filmhouse.functions.sql import exprs
 from filmhouse.operators.joins import lookup_join
+from filmhouse.operators.reshape import labelled_union
 from filmhouse.sources.table import Table
-from filmhouse.workspace import materialize, side_by_side
+from filmhouse.workspace import materialize, materialize_if_large, side_by_side
 
 # A row with a blank key is skipped silently. A row with any other problem is bad.
 IS_BLANK = "problem IN ('blank_id', 'blank_key')"
@@ -74,6 +75,13 @@ def quarantine(catalog: Catalog, table: str) -> Table:
     return Table(catalog.spark, f"{catalog.root}/quarantine/{table}", {**QUARANTINE_COLUMNS, "digest": "string"})
 
 
+def quarantine_causes(catalog: Catalog) -> DataFrame:
+    """Count the quarantined rows by ``table_name``, ``problem`` and each ``column_name`` at fault."""
+    rows = labelled_union("table_name", **{name: quarantine(catalog, name).read() for name in TABLES})
+    causes = rows.selectExpr("table_name", "problem", "explode_outer(bad_columns) AS column_name")
+    return causes.groupBy(*causes.columns).agg(*exprs("count(*) AS n_rows"))
+
+
 def load_rows(catalog: Catalog, spec: TableSpec, checked: DataFrame, order: Sequence[str]) -> Load:
     """Insert the first good row of each unseen key, and quarantine the bad rows.
 
@@ -94,7 +102,7 @@ def load_rows(catalog: Catalog, spec: TableSpec, checked: DataFrame, order: Sequ
 def load_whole_files(catalog: Catalog, spec: TableSpec, checked: DataFrame) -> Load:
     """Like ``load_rows`` in file and row order, but a file with any bad row inserts nothing."""
     checked = materialize(checked)
-    refused = materialize(checked.where(IS_BAD).select("source_file").distinct())
+    refused = materialize_if_large(checked.where(IS_BAD).select("source_file").distinct())
     accepted = lookup_join(checked, refused, ["source_file"], "left_anti")
     return Load(spec, checked, _insert_good(catalog, spec, accepted, list(LINEAGE)))
 
@@ -102,5 +110,6 @@ def load_whole_files(catalog: Catalog, spec: TableSpec, checked: DataFrame) -> L
 def _insert_good(catalog: Catalog, spec: TableSpec, checked: DataFrame, order: Sequence[str]) -> DataFrame:
     good = checked.where("problem IS NULL").select(*spec.columns, *LINEAGE)
     inserted = catalog.table(spec.name).insert_new(good, spec.key, ", ".join(order))
-    _log.info("Inserted %d rows into %s", inserted.count(), spec.name)
+    if _log.isEnabledFor(logging.INFO):
+        _log.info("Inserted %d rows into %s", inserted.count(), spec.name)
     return inserted

@@ -1,4 +1,4 @@
-"""A whole refresh of the catalogue from one set of deliveries."""
+"""Jobs that run several loads in dependency order."""
 
 from __future__ import annotations
 
@@ -7,14 +7,16 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from filmhouse.catalog.constraints import missing_parents
 from filmhouse.catalog.store import Catalog
+from filmhouse.enrichment.job import Enrichment
 from filmhouse.functions.sql import exprs
 from filmhouse.ingest.actors import load_person_records
-from filmhouse.ingest.credits import load_staged_credits
+from filmhouse.ingest.credits import TYPED_KEYS, load_staged_credits
 from filmhouse.ingest.load import Load
 from filmhouse.ingest.movies import load_staged_movies
 from filmhouse.operators.joins import lookup_join
-from filmhouse.workspace import side_by_side
+from filmhouse.workspace import materialize, side_by_side
 
 
 class Refresh(NamedTuple):
@@ -37,6 +39,29 @@ def refresh(
     return Refresh(movies, actors, load_staged_credits(catalog, staged_credits))
 
 
+def backfill_actors(
+    catalog: Catalog, staged_credits: DataFrame, enrichment: Enrichment, today: datetime.date
+) -> DataFrame:
+    """Look up the actors whom delivered credits name but the catalogue lacks, add them, and load the credits.
+
+    Returns each such ``actor_id`` with the ``n_rows`` that name it, the ``credits_loaded`` for it, and
+    an ``outcome``: ``inserted``, the lookup's ``missing`` or ``error``, or the problem with its record.
+    """
+    links = staged_credits.selectExpr(*TYPED_KEYS)
+    unknown = materialize(missing_parents(links, "actor_id", catalog.read("actors")).toDF("actor_id", "n_rows"))
+    enrichment.run(unknown)
+    records = unknown.join(enrichment.records(), "actor_id")
+    actors = load_person_records(catalog, records.where("outcome = 'found'"), today)
+    credits = load_staged_credits(catalog, staged_credits)
+    return (
+        records.join(actors.outcomes().selectExpr("id AS actor_id", "outcome AS loaded"), "actor_id", "left")
+        .join(credits.inserted.groupBy("actor_id").count(), "actor_id", "left")
+        .selectExpr(
+            "actor_id", "n_rows", "coalesce(count, 0) AS credits_loaded", "coalesce(loaded, outcome) AS outcome"
+        )
+    )
+
+
 def cast_changes(catalog: Catalog, done: Refresh) -> DataFrame:
     """Return, for every movie, whether the refresh ``added`` it and what it did to its cast."""
     new_actors = done.actors.inserted.selectExpr("id AS actor_id", "true AS is_new")

@@ -17,8 +17,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from filmhouse.functions.sql import exprs
-from filmhouse.operators.joins import lookup_join
-from filmhouse.workspace import materialize, side_by_side
+from filmhouse.operators.joins import cluster_by, lookup_join
+from filmhouse.workspace import materialize, materialize_if_large, side_by_side
 
 # Tasks get this module's functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -57,32 +57,32 @@ def distances(memberships: DataFrame, starts: DataFrame) -> DataFrame:
 def components(memberships: DataFrame) -> DataFrame:
     """Return each ``node`` with its ``component``: the lowest node that it is connected to.
 
-    In each pass the tasks contract the edges that they hold. Where tasks gave one node different
-    roots, those roots are the edges of the next, smaller graph. The passes end when all agree.
+    In each pass the tasks collapse the edges that they hold. Where tasks gave one node different
+    roots, those roots are the edges of the next, smaller graph, in which each node's edges are brought
+    together so that chains shorten quickly. The passes end when all tasks agree.
     """
     leaders = memberships.groupBy("group").agg(*exprs("min(node) AS other"))
     edges = lookup_join(memberships, leaders, ["group"]).select("node", "other")
     passes = []
     while True:
-        both_ways = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
-        # Rebalancing brings each node's edges together, but splits a partition with a hot node.
-        roots = materialize(both_ways.hint("rebalance", "node").mapInArrow(_contract, "node long, root long"))
-        labels = roots.groupBy("node").agg(*exprs("min(root) AS component"))
+        roots = materialize(edges.mapInArrow(_local_roots, "node long, root long"))
+        labels = materialize_if_large(roots.groupBy("node").agg(*exprs("min(root) AS component")))
         passes.append(labels)
-        disputes = lookup_join(roots, labels, ["node"]).where("root != component")
-        edges = materialize(disputes.selectExpr("root AS node", "component AS other").distinct())
-        if edges.isEmpty():
+        disputed = lookup_join(roots, labels, ["node"]).where("root != component")
+        disputes = materialize(disputed.select("root", "component").distinct())
+        if disputes.isEmpty():
             return reduce(_relabel, reversed(passes))
+        edges = cluster_by(disputes.selectExpr("stack(2, root, component, component, root) AS (node, other)"), ["node"])
 
 
 def _relabel(later: DataFrame, earlier: DataFrame) -> DataFrame:
     """Follow the labels of an earlier pass on to the final ones of the pass after it."""
-    final = materialize(later.selectExpr("node AS component", "component AS final"))
+    final = materialize_if_large(later.selectExpr("node AS component", "component AS final"))
     followed = lookup_join(earlier, final, ["component"], "left")
     return followed.selectExpr("node", "coalesce(final, component) AS component")
 
 
-def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _local_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     chunk, n_edges = [], 0
     for batch in batches:
         chunk.append(batch)

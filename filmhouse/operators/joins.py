@@ -19,14 +19,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return spark._jconf.numShufflePartitions()
 
 
-def is_small(frame: DataFrame, growth: int = 1) -> bool:
-    """Tell whether all that ``frame`` reads, times ``growth``, is within the session's broadcast limit.
-
-    The answer comes from file sizes and runs no job.
-    """
+def input_bytes(frame: DataFrame) -> int:
+    """Return the size of all that ``frame`` reads. It comes from file sizes and runs no job."""
     inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(inputs.apply(n).stats().sizeInBytes()) for n in range(inputs.size()))
-    return size * growth <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return sum(int(inputs.apply(n).stats().sizeInBytes()) for n in range(inputs.size()))
+
+
+def is_small(frame: DataFrame, growth: int = 1) -> bool:
+    """Tell whether all that ``frame`` reads, times ``growth``, is within the session's broadcast limit."""
+    return input_bytes(frame) * growth <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def broadcast_if_small(frame: DataFrame, growth: int) -> DataFrame:
@@ -38,26 +39,35 @@ def broadcast_if_small(frame: DataFrame, growth: int) -> DataFrame:
     return frame.hint("broadcast" if is_small(frame, growth) else "merge")
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, like: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows``, in which a key may be very common, to a ``lookup`` that has few rows per key.
 
-    With a small side this is a plain join. Otherwise one pass finds the hot keys; their rows are
-    salted over many tasks, and only their lookup rows are copied to each. The salt is a hash of the
-    row, so a retried task sends every row to the same place. ``how`` is ``inner``, ``left``,
-    ``left_semi`` or ``left_anti``, and the keys have the same types on both sides.
+    A lookup whose input is small is broadcast, so it must not be much larger than what it reads.
+    Otherwise one pass finds the hot keys; their rows are salted over many tasks, and only their lookup
+    rows are copied to each.
+
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``, and the keys have the same types on
+    both sides. Where ``rows`` is costly to compute twice, ``like`` gives the first pass cheaper rows
+    with the same hot keys.
     """
     keys = list(keys)
-    if is_small(lookup) or is_small(rows):
-        return rows.join(lookup, keys, how)
-    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
-    hot = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_SHARE).first()[0]
-    if not hot:
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
+    n_salts = None if is_small(rows) else _salts_per_key(like or rows, keys)
+    if n_salts is None:
         return rows.join(lookup, keys, how)
-    n_salts = min(MAX_SALTS, 4 * shuffle_partitions(rows.sparkSession))
-    salts = f"if({key_hash} IN ({literals(hot)}), {n_salts}, 1)"
-    salted = rows.selectExpr("*", f"int(pmod(xxhash64(*), {salts})) AS _salt")
-    copied = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    copied = lookup.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS _salt")
+    return _salted(rows, n_salts).join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def cluster_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring each key's rows together in one task, except those of hot keys, which are spread out."""
+    n_salts = None if is_small(rows) else _salts_per_key(rows, keys)
+    if n_salts is None:
+        return rows.repartition(*keys)
+    return _salted(rows, n_salts).repartition(*keys, "_salt").drop("_salt")
 
 
 def stored_keys(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -74,9 +84,24 @@ def stored_keys(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Da
 
 def without_keys_in(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Return the ``rows`` whose key is not in ``stored``. Neither side may have a hot key."""
-    return rows.join(stored_keys(stored, rows, keys), list(keys), "left_anti")
+    # Spark would move an anti join ahead of the step that rids ``rows`` of repeats, but not an outer join.
+    found = stored_keys(stored, rows, keys).selectExpr("*", "true AS _stored")
+    return rows.join(found, list(keys), "left").where("_stored IS NULL").selectExpr(*map(quoted, rows.columns))
 
 
 def with_overall(rows: DataFrame, source: DataFrame, *measures: str) -> DataFrame:
     """Add a struct column ``overall`` with aggregates over all of ``source``, as a scalar subquery."""
     return rows.withColumn("overall", source.agg(*exprs(*measures)).selectExpr("struct(*)").scalar())
+
+
+def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> str | None:
+    """Return the expression for the number of tasks that a row's key needs, or None if no key is hot."""
+    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
+    hot = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_SHARE).first()[0]
+    n_salts = min(MAX_SALTS, 4 * shuffle_partitions(rows.sparkSession))
+    return f"if({key_hash} IN ({literals(hot)}), {n_salts}, 1)" if hot else None
+
+
+def _salted(rows: DataFrame, n_salts: str) -> DataFrame:
+    """The salt is a hash of the row, so a retried task sends every row to the same place."""
+    return rows.selectExpr("*", f"int(pmod(xxhash64(*), {n_salts})) AS _salt")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from filmhouse.functions.sql import exprs
 from filmhouse.operators.joins import lookup_join
 from filmhouse.operators.running import number_rows
-from filmhouse.workspace import materialize
+from filmhouse.workspace import materialize, materialize_if_large
 
 TILE_SIZE = 2000
 
@@ -61,7 +61,7 @@ def repeated_pairs(members: DataFrame, *, tile_size: int = TILE_SIZE) -> DataFra
         .agg(*exprs("count(*) AS n_met", "min(value) AS min_value", "max(value) AS max_value"))
     )
     return (
-        lookup_join(met, members, ["owner", "element"], "left")
+        lookup_join(materialize_if_large(met), members, ["owner", "element"], "left")
         .selectExpr(
             "owner_a",
             "owner_b",
@@ -84,13 +84,13 @@ def similar_sets(
     members = materialize(_with_frequency(members))
     ranked = number_rows(members, ["owner"], ["frequency", "element"], "rank")
     prefixes = (
-        lookup_join(ranked, members.groupBy("owner").agg(*exprs(_SKETCH)), ["owner"])
+        lookup_join(ranked, members.groupBy("owner").agg(*exprs(_SKETCH)), ["owner"], like=members)
         .where("frequency > 1")
         .selectExpr("owner", "element", "sketch", "sketch.size - rank + 1 AS n_left")
         .where(enough("n_left", "sketch.size"))
     )
     at_most = f"least(a.n_left, b.n_left, {_MOST_SHARED})"
-    candidates = (
+    candidates = materialize(
         _meetings(prefixes, enough(at_most, f"a.sketch.size + b.sketch.size - {at_most}"), tile_size)
         .selectExpr("a.owner AS owner_a", "b.owner AS owner_b", "a.sketch.size + b.sketch.size AS n_both")
         .distinct()

@@ -1,4 +1,4 @@
-"""Row numbers, running totals and trailing values within groups of any size.
+"""Row numbers, running totals and moving totals within groups of any size.
 
 A window partitioned by its key sends a whole group through one task. Here the sorted rows are cut
 into slices of about equal size at sampled points, the window runs within each slice, and the few
@@ -23,12 +23,11 @@ MAX_SLICES = 8192
 SAMPLES_PER_SLICE = 16
 
 
-class Trailing(NamedTuple):
-    """Asks for an array ``name`` of the ``value`` in a row and the rows before it, ``size`` at most."""
+class Moving(NamedTuple):
+    """Names and expressions to sum over the last ``n_rows`` rows, the current one included."""
 
-    name: str
-    value: str
-    size: int
+    n_rows: int
+    totals: Mapping[str, str]
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -41,76 +40,74 @@ def running_totals(
     keys: Sequence[str],
     order: Sequence[str],
     totals: Mapping[str, str],
-    trailing: Trailing | None = None,
+    moving: Moving | None = None,
 ) -> DataFrame:
     """Add, for each name and expression in ``totals``, its sum from the group's first row to this one.
 
     ``order`` lists expressions that sort ascending with nulls first and tell a group's rows apart.
-    Nulls count as 0. A ``trailing`` array holds the newest value first and keeps nulls. ``rows`` is
-    read several times, mostly in part, so materialize a costly input first.
+    Nulls count as 0. ``rows`` is read several times, mostly in part, so materialize a costly input.
     """
-    columns = [quoted(name) for name in rows.columns]
-    group = _struct([quoted(key) for key in keys] or ["0"])
-    sliced = _with_slices(rows, group, _struct(order))
-    window = f"PARTITION BY _group, _slice ORDER BY {', '.join(order)}"
-
-    added = [
-        f"sum(coalesce({value}, 0)) OVER ({window} ROWS UNBOUNDED PRECEDING)"
-        f" + coalesce(_before_{name}, 0) AS {name}"
-        for name, value in totals.items()
-    ]
-    if trailing:
-        own = ", ".join(f"lag({trailing.value}, {back}) OVER ({window})" for back in range(trailing.size))
-        known = f"concat(slice(array({own}), 1, row_number() OVER ({window})), coalesce(_tail, array()))"
-        added.append(f"slice({known}, 1, {trailing.size}) AS {trailing.name}")
+    groups = [quoted(key) for key in keys]
+    group, sort_key = _struct(groups or ["0"]), ", ".join(order)
+    sliced = _with_slices(rows, group, order)
+    window = f"PARTITION BY {', '.join([*groups, '_slice'])} ORDER BY {sort_key}"
+
+    within_slice = [f"sum({value}) OVER ({window} ROWS UNBOUNDED PRECEDING) AS {n}" for n, value in totals.items()]
+    whole = [f"coalesce({name}, 0) + coalesce(_before.{name}, 0) AS {name}" for name in totals]
+    if moving:
+        within_slice.append(f"greatest({moving.n_rows} - row_number() OVER ({window}), 0) AS _n_short")
+        for name, value in moving.totals.items():
+            within_slice.append(f"sum({value}) OVER ({window} ROWS {moving.n_rows - 1} PRECEDING) AS {name}")
+            earlier = (f"if(_n_short > {n}, get(_last_rows, {n}).{name}, NULL)" for n in range(moving.n_rows - 1))
+            whole.append(f"{' + '.join(f'coalesce({part}, 0)' for part in (name, *earlier))} AS {name}")
 
     # Each cut divides one group, so at most 2 * MAX_SLICES rows are handed on.
-    handed_on = F.broadcast(_handed_on(sliced.where("_divided"), _struct(order), totals, trailing))
-    return sliced.join(handed_on, ["_group", "_slice"], "left").selectExpr(*columns, *added)
+    divided = sliced.where("_divided").selectExpr("*", f"{group} AS _group")
+    return (
+        sliced.selectExpr("*", *within_slice)
+        .selectExpr("*", f"if(_divided, {group}, NULL) AS _group")
+        .join(_handed_on(divided, order, totals, moving).hint("broadcast"), ["_group", "_slice"], "left")
+        .selectExpr(*map(quoted, rows.columns), *whole)
+    )
 
 
 def _struct(values: Sequence[str]) -> str:
     return f"struct({', '.join(f'{value} AS f{n}' for n, value in enumerate(values))})"
 
 
-def _with_slices(rows: DataFrame, group: str, order: str) -> DataFrame:
-    """Add ``_group``, ``_divided`` (a cut falls in the group) and ``_slice`` (rising with the order)."""
-    rows = rows.selectExpr("*", f"{group} AS _group")
-    position = _struct(["_group", order])
+def _with_slices(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
+    """Add ``_divided``, whether a cut falls in the row's group, and ``_slice``, which rises with the order."""
+    position = _struct([group, *order])
     n_slices = min(MAX_SLICES, 4 * shuffle_partitions(rows.sparkSession))
-
     share = min(1.0, n_slices * SAMPLES_PER_SLICE / max(rows.count(), 1))
     sample = rows.selectExpr(f"{position} AS point").sample(share, seed=0)
-    cuts_json, cut_groups = (
-        sample.selectExpr("array_sort(collect_list(point)) AS points")
+    cuts, cut_groups = (
+        sample.selectExpr("sort_array(collect_list(point)) AS points")
         .selectExpr(f"filter(points, (point, n) -> (n + 1) % ceil(size(points) / {n_slices}) = 0) AS cuts")
         .selectExpr("to_json(cuts)", "transform(cuts, cut -> xxhash64(cut.f0))")
         .first()
     )
 
-    cuts = F.from_json(F.lit(cuts_json), ArrayType(sample.schema["point"].dataType))
-    halving_steps = F.expr(f"array({literals(2**n for n in reversed(range(n_slices.bit_length())))})")
-    cuts_passed = F.aggregate(
-        halving_steps,
-        F.lit(0),
-        lambda low, step: F.when(F.get(cuts, low + step - 1) <= F.expr(position), low + step).otherwise(low),
-    )
-    divided = f"xxhash64(_group) IN ({literals(sorted(set(cut_groups)))})" if cut_groups else "false"
-    return rows.selectExpr("*", f"{divided} AS _divided").withColumn(
-        "_slice", F.when(F.col("_divided"), cuts_passed).otherwise(0)
-    )
+    divided = f"xxhash64({group}) IN ({literals(sorted(set(cut_groups)))})" if cut_groups else "false"
+    searched = rows.withColumn("_cuts", F.from_json(F.lit(cuts), ArrayType(sample.schema["point"].dataType)))
+    searched = searched.selectExpr("*", f"{divided} AS _divided", "0 AS _slice")
+    # A binary search for the number of cuts up to the row, one projection per halving.
+    for step in (2**n for n in reversed(range(len(cut_groups).bit_length()))):
+        passed = f"_divided AND get(_cuts, _slice + {step - 1}) <= {position}"
+        searched = searched.selectExpr("* EXCEPT (_slice)", f"if({passed}, _slice + {step}, _slice) AS _slice")
+    return searched.drop("_cuts")
 
 
-def _handed_on(divided: DataFrame, order: str, totals: Mapping[str, str], trailing: Trailing | None) -> DataFrame:
-    """Return, for each slice of a divided group, the totals and last values of the slices before it."""
+def _handed_on(divided: DataFrame, order: Sequence[str], totals: Mapping[str, str], moving: Moving | None) -> DataFrame:
+    """Return, for each slice of a divided group, the totals ``_before`` it and the ``_last_rows`` before it."""
     keys = ["_group", "_slice"]
     earlier = "OVER (PARTITION BY _group ORDER BY _slice ROWS BETWEEN {} PRECEDING AND 1 PRECEDING)"
-    slices = divided.groupBy(*keys).agg(
-        *exprs("count(*)", *(f"sum({value}) AS {name}" for name, value in totals.items()))
-    )
-    handed = [f"sum({name}) {earlier.format('UNBOUNDED')} AS _before_{name}" for name in totals]
-    if trailing:
-        tails = top_list(divided, keys, f"{order} DESC", trailing.size, trailing.value, "_last")
-        slices = slices.join(tails, keys)
-        handed.append(f"flatten(reverse(collect_list(_last) {earlier.format(trailing.size)})) AS _tail")
+    slices = divided.groupBy(*keys).agg(*exprs(*(f"sum({value}) AS {name}" for name, value in totals.items())))
+    before = ", ".join(f"sum({name}) {earlier.format('UNBOUNDED')} AS {name}" for name in totals)
+    handed = [f"struct({before}) AS _before"]
+    if moving:
+        values = ", ".join(f"{value} AS {name}" for name, value in moving.totals.items())
+        backwards = ", ".join(f"{value} DESC" for value in order)
+        slices = slices.join(top_list(divided, keys, backwards, moving.n_rows, f"struct({values})", "_own"), keys)
+        handed.append(f"flatten(reverse(collect_list(_own) {earlier.format(moving.n_rows)})) AS _last_rows")
     return slices.selectExpr(*keys, *handed)

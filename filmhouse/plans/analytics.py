@@ -15,7 +15,7 @@ from filmhouse.sources.datasets import read_table
 def movies_with_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair every movie with each of its genres."""
     films = Films.in_folder(spark, data_dir)
-    pairs = films.with_genre(films.with_movie(films.movie_genres, "title", "release_date"))
+    pairs = films.with_genre(films.genre_movies("title", "release_date"))
     return pairs.selectExpr("movie_id", "title", "release_date", "genre_id", "genre")
 
 

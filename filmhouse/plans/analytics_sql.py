@@ -7,7 +7,9 @@ _COSTARS = """costars AS MATERIALIZED (
     FROM movie_actors one JOIN movie_actors other USING (movie_id)
 )"""
 
-MOVIES_WITH_GENRES = f"WITH {GENRE_MOVIES} SELECT id AS movie_id, title, release_date, genre_id, genre FROM genre_movies"
+MOVIES_WITH_GENRES = f"""
+WITH {GENRE_MOVIES} SELECT id AS movie_id, title, release_date, genre_id, genre FROM genre_movies
+"""
 
 MOVIE_RETURNS = f"""
 SELECT id, revenue - budget AS profit, profit / nullif(budget, 0) AS return_on_budget,

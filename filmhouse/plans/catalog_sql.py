@@ -32,7 +32,8 @@ WITH old_movies AS (SELECT id FROM movies WHERE release_date < DATE '1970-01-01'
 SELECT 'movies' AS table_name, id, NULL::BIGINT AS linked_id FROM old_movies
 UNION ALL SELECT 'actors', id, NULL FROM old_actors
 UNION ALL SELECT 'genres', id, NULL FROM tv
-UNION ALL SELECT 'movie_actors', * FROM movie_actors WHERE movie_id IN (FROM old_movies) OR actor_id IN (FROM old_actors)
+UNION ALL SELECT 'movie_actors', * FROM movie_actors
+          WHERE movie_id IN (FROM old_movies) OR actor_id IN (FROM old_actors)
 UNION ALL SELECT 'movie_genres', * FROM movie_genres WHERE movie_id IN (FROM old_movies) OR genre_id IN (FROM tv)
 """
 

@@ -14,6 +14,7 @@ from filmhouse.charts.auto import auto_charts, chart_rows
 from filmhouse.charts.figures import summarize_results
 from filmhouse.charts.trends import MAX_DAILY_SPAN, time_trend
 from filmhouse.functions.sql import literal
+from filmhouse.operators.joins import lookup_join
 from filmhouse.operators.reshape import labelled_union
 from filmhouse.plans import REPORTING_DATE
 from filmhouse.sources.datasets import read_table
@@ -55,9 +56,9 @@ def rank_actors_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_actors_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the movies of the twenty busiest actors by their six main genres."""
     films = Films.in_folder(spark, data_dir)
-    credits = films.credits.join(films.movie_genres, "movie_id", "left_semi").selectExpr("*", "1 AS amount")
+    credits = lookup_join(films.credits, films.movie_genres, ["movie_id"], "left_semi").selectExpr("*", "1 AS amount")
     cells = categories.compare_categories(
-        credits, "actor_id", "genre", split=lambda rows: rows.join(films.genre_links(), "movie_id")
+        credits, "actor_id", "genre", split=lambda rows: films.with_genre(films.per_genre(rows))
     )
     return _named(films, cells).toDF("actor_id", "name", "genre", "n_movies", "actor_place", "genre_place")
 
@@ -101,21 +102,21 @@ def metric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 def box_summary_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact box-plot statistics of runtime for each genre."""
     films = Films.in_folder(spark, data_dir)
-    boxes = distributions.box_summary(films.with_movie(films.movie_genres, "runtime"), "genre_id", "runtime")
+    boxes = distributions.box_summary(films.genre_movies("runtime"), "genre_id", "runtime")
     return films.by_genre_name(boxes).withColumnRenamed("n_rows", "n_movies")
 
 
 def approx_metric_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles of every metric in every genre."""
     films = Films.in_folder(spark, data_dir)
-    movies = films.with_movie(films.movie_genres, *METRICS)
+    movies = films.genre_movies(*METRICS)
     return films.by_genre_name(distributions.approx_quartiles(movies, "genre_id", METRICS))
 
 
 def auto_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a dashboard of the movies, leaving the choice of charts to each result's columns and goal."""
     films = Films.in_folder(spark, data_dir)
-    by_genre = films.with_movie(films.genre_links(), "revenue", "success")
+    by_genre = films.with_genre(films.genre_movies("revenue", "success"))
     results = {
         "How many movies are there?": films.movies.selectExpr("count(*) AS n_movies"),
         "Releases over time": films.movies.select("release_date", "popularity"),
@@ -126,7 +127,8 @@ def auto_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
         "Share of successes in each genre": by_genre.select("genre", "success"),
     }
     charts = side_by_side(spark, *(partial(auto_charts, result, goal) for goal, result in results.items()))
-    return labelled_union("goal", **{goal: chart_rows(found) for goal, found in zip(results, charts, strict=True) if found})
+    drawn = {goal: chart_rows(found) for goal, found in zip(results, charts, strict=True) if found}
+    return labelled_union("goal", **drawn)
 
 
 def choose_chart_kinds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,13 +24,14 @@ _LISTS = f"""json_files AS MATERIALIZED (
 )"""
 
 
-def _lookups(replies: str) -> str:
+def lookups(replies: str) -> str:
     """The outcome of one lookup for each person in ``replies``."""
     return f"""(
     SELECT person_id AS actor_id, count(*) AS attempts, max(attempt) AS last_attempt,
            arg_max(status, attempt) AS last_status,
            arg_max_null(if(status = '200' AND {json_kind("body")} = 'OBJECT', body, NULL), attempt) AS payload,
-           CASE WHEN payload IS NOT NULL THEN 'found' WHEN last_status = '404' THEN 'missing' ELSE 'error' END AS outcome
+           CASE WHEN payload IS NOT NULL THEN 'found' WHEN last_status = '404' THEN 'missing'
+                ELSE 'error' END AS outcome
     FROM (
         SELECT * FROM {replies}
         WINDOW earlier AS (PARTITION BY person_id ORDER BY attempt ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
@@ -44,7 +45,7 @@ def _lookups(replies: str) -> str:
 
 RECORDS = f"""{_LISTS}, records AS (
     SELECT * REPLACE (coalesce(outcome, 'missing') AS outcome, coalesce(attempts, 0)::INTEGER AS attempts)
-    FROM (SELECT DISTINCT actor_id FROM listed) LEFT JOIN {_lookups("person_replies")} USING (actor_id)
+    FROM (SELECT DISTINCT actor_id FROM listed) LEFT JOIN {lookups("person_replies")} USING (actor_id)
 )"""
 
 READ_ID_REQUESTS = f"WITH {_LISTS} SELECT * FROM listed"
@@ -71,5 +72,5 @@ WITH {RECORDS}
 SELECT actor_id, records.outcome AS first_outcome, coalesce(again.outcome, records.outcome) AS outcome,
        (records.attempts + coalesce(again.attempts, 0))::INTEGER AS attempts,
        coalesce(again.payload, records.payload) AS payload
-FROM records LEFT JOIN {_lookups(_UNREAD)} again USING (actor_id)
+FROM records LEFT JOIN {lookups(_UNREAD)} again USING (actor_id)
 """

@@ -11,6 +11,7 @@ from filmhouse.plans.common_sql import (
     json_kind,
     strict_cast,
 )
+from filmhouse.plans.enrichment_sql import lookups
 
 
 def typed_movies(source: str) -> str:
@@ -139,6 +140,41 @@ SELECT *, (SELECT count(*) FROM movie_actors WHERE movie_id = movie.id) AS cast_
 FROM all_movies movie
 """
 
+_PERSON_PROBLEM = """CASE WHEN name_type IS DISTINCT FROM 'VARCHAR' THEN 'bad_name'
+                          WHEN bad_gender THEN 'bad_gender' WHEN bad_age THEN 'bad_age' END"""
+
+QUARANTINE_SUMMARY = f"""
+WITH {STAGED_MOVIES}, {_PERSONS}, causes(table_name, problem, column_name) AS (
+    SELECT 'movies', if(malformed, 'malformed', 'out_of_range'), unnest(bad_columns)
+    FROM typed JOIN ({CAST_STAGED_MOVIES}) USING (row_id)
+    UNION ALL
+    SELECT 'actors', {_PERSON_PROBLEM},
+           unnest([if(name_type = 'VARCHAR', NULL, 'name'), if(bad_gender, 'gender', NULL), if(bad_age, 'age', NULL)])
+    FROM persons
+    UNION ALL
+    SELECT 'movie_actors',
+           CASE WHEN outcome = 'malformed' THEN outcome WHEN has_movie THEN 'unknown_actor' ELSE 'unknown_movie' END,
+           unnest([if(has_movie, NULL, 'movie_id'), if(has_actor, NULL, 'actor_id')])
+    FROM (SELECT outcome, movie_id IN (SELECT id FROM movies UNION ALL SELECT id FROM new_movies) AS has_movie,
+                 actor_id IN (SELECT id FROM actors UNION ALL SELECT id FROM new_actors) AS has_actor
+          FROM ({LOAD_CAST_LINKS_QUARANTINE}) WHERE outcome <> 'blank_key')
+)
+SELECT *, count(*) AS n_rows FROM causes WHERE column_name IS NOT NULL GROUP BY ALL
+"""
+
+BACKFILL_CREDITED_ACTORS = f"""
+WITH {_PERSONS}, {STAGED_CREDITS}, unknown AS (
+    SELECT actor_id, count(*) AS n_rows, count(DISTINCT movies.id) AS n_movies
+    FROM staged_credits LEFT JOIN movies ON movies.id = movie_id
+    WHERE actor_id IS NOT NULL AND actor_id NOT IN (SELECT id FROM actors) GROUP BY actor_id
+), fared AS (
+    SELECT unknown.*,
+           if(outcome = 'found', coalesce({_PERSON_PROBLEM}, 'inserted'), coalesce(outcome, 'missing')) AS fate
+    FROM unknown LEFT JOIN {lookups("person_replies")} USING (actor_id) LEFT JOIN persons ON id = actor_id
+)
+SELECT actor_id, n_rows, if(fate = 'inserted', n_movies, 0) AS credits_loaded, fate AS outcome FROM fared
+"""
+
 DATABASE_BULK_WRITE = """
 SELECT row_id, file_name, nullif(movie_id, '') AS movie_id, nullif(actor_id, '') AS actor_id FROM cast_staging
 """

@@ -62,7 +62,8 @@ def lookup_ignore_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up each question's title or actor name exactly, ignoring only case."""
     questions = read_table(spark, data_dir, "questions")
     titles, actors = (
-        _directory(spark, data_dir, topic).same_ignoring_case(on_topic(questions, topic)) for topic in ("title", "actor")
+        _directory(spark, data_dir, topic).same_ignoring_case(on_topic(questions, topic))
+        for topic in ("title", "actor")
     )
     return titles.union(actors).selectExpr("question_id", "topic", "n_matches", "best_id")
 
@@ -83,7 +84,8 @@ def resolve_titles(spark: SparkSession, data_dir: str, max_edits: int = MAX_TITL
 def resolve_genre_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map each genre question to its stored genres, or to one row of nulls if it is unanswerable."""
     questions = on_topic(read_table(spark, data_dir, "questions"), "genre")
-    return with_genres(questions, read_table(spark, data_dir, "genres")).selectExpr("question_id", "inline_outer(genres)")
+    mapped = with_genres(questions, read_table(spark, data_dir, "genres"))
+    return mapped.selectExpr("question_id", "inline_outer(genres)")
 
 
 def _directory(spark: SparkSession, data_dir: str, topic: str) -> Directory:

@@ -73,10 +73,10 @@ def score_requests(requests: DataFrame, model_path: str) -> Scored:
     return Scored(predictions, parsed.where("status != 'ok'").drop("items"))
 
 
-def answer_requests(requests: DataFrame, model: SuccessModel) -> DataFrame:
-    """Return one row per distinct request: ``ok``, and if so ``n_entries``, ``p_success`` and ``y_pred``."""
+def answer_requests(parsed: DataFrame, model: SuccessModel) -> DataFrame:
+    """Return one row per parsed request: ``ok``, and if so ``n_entries``, ``p_success`` and ``y_pred``."""
     return (
-        model.score(_feature_rows(parse_requests(requests), "posexplode_outer"))
+        model.score(_feature_rows(parsed, "posexplode_outer"))
         .groupBy("request_id")
         .agg(*exprs("count(item_no) > 0 AS ok", "sort_array(collect_list(struct(item_no, p_success))) AS scores"))
         .selectExpr("request_id", "ok", "if(ok, scores.p_success, NULL) AS p_success")

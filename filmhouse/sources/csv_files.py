@@ -17,11 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from filmhouse.functions.sql import exprs
-from filmhouse.operators.joins import lookup_join
+from filmhouse.operators.joins import input_bytes, lookup_join, shuffle_partitions
 from filmhouse.workspace import materialize
 
-LINES_PER_CHUNK = 65_536
-RECORDS_PER_PART = 250_000
+# Chunks grow with the input: small enough to give every task several, large enough to stay few.
+MIN_CHUNK_LINES = 512
+MAX_CHUNK_LINES = 262_144
+
+# A written file is divided only at multiples of this many records, so a short one is a single part.
+RECORDS_KEPT_TOGETHER = 1000
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 # A quote opens a cell only at the cell's start; anywhere else it is an ordinary character.
@@ -32,14 +36,13 @@ _LEAVES_CELL_OPEN = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\
 class CsvFiles:
     """The files at ``paths``, which may name files, folders or glob patterns. File names must differ."""
 
-    def __init__(
-        self, spark: SparkSession, paths: str | Sequence[str], *, lines_per_chunk: int = LINES_PER_CHUNK
-    ) -> None:
+    def __init__(self, spark: SparkSession, paths: str | Sequence[str], *, lines_per_chunk: int | None = None) -> None:
         paths = [paths] if isinstance(paths, str) else list(paths)
         self._text = spark.read.option("recursiveFileLookup", True).text(paths)
         self._paths = self._text.inputFiles()
-        self._lines_per_chunk = lines_per_chunk
         _require_distinct_names(self._paths)
+        kilobytes_per_task = input_bytes(self._text) // (1024 * shuffle_partitions(spark))
+        self._lines_per_chunk = lines_per_chunk or min(max(kilobytes_per_task, MIN_CHUNK_LINES), MAX_CHUNK_LINES)
 
     def names(self) -> DataFrame:
         """Return the ``file_name`` of every file, empty ones included."""
@@ -50,7 +53,7 @@ class CsvFiles:
     def records(self) -> DataFrame:
         """Return ``file_name``, ``row_no`` and the array ``cells``. The header is row 0."""
         lines = materialize(self._lines())
-        numbered = lookup_join(lines, _chunk_starts(lines), ["chunk"]).selectExpr(
+        numbered = lookup_join(lines, materialize(_chunk_starts(lines)), ["chunk"]).selectExpr(
             "file_name",
             "rows_before + if(starts_open, ended_if_open, ended_if_closed) AS n_ended",
             "if(starts_open, open_if_open, open_if_closed) AS continued",
@@ -104,11 +107,11 @@ def join_cells(cells: str) -> str:
 
 
 def write_records(
-    records: DataFrame, folder: str, *, compression: str = "none", records_per_part: int = RECORDS_PER_PART
+    records: DataFrame, folder: str, *, compression: str = "none", kept_together: int = RECORDS_KEPT_TOGETHER
 ) -> None:
     """Write each ``file_name``'s ``record`` texts in ``row_no`` order, with LF line ends, to a new folder."""
     (
-        records.repartitionByRange(*exprs("file_name", f"row_no div {records_per_part}"))
+        records.repartitionByRange(*exprs("file_name", f"row_no div {kept_together}"))
         .sortWithinPartitions("file_name", "row_no")
         .select("file_name", "record")
         .write.partitionBy("file_name")

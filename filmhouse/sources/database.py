@@ -56,7 +56,8 @@ class Database:
         """Create ``table`` and write each of ``rows``, in which ``key`` is unique, exactly once."""
         writers = rows.coalesce(1) if is_small(rows) else rows.repartition(self._connections, key)
         self._insert(writers, table, "errorifexists")
-        self.remove_copies(table, key, rows)
+        if self._count(table, "*") > rows.count():
+            self.remove_copies(table, key, rows)
 
     def remove_copies(self, table: str, key: str, rows: DataFrame) -> None:
         """Replace the rows of each repeated ``key`` by the one in ``rows``.
@@ -86,13 +87,16 @@ class Database:
         writer = rows.write.options(batchsize=ROWS_PER_TRIP, numPartitions=self._connections)
         writer.jdbc(self._url, table, mode, self._properties)
 
+    def _count(self, table: str, column: str) -> int:
+        return self.read_query(f"SELECT COUNT({column}) AS n_rows FROM {table}").first()[0]
+
     def _identifier(self, column: str) -> str:
         dialect = getattr(self._spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self._url)
         return dialect.quoteIdentifier(column)
 
     def _ranges(self, table: str, column: str) -> list[str] | None:
         """Return conditions that divide the rows evenly, or None if one connection is enough."""
-        n_rows = self.read_query(f"SELECT COUNT({column}) AS n_rows FROM {table}").first()[0]
+        n_rows = self._count(table, column)
         step = max(MIN_ROWS_PER_CONNECTION, math.ceil(n_rows / self._connections))
         if n_rows <= step:
             return None

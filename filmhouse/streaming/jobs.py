@@ -17,10 +17,11 @@ from filmhouse.enrichment.job import Enrichment
 from filmhouse.ingest.credits import load_staged_credits
 from filmhouse.ingest.movies import load_staged_movies
 from filmhouse.prediction.model import SuccessModel
-from filmhouse.prediction.serving import answer_requests
+from filmhouse.prediction.serving import answer_requests, parse_requests
 from filmhouse.search.genres import with_genres
 from filmhouse.sources.table import Table
 from filmhouse.streaming.feed import Feed
+from filmhouse.workspace import materialize_if_large
 
 
 def start_movie_load(feed: Feed, catalog: Catalog) -> StreamingQuery:
@@ -55,7 +56,8 @@ def start_predictions(feed: Feed, model_path: str, answers: Table) -> StreamingQ
     model = SuccessModel.load(model_path)
 
     def store(requests: DataFrame) -> None:
-        answers.append(answer_requests(answers.unseen(requests, ["request_id"]), model))
+        parsed = materialize_if_large(parse_requests(requests))
+        answers.append(answer_requests(answers.unseen(parsed, ["request_id"]), model))
 
     return feed.start(feed.read(answers.spark, "predict_requests"), store)
 

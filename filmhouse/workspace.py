@@ -12,6 +12,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from filmhouse.operators.joins import is_small
 from filmhouse.sources.storage import Storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -57,6 +58,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_parquet(rows, scratch_path(rows.sparkSession, "rows"))
 
 
+def materialize_if_large(rows: DataFrame) -> DataFrame:
+    """Materialize rows that will be read again, unless their input is so small that computing twice is cheaper."""
+    return rows if is_small(rows) else materialize(rows)
+
+
 def publish_report(report: DataFrame, name: str) -> str:
     """Write a job's side report as JSON lines to scratch space, log where it is, and return that path."""
     path = scratch_path(report.sparkSession, name)

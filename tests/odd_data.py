@@ -22,7 +22,8 @@ NOON = datetime.datetime(2025, 3, 1, 12)
 
 TITLES = ["", " ", "Harbor", "HARBOR", "harbor  lights", "100% a_b\\c", "Zó: zó: ZÓ", "Пристань", "🎬 Up", "It", "Up"]
 NAMES = ["Ann Lee", "ann  lee", "Ann Leer", "Lee Ann", "Jo", "", "Ñu Ño", "Анна Ли", "Al_ 1%", "Bradley Pitman"]
-TERMS = ["an lee", " ANN LEE ", "lee", "n e", "ann ann", "nu no", "ана ли", "_", "%", "x", "harbr", "🎬 u", "", " ", None]
+MISSPELT = ["an lee", " ANN LEE ", "nu no", "ана ли", "harbr"]
+TERMS = [*MISSPELT, "lee", "n e", "ann ann", "_", "%", "x", "🎬 u", "", " ", None]
 GENRE_TERMS = ["Drama", " TERROR / sci-fi", "ciencia  ficción", "ciencia ficcion", "drama/", "crimen", "", None]
 POPULARITIES = [None, math.nan, math.inf, -math.inf, 0.0, 0.5, 0.5, 7.25]
 
@@ -57,7 +58,18 @@ PERSONS = [
     {"name": 7},
     {},
 ]
-ID_FILES = ['[3, "7", null, 3, 5.9]', "[]", "[null]", '["5.9"]', "[true]", "[1", "[1] x", '{"ids": [1]}', f"[{2**64}]", None]
+ID_FILES = [
+    '[3, "7", null, 3, 5.9]',
+    "[]",
+    "[null]",
+    '["5.9"]',
+    "[true]",
+    "[1",
+    "[1] x",
+    '{"ids": [1]}',
+    f"[{2**64}]",
+    None,
+]
 FEATURES = {"popularity": 1.5, "vote_average": 7, "runtime": "98", "budget": 1e6}
 BODIES = [
     [FEATURES, dict(reversed(FEATURES.items()))],
@@ -126,7 +138,9 @@ def write_odd_data(folder: Path) -> str:
             + (pick(money), pick(money), pick([None, "", 'a "b"\r\nHarbor']), pick(days), pick([None, True, False]))
             for n in movie_ids
         ],
-        actors=[(n, pick(NAMES), pick([None, 0, 40, 100]), pick([None, *GENDERS]), pick(POPULARITIES)) for n in actor_ids],
+        actors=[
+            (n, pick(NAMES), pick([None, 0, 40, 100]), pick([None, *GENDERS]), pick(POPULARITIES)) for n in actor_ids
+        ],
         genres=[*genres, (9, "Western")],
         movie_actors=sorted(credits),
         movie_genres=sorted({(pick(movie_ids), pick(genres)[0]) for _ in range(150)}),

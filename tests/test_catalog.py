@@ -106,9 +106,13 @@ def gateway(spark, tiny_dir):
         (None, [(1,)]),
         ("  ", [(1,)]),
         ("select name from genres where name <> ';drop' ; -- done", [("Drama",)]),
-        ("WITH c AS (SELECT actor_id FROM movie_actors) SELECT name FROM actors a JOIN c ON a.id = actor_id;", [("Ada",)]),
+        (
+            "WITH c AS (SELECT actor_id FROM movie_actors) SELECT name FROM actors a JOIN c ON a.id = actor_id;",
+            [("Ada",)],
+        ),
         ("SELECT id FROM movies m WHERE NOT EXISTS (SELECT 1 FROM movie_actors WHERE movie_id = m.id)", [(2,)]),
         ("SELECT title FROM movies WHERE title ILIKE '%t%O%'", [("Two",)]),
+        ('SELECT count(*) AS "Total" FROM movies WHERE "release_date" >= CURRENT_DATE - INTERVAL \'7 days\'', [(0,)]),
         ("SELECT '${env:HOME}', '{x}'", [("${env:HOME}", "{x}")]),
     ],
 )
@@ -144,6 +148,7 @@ def test_other_data_is_unanswerable(gateway, text):
         "BEGIN DROP VIEW genres; END",
         "SELECT 1 WHERE EXISTS (SELECT reflect('java.lang.System', 'getenv', 'HOME'))",
         "SELECT TRANSFORM(id) USING 'cat' FROM genres",
+        "SELECT 1) UNION (SELECT 2",
         ";",
     ],
 )

@@ -23,7 +23,8 @@ from tests.support import data_folder, duck, frame, rows_of
 @pytest.mark.parametrize(("span", "grain", "first"), [(90, "day", 15), (91, "month", 1)])
 def test_a_trend_turns_monthly_beyond_90_days(spark, span, grain, first):
     start = datetime.date(2024, 1, 15)
-    rows = frame(spark, "at date, x double", [(start, 1), (start, None), (start + datetime.timedelta(span),), (None, 9)])
+    end = start + datetime.timedelta(span)
+    rows = frame(spark, "at date, x double", [(start, 1), (start, None), (end, None), (None, 9)])
     assert rows_of(time_trend(rows, "at", ["x"]))[0] == ("all", start.replace(day=first), grain, 2, 1.0)
 
 
@@ -73,7 +74,8 @@ def test_a_summary_lists_ten_rows_but_only_five_of_eleven(spark):
 
 def test_the_sample_is_representative_and_ignores_row_order(spark):
     data_dir = data_folder("sf0.01")
-    eligible = duck(data_dir).sql("SELECT id, budget, revenue FROM movies WHERE budget + revenue IS NOT NULL").fetchall()
+    points = duck(data_dir).sql("SELECT id, budget, revenue FROM movies")
+    eligible = points.filter("budget + revenue IS NOT NULL").fetchall()
     sample = rows_of(charts.scatter_sample(spark, data_dir))
     assert len(set(sample)) == 1000 and set(sample) <= set(eligible)
     assert rows_of(sample_points(frame(spark, "a bigint, b bigint, c bigint", eligible[::-1]))) == sample

@@ -10,7 +10,8 @@ def test_from_an_empty_catalogue_to_a_query(spark, odd_dir, tmp_path, capsys):
     root, records = f"{tmp_path}/catalog", f"{tmp_path}/records"
     (tmp_path / "movies.csv").write_text("id,title,runtime\n1,One,90\n2,Two,0\n")
     (tmp_path / "credits.csv").write_text("movie_id,actor_id\n1,100\n2,100\n")
-    query = "SELECT title, runtime, name FROM movies m JOIN movie_actors ON m.id = movie_id JOIN actors a ON a.id = actor_id"
+    query = """SELECT title, runtime, name
+        FROM movies m JOIN movie_actors ON m.id = movie_id JOIN actors a ON a.id = actor_id"""
     for command in (
         ["create", root],
         ["seed", root, odd_dir, "--tables", "genres"],

@@ -124,7 +124,8 @@ def test_each_credit_file_loads_whole_or_not_at_all(catalog, tmp_path):
         ("e.csv.gz", True, 1),
     ]
     load_credit_files(catalog, folder)
-    assert rows_of(catalog.read("movie_actors", "source_file")) == [(1, 10, None), (1, 11, "e.csv.gz"), (2, 11, "b.csv")]
+    stored = catalog.read("movie_actors", "source_file")
+    assert rows_of(stored) == [(1, 10, None), (1, 11, "e.csv.gz"), (2, 11, "b.csv")]
 
 
 def test_a_strict_insert_takes_all_rows_or_none(spark, catalog):
@@ -154,7 +155,12 @@ def test_an_update_from_staged_rows_settles(spark, catalog):
 
 
 def test_person_records_of_the_wrong_types_are_quarantined(spark, catalog):
-    persons = {10: {"name": "Stored"}, 20: {"name": "Cy", "gender": 3}, 21: {"name": "Di", "gender": "1"}, 22: {"name": []}}
+    persons = {
+        10: {"name": "Stored"},
+        20: {"name": "Cy", "gender": 3},
+        21: {"name": "Di", "gender": "1"},
+        22: {"name": []},
+    }
     records = frame(spark, "actor_id bigint, payload string", [(n, json.dumps(p)) for n, p in persons.items()])
     outcomes = load_person_records(catalog, records, TODAY).outcomes()
     assert rows_of(outcomes, "id", "outcome") == [

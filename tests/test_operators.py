@@ -12,7 +12,7 @@ from filmhouse.operators.containment import containing
 from filmhouse.operators.joins import is_small, lookup_join, without_keys_in
 from filmhouse.operators.overlap import repeated_pairs, similar_sets
 from filmhouse.operators.ranking import top_list, top_per_group, top_rows
-from filmhouse.operators.running import Trailing, number_rows, running_totals
+from filmhouse.operators.running import Moving, number_rows, running_totals
 from filmhouse.workspace import materialize
 from tests.support import AS_IF_LARGE, frame, largest_task_share, physical_plan, rows_of, settings
 
@@ -79,9 +79,10 @@ def test_top_list_longer_than_the_group_limit(skewed):
     assert row.ids == list(range(19_998, 16_998, -2))
 
 
-def test_running_totals_and_trailing_values(spark, rng):
+def test_running_totals_and_moving_totals(spark, rng):
+    keys, days = ["hot"] * 6 + ["a", "b", None], [None, 1.5, 2.5]
     rows = [
-        (rng.choice(["hot"] * 6 + ["a", "b", None]), rng.choice([None, 1.5, 2.5]), n, rng.choice([None, 0, 3, 10]))
+        (rng.choice(keys), rng.choice(days), n, rng.choice([None, 0, rng.randrange(10**6)]))
         for n in range(90)
     ]
     expected = []
@@ -90,13 +91,13 @@ def test_running_totals_and_trailing_values(spark, rng):
         values = []
         for _, _, n, value in group:
             values.insert(0, value)
-            expected.append((n, len(values), sum(filter(None, values)), values[:5]))
+            expected.append((n, len(values), sum(filter(None, values)), sum(filter(None, values[:5]))))
     result = running_totals(
         frame(spark, "key string, day double, n int, value int", rows),
         ["key"],
         ["day", "n"],
         {"place": "1", "total": "value"},
-        Trailing("recent", "value", 5),
+        Moving(5, {"recent": "value"}),
     )
     assert rows_of(result, "n", "place", "total", "recent") == sorted(expected)
 
@@ -121,7 +122,8 @@ def test_crowded_buckets_are_split_without_loss(spark, rng):
     texts = [f"the long {word}" for word in words(rng, 150, 7)]
     terms = sorted({rng.choice(["the long ", "th long ", "the lonng "]) + word for word in words(rng, 80, 7)})
     expected = [(term, text, d) for term in terms for text in texts if (d := edit_distance(term, text)) <= 2]
-    found = fuzzy.within_distance(column(spark, "term", terms), column(spark, "text", texts), 2, comparisons_per_row=0.1)
+    sides = column(spark, "term", terms), column(spark, "text", texts)
+    found = fuzzy.within_distance(*sides, 2, comparisons_per_row=0.1)
     assert "Union" in physical_plan(found)
     assert rows_of(found) == expected
 
@@ -191,7 +193,8 @@ def test_distances_and_predecessors(spark, rng):
         (node, n, min((other for other in neighbours[node] if hops[other] == n - 1), default=None))
         for node, n in sorted(hops.items())
     ]
-    found = graph.distances(frame(spark, "node bigint, group bigint", memberships), frame(spark, "node bigint", [(start,)]))
+    starts = frame(spark, "node bigint", [(start,)])
+    found = graph.distances(frame(spark, "node bigint, group bigint", memberships), starts)
     assert max(hops.values()) > 3 and len(hops) < len(neighbours)
     assert rows_of(found) == expected
 

@@ -58,7 +58,7 @@ def test_csv_written_in_parts_reads_back(spark, tmp_path):
     records = [(name, n, [str(n), 'a,"b"\nc', ""]) for name in ("in/a:b 100%.csv", "c.csv") for n in range(25)]
     rows = frame(spark, "file_name string, row_no bigint, cells array<string>", records)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        write_records(rows.selectExpr("*", f"{join_cells('cells')} AS record"), f"{tmp_path}/out", records_per_part=10)
+        write_records(rows.selectExpr("*", f"{join_cells('cells')} AS record"), f"{tmp_path}/out", kept_together=10)
     assert len(list(tmp_path.glob("out/*/part-*"))) == 6
     assert rows_of(CsvFiles(spark, f"{tmp_path}/out").records()) == sorted(records)
 

@@ -35,7 +35,8 @@ def feed_with_a_failure(source, folder, start):
 
 def test_movies(spark, odd_dir, tmp_path):
     catalog = Catalog.copy_of(spark, odd_dir)
-    feed_with_a_failure(dataset_path(odd_dir, "movie_staging"), tmp_path, lambda feed: jobs.start_movie_load(feed, catalog))
+    source = dataset_path(odd_dir, "movie_staging")
+    feed_with_a_failure(source, tmp_path, lambda feed: jobs.start_movie_load(feed, catalog))
     expected = duck(odd_dir).sql(ingest_sql.INSERT_IF_ABSENT).to_arrow_table()
     assert_same_rows(catalog.read("movies", "source_row_id").toArrow(), expected)
     invalid = f"WITH {ingest_sql.STAGED_MOVIES} SELECT row_id FROM typed WHERE NOT blank AND NOT valid ORDER BY 1"
@@ -44,7 +45,8 @@ def test_movies(spark, odd_dir, tmp_path):
 
 def test_credits(spark, odd_dir, tmp_path):
     catalog = Catalog.copy_of(spark, odd_dir)
-    feed_with_a_failure(dataset_path(odd_dir, "cast_staging"), tmp_path, lambda feed: jobs.start_credit_load(feed, catalog))
+    source = dataset_path(odd_dir, "cast_staging")
+    feed_with_a_failure(source, tmp_path, lambda feed: jobs.start_credit_load(feed, catalog))
     inserted = f"SELECT movie_id, actor_id FROM ({ingest_sql.LOAD_CAST_LINKS_QUARANTINE}) WHERE outcome = 'inserted'"
     expected = duck(odd_dir).sql(f"SELECT * FROM movie_actors UNION ALL {inserted}").to_arrow_table()
     assert_same_rows(catalog.read("movie_actors").toArrow(), expected)
