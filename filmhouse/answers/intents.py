@@ -6,6 +6,7 @@ wording without accents and without the term.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,7 @@ from filmhouse.catalog.films import Films
 from filmhouse.functions.sql import literal, names_where
 from filmhouse.functions.text import folded
 from filmhouse.operators.joins import lookup_join
+from filmhouse.operators.ranking import first_per_key
 from filmhouse.operators.reshape import labelled_union
 from filmhouse.search.genres import with_genres
 from filmhouse.search.names import Directory, distinct_terms
@@ -112,9 +114,12 @@ def _cued(cues: str) -> str:
 
 
 def _resolve(questions: DataFrame, directory: Directory, max_edits: int) -> DataFrame:
-    """Return the ``id`` and ``name`` that each ``term`` means: the closest name, or else one with its words."""
+    """Return the ``id`` and ``name`` that each ``term`` means, if it is misspelt, else reordered, else shortened."""
     near = materialize(directory.closest(distinct_terms(questions), max_edits))
     plausible = f"coalesce(distance * {CHARACTERS_PER_EDIT} <= length(term), false)"
-    shortened = directory.containing_words(near.where(f"NOT {plausible}").select("term"))
-    found = near.where(plausible).drop("distance").union(shortened.drop("n_matches"))
-    return materialize(found.where("id IS NOT NULL"))
+    others = near.where(f"NOT {plausible}").select("term")
+    readings = (near.where(plausible), directory.same_words(others), directory.containing_words(others))
+    found = reduce(
+        DataFrame.union, (rows.selectExpr("term", "id", "name", f"{n} AS reading") for n, rows in enumerate(readings))
+    )
+    return materialize(first_per_key(found.where("id IS NOT NULL"), ["term"], "reading").drop("reading"))

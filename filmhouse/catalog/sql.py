@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from filmhouse.catalog.store import Catalog
-from filmhouse.sources.json_lines import write_json_lines
+from filmhouse.sources.json_lines import read_json_lines, write_json_lines
 
 # What a text-to-SQL front end sends for a question that the catalogue cannot answer, and what an
 # empty request runs to show that the service is up.
@@ -54,6 +54,7 @@ class SqlGateway:
     """
 
     def __init__(self, catalog: Catalog) -> None:
+        self._callers_session = catalog.spark
         self._session = catalog.spark.newSession()
         for name, value in (catalog.spark.conf.getAll | _SETTINGS).items():
             if self._session.conf.isModifiable(name):
@@ -89,7 +90,8 @@ class SqlGateway:
         """
         result = self.query(text)
         with time_limit(self._session, seconds):
-            return write_json_lines(result.toDF(*_distinct_names(result.columns)), folder)
+            written = write_json_lines(result.toDF(*_distinct_names(result.columns)), folder)
+        return read_json_lines(self._callers_session, folder, written.schema)
 
 
 @contextmanager
@@ -121,7 +123,7 @@ def time_limit(spark: SparkSession, seconds: float | None) -> Iterator[None]:
 
 
 def _without_final_semicolon(text: str) -> str:
-    return re.sub(r";(?:\s*--[^\n'\"`]*)*\Z", "", text).rstrip()
+    return re.sub(r";(?:\s*+--[^\n'\"`]*+)*+\Z", "", text).rstrip()
 
 
 def _plan_parts(result: DataFrame) -> list[dict]:

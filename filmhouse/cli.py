@@ -21,20 +21,26 @@ from filmhouse.catalog.sql import Refused, SqlGateway, Unanswerable
 from filmhouse.catalog.store import Catalog
 from filmhouse.enrichment.job import Enrichment, stored_records
 from filmhouse.enrichment.services import LiveService, RecordedService, http_client
-from filmhouse.ingest.actors import load_person_records
+from filmhouse.ingest.actors import load_person_records, person_records
 from filmhouse.ingest.credits import load_credit_files
+from filmhouse.ingest.load import quarantine_causes
 from filmhouse.ingest.movie_files import MovieFiles
+from filmhouse.ingest.refresh import refresh
 from filmhouse.prediction.evaluation import held_out_quality, train
 from filmhouse.prediction.serving import score_requests
 from filmhouse.session import build_session
-from filmhouse.sources.datasets import read_table
+from filmhouse.sources.datasets import read_table, read_tables
 from filmhouse.sources.id_files import UnusableIds, read_ids
 from filmhouse.sources.json_lines import write_json_lines
+from filmhouse.streaming.feed import Feed
+from filmhouse.streaming.jobs import start_credit_load, start_movie_load
 
 # The environment variable with the bearer token for the person service.
 TOKEN_VARIABLE = "PERSON_SERVICE_TOKEN"
 SHOWN_ROWS = 50
 
+_STREAMS = {"movies": start_movie_load, "credits": start_credit_load}
+
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | str]
 
 
@@ -90,6 +96,22 @@ def _load_credits(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return load_credit_files(Catalog(spark, args.catalog), args.files).orderBy("ok", "file_name")
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load a data folder's staged movies, person replies and staged credits, and count the quarantines."""
+    catalog = Catalog(spark, args.catalog)
+    movies, replies, credits = read_tables(spark, args.data_dir, "movie_staging", "person_replies", "cast_staging")
+    refresh(catalog, movies, person_records(replies), credits, args.today)
+    return quarantine_causes(catalog).orderBy("n_rows", ascending=False)
+
+
+def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load the staged movies or credits that have arrived in a folder since the last run."""
+    catalog = Catalog(spark, args.catalog)
+    feed = Feed(args.folder, args.checkpoint, keep_running=args.keep_running)
+    _STREAMS[args.stream](feed, catalog).awaitTermination()
+    return catalog.row_counts()
+
+
 def _enrich(spark: SparkSession, args: argparse.Namespace) -> str:
     """Fetch a person record for each actor id that has none yet."""
     if args.replies:
@@ -167,7 +189,7 @@ def _parser() -> argparse.ArgumentParser:
     def add(name: str, command: Command, *positionals: str) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         sub.set_defaults(command=command)
-        special = {"files": {"nargs": "+"}, "table": {"choices": list(TABLES)}}
+        special = {"files": {"nargs": "+"}, "table": {"choices": list(TABLES)}, "stream": {"choices": list(_STREAMS)}}
         for positional in positionals:
             sub.add_argument(positional, **special.get(positional, {}))
         return sub
@@ -180,6 +202,9 @@ def _parser() -> argparse.ArgumentParser:
     movies = add("load-movies", _load_movies, "catalog", "files")
     movies.add_argument("--quarantine", action="store_true", help="set bad rows aside instead of refusing their file")
     add("load-credits", _load_credits, "catalog", "files")
+    add("refresh", _refresh, "catalog", "data_dir")
+    follow = add("follow", _follow, "catalog", "stream", "folder", "checkpoint")
+    follow.add_argument("--keep-running", action="store_true", help="wait for further files instead of ending")
 
     enrich = add("enrich", _enrich, "records")
     enrich.add_argument("--ids", nargs="+", type=int)

@@ -107,7 +107,8 @@ class MovieFiles:
 
     def _checked(self) -> DataFrame:
         rows = self._aligned().withColumnsRenamed({"file_name": "source_file", "row_no": "source_row_id"})
-        return check_cells(rows, known_problem="if(header_ok, NULL, 'bad_header')").drop("header_ok")
+        checked = check_cells(rows, known_problem="if(header_ok, NULL, 'bad_header')")
+        return checked.selectExpr("* EXCEPT (header_ok, id)", "if(header_ok, id, NULL) AS id")
 
 
 def _headers(records: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmhouse.operators.joins import is_small
 from filmhouse.workspace import materialize
 
 URL_SETTING = "spark.filmhouse.database.url"
@@ -54,8 +53,7 @@ class Database:
 
     def write_table(self, rows: DataFrame, table: str, key: str) -> None:
         """Create ``table`` and write each of ``rows``, in which ``key`` is unique, exactly once."""
-        writers = rows.coalesce(1) if is_small(rows) else rows.repartition(self._connections, key)
-        self._insert(writers, table, "errorifexists")
+        self._insert(rows, table, "errorifexists")
         if self._count(table, "*") > rows.count():
             self.remove_copies(table, key, rows)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from filmhouse.functions.sql import literal, quoted
@@ -17,7 +17,12 @@ def write_json_lines(rows: DataFrame, folder: str) -> DataFrame:
     """Write one JSON object per row to a new folder, keeping null fields, and return them read back."""
     safe = json_safe(rows)
     safe.write.json(folder, ignoreNullFields=False)
-    return rows.sparkSession.read.json(folder, schema=safe.schema, mode="FAILFAST")
+    return read_json_lines(rows.sparkSession, folder, safe.schema)
+
+
+def read_json_lines(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """Read JSON lines with a declared schema; a line that does not fit it is an error."""
+    return spark.read.json(folder, schema=schema, mode="FAILFAST")
 
 
 def _safe(value: str, data_type: T.DataType) -> str:

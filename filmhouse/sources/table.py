@@ -91,9 +91,10 @@ class Table:
         """Make ``rows``, which may be derived from the table itself, the whole table, and return them."""
         return self._write(rows, REPLACE)
 
-    def compact(self) -> None:
-        """Merge the small files that many appends leave into well-sized ones."""
-        self.replace(self.read().hint("rebalance"))
+    def compact(self, *sort_by: str) -> None:
+        """Merge the small files that many appends leave. Filters on ``sort_by`` can then skip most files."""
+        rows = self.read()
+        self.replace(rows.orderBy(*sort_by) if sort_by else rows.hint("rebalance"))
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Return the ``rows`` whose key is not stored."""

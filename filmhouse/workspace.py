@@ -16,6 +16,7 @@ from filmhouse.operators.joins import is_small
 from filmhouse.sources.storage import Storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+MAX_JOBS_AT_ONCE = 12
 
 _RUN_NAME = f"filmhouse-{uuid.uuid4().hex}"
 
@@ -73,6 +74,6 @@ def publish_report(report: DataFrame, name: str) -> str:
 
 def side_by_side(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     """Submit independent Spark jobs together and return their results in the order given."""
-    with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
+    with ThreadPoolExecutor(MAX_JOBS_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]

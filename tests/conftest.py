@@ -31,7 +31,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     """A data folder of awkward rows."""
     return write_odd_data(tmp_path_factory.mktemp("odd"))
 
@@ -43,7 +43,7 @@ def any_dir(request: pytest.FixtureRequest, odd_dir: str) -> str:
 
 
 @pytest.fixture(scope="session")
-def tiny_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+def tiny_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     """Two movies, two actors, a genre, and one link of each kind to movie 1."""
     return write_data_folder(
         tmp_path_factory.mktemp("tiny"),

@@ -36,7 +36,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def arrow_table(schema: str, rows: Iterable[Sequence | dict]) -> pa.Table:
-    """Build a table from tuples or dicts; columns that a row leaves out are null."""
+    """Build a table from tuples or dicts; columns that a row leaves out are null. Needs a running session."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
     records = [row if isinstance(row, dict) else dict(zip(fields.names, row, strict=False)) for row in rows]
     return pa.Table.from_pylist(records, fields)
