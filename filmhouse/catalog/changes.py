@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from filmhouse.catalog.constraints import failed_checks, missing_parents, missing_values, repeated_keys
-from filmhouse.catalog.schema import LINEAGE, TABLES, TableSpec, links_to
+from filmhouse.catalog.schema import ENTITIES, LINEAGE, LINKS, TABLES, TableSpec, links_to
 from filmhouse.catalog.store import Catalog
 from filmhouse.operators.joins import lookup_join, stored_keys
 from filmhouse.workspace import side_by_side
@@ -73,21 +73,48 @@ def execute(catalog: Catalog, statement: Statement) -> Change:
         case Update(table, assignments, condition):
             return _update(catalog, TABLES[table], assignments, condition)
         case Delete(table, condition):
-            return _delete(catalog, TABLES[table], condition)
+            return delete_together(catalog, {table: condition})[table]
     raise TypeError(f"Not a statement: {statement!r}")
 
 
+def delete_together(catalog: Catalog, conditions: Mapping[str, str]) -> dict[str, Change]:
+    """Delete from several tables, each by its condition, and rewrite each table that this touches only once."""
+    deleted = {name: catalog.read(name).where(condition) for name, condition in conditions.items()}
+    counts = side_by_side(catalog.spark, *(rows.count for rows in deleted.values()))
+    changes = {name: Change("DELETE", n, deleted[name]) for name, n in zip(deleted, counts, strict=True)}
+    shrinking = {name for name, change in changes.items() if change.affected}
+
+    def rewrite(spec: TableSpec) -> None:
+        table = catalog.table(spec.name)
+        kept = table.read().where(f"({conditions.get(spec.name, 'false')}) IS NOT TRUE")
+        for column, parent in spec.parents.items():
+            if parent in shrinking:
+                gone = deleted[parent].selectExpr(f"id AS {column}")
+                kept = lookup_join(kept, gone, [column], "left_anti", like=table.read())
+        table.replace(kept)
+
+    # Links go first, so that a job that stops half-way leaves no orphans and can be run again.
+    for level in (LINKS, ENTITIES):
+        touched = [spec for spec in level if shrinking & {spec.name, *spec.parents.values()}]
+        side_by_side(catalog.spark, *(partial(rewrite, spec) for spec in touched))
+    return changes
+
+
 def seed(catalog: Catalog, tables: Mapping[str, DataFrame]) -> dict[str, Change | ConstraintViolation]:
     """Insert each table's rows, parents first, and return what happened to each.
 
     A table is seeded all or nothing, and one that is refused does not stop the others.
     """
     outcomes: dict[str, Change | ConstraintViolation] = {}
-    for name in sorted(tables, key=list(TABLES).index):
+
+    def attempt(name: str) -> None:
         try:
             outcomes[name] = execute(catalog, Insert(name, tables[name]))
         except ConstraintViolation as violation:
             outcomes[name] = violation
+
+    for level in (ENTITIES, LINKS):
+        side_by_side(catalog.spark, *(partial(attempt, name) for name in tables if TABLES[name] in level))
     return outcomes
 
 
@@ -122,23 +149,6 @@ def _update(catalog: Catalog, spec: TableSpec, assignments: Mapping[str, str], c
     return Change("UPDATE", affected, changed)
 
 
-def _delete(catalog: Catalog, spec: TableSpec, condition: str) -> Change:
-    table = catalog.table(spec.name)
-    before = table.read()
-    deleted = before.where(condition).drop(*LINEAGE)
-    affected = deleted.count()
-    if affected:
-        # Links go first, so that a job that stops half-way leaves no orphans and can be run again.
-        side_by_side(catalog.spark, *(partial(_unlink, catalog, *link, deleted) for link in links_to(spec.name)))
-        table.replace(before.where(f"({condition}) IS NOT TRUE"))
-    return Change("DELETE", affected, deleted)
-
-
-def _unlink(catalog: Catalog, link: str, column: str, parents: DataFrame) -> None:
-    table = catalog.table(link)
-    table.replace(lookup_join(table.read(), parents.selectExpr(f"id AS {column}"), [column], "left_anti"))
-
-
 def _require_columns(spec: TableSpec, names: Iterable[str]) -> None:
     if unknown := sorted(set(names) - set(spec.columns)):
         raise ValueError(f"{spec.name} has no column {', '.join(unknown)}.")

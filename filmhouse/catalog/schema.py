@@ -100,8 +100,11 @@ MOVIE_GENRES = TableSpec(
     parents={"movie_id": "movies", "genre_id": "genres"},
 )
 
+ENTITIES = (GENRES, MOVIES, ACTORS)
+LINKS = (MOVIE_GENRES, MOVIE_ACTORS)
+
 # Parents come before the tables that link them.
-TABLES = {spec.name: spec for spec in (GENRES, MOVIES, ACTORS, MOVIE_GENRES, MOVIE_ACTORS)}
+TABLES = {spec.name: spec for spec in ENTITIES + LINKS}
 
 
 def links_to(parent: str) -> list[tuple[str, str]]:

@@ -19,7 +19,10 @@ from filmhouse.functions.sql import exprs, literals, quoted
 from filmhouse.operators.joins import shuffle_partitions
 from filmhouse.operators.ranking import top_list
 
+# There are a few slices per task, but no more than these bounds and the number of rows call for.
+MIN_SLICES = 32
 MAX_SLICES = 8192
+SMALL_SLICE_ROWS = 5000
 SAMPLES_PER_SLICE = 16
 
 
@@ -78,8 +81,9 @@ def _struct(values: Sequence[str]) -> str:
 def _with_slices(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
     """Add ``_divided``, whether a cut falls in the row's group, and ``_slice``, which rises with the order."""
     position = _struct([group, *order])
-    n_slices = min(MAX_SLICES, 4 * shuffle_partitions(rows.sparkSession))
-    share = min(1.0, n_slices * SAMPLES_PER_SLICE / max(rows.count(), 1))
+    n_rows = max(rows.count(), 1)
+    n_slices = max(MIN_SLICES, min(MAX_SLICES, 4 * shuffle_partitions(rows.sparkSession), n_rows // SMALL_SLICE_ROWS))
+    share = min(1.0, n_slices * SAMPLES_PER_SLICE / n_rows)
     sample = rows.selectExpr(f"{position} AS point").sample(share, seed=0)
     cuts, cut_groups = (
         sample.selectExpr("sort_array(collect_list(point)) AS points")

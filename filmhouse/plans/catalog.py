@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from filmhouse.catalog.changes import Delete, Update, execute, seed
+from filmhouse.catalog.changes import Update, delete_together, execute, seed
 from filmhouse.catalog.export import movie_documents
 from filmhouse.catalog.films import Films
 from filmhouse.catalog.schema import TABLES
@@ -15,6 +17,10 @@ from filmhouse.sources.datasets import read_table
 from filmhouse.sources.json_lines import write_json_lines
 from filmhouse.workspace import scratch_path
 
+ZEROS_TO_NULL = {name: f"nullif({name}, 0)" for name in ("budget", "revenue", "runtime")}
+
+OUTDATED = {"movies": "release_date < DATE '1970-01-01'", "actors": "age >= 100", "genres": "name = 'TV Movie'"}
+
 GENRE_OVERVIEW = """
 WITH releases AS (
     SELECT link.genre_id, count(DISTINCT link.movie_id) AS n_movies,
@@ -55,22 +61,24 @@ def reset_and_seed_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_union("step", **steps).groupBy("table_name").pivot("step", list(steps)).max("n_rows")
 
 
-def update_movies_where(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the zeros of movies without a budget or runtime into nulls; return all movies, marked if ``updated``."""
+def update_movies_where(
+    spark: SparkSession,
+    data_dir: str,
+    condition: str = "budget = 0 OR runtime = 0",
+    assignments: Mapping[str, str] = ZEROS_TO_NULL,
+) -> DataFrame:
+    """Update movies, by default turning zeros that mean unknown into nulls; return all, marked if ``updated``."""
     catalog = Catalog.copy_of(spark, data_dir)
-    unknown = {name: f"nullif({name}, 0)" for name in ("budget", "revenue", "runtime")}
-    change = execute(catalog, Update("movies", unknown, "budget = 0 OR runtime = 0"))
+    change = execute(catalog, Update("movies", assignments, condition))
     updated = change.rows.selectExpr("id", "true AS updated")
     return catalog.read("movies").join(updated, "id", "left").fillna(False, ["updated"])
 
 
-def delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete movies from before 1970, centenarians and the TV genre; return every row that is gone with them."""
+def delete_cascade(spark: SparkSession, data_dir: str, conditions: Mapping[str, str] = OUTDATED) -> DataFrame:
+    """Delete each table's rows that meet its condition, and return every row that is gone, links included."""
     catalog = Catalog.copy_of(spark, data_dir)
     before = {name: catalog.read(name) for name in TABLES}
-    execute(catalog, Delete("movies", "release_date < DATE '1970-01-01'"))
-    execute(catalog, Delete("actors", "age >= 100"))
-    execute(catalog, Delete("genres", "name = 'TV Movie'"))
+    delete_together(catalog, conditions)
 
     def gone(name: str) -> DataFrame:
         key = list(TABLES[name].key)

@@ -11,6 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from filmhouse.sources.datasets import RAW_INPUTS
 from filmhouse.sources.table import ddl
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -18,12 +20,16 @@ class Feed:
 
     A job ends once it has handled the files present at its start, unless it is to ``keep_running``.
     Started again with the same checkpoint, it goes on where it stopped.
+
+    Every batch opens each partition of a job's state, and their number is fixed at the first start.
+    Give ``state_partitions`` where the session's shuffle partitions are too many for that.
     """
 
     folder: str
     checkpoint: str
     max_files_per_batch: int = 1000
     keep_running: bool = False
+    state_partitions: int | None = None
 
     def read(self, spark: SparkSession, raw_input: str) -> DataFrame:
         """Return the stream of rows, with the columns declared for the named raw input."""
@@ -37,4 +43,14 @@ class Feed:
         writer = rows.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
         if not self.keep_running:
             writer = writer.trigger(availableNow=True)
-        return writer.foreachBatch(lambda batch, _: store(batch)).start()
+        writer = writer.foreachBatch(lambda batch, _: store(batch))
+        if self.state_partitions is None:
+            return writer.start()
+        # A query copies the session's settings when it starts.
+        settings = rows.sparkSession.conf
+        usual = settings.get(_PARTITIONS_SETTING)
+        settings.set(_PARTITIONS_SETTING, self.state_partitions)
+        try:
+            return writer.start()
+        finally:
+            settings.set(_PARTITIONS_SETTING, usual)

@@ -19,6 +19,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_JOBS_AT_ONCE = 12
 
 _RUN_NAME = f"filmhouse-{uuid.uuid4().hex}"
+_NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 _log = logging.getLogger(__name__)
 
@@ -46,7 +47,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def write_parquet(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write ``rows`` to a new Parquet folder and return them read back."""
-    rows.write.options(**(options or {})).parquet(path)
+    rows.write.options(**_NO_SUCCESS_FILE, **(options or {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
