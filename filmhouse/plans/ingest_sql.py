@@ -35,7 +35,8 @@ def typed_movies(source: str) -> str:
                      OR starts_with('yes', lower(success_text)) THEN true END AS success
     FROM cleaned
 ), typed AS MATERIALIZED (
-    SELECT *, id_text = '' AS blank, {" OR ".join(unparsed)} AS malformed,
+    SELECT * REPLACE (if(abs(vote_average) > 99, 99, vote_average)::DECIMAL(3,1) AS vote_average),
+           id_text = '' AS blank, {" OR ".join(unparsed)} AS malformed,
            (vote_average NOT BETWEEN 0 AND 10 OR runtime < 0 OR budget < 0 OR revenue < 0) IS TRUE AS out_of_range,
            NOT (blank OR malformed OR out_of_range) AS valid
     FROM parsed
@@ -83,7 +84,7 @@ _BAD_COLUMNS = ", ".join(f"if({name} IS NULL AND {name}_text <> '', ['{name}'],
 CAST_STAGED_MOVIES = f"""
 WITH {STAGED_MOVIES}
 SELECT row_id, {MOVIE_COLUMN_LIST}, flatten([{_BAD_COLUMNS}]) AS bad_columns
-FROM (SELECT * REPLACE (if(vote_average BETWEEN 0 AND 10, vote_average, NULL)::DECIMAL(3,1) AS vote_average,
+FROM (SELECT * REPLACE (if(vote_average BETWEEN 0 AND 10, vote_average, NULL) AS vote_average,
                         if(runtime >= 0, runtime, NULL) AS runtime, if(budget >= 0, budget, NULL) AS budget,
                         if(revenue >= 0, revenue, NULL) AS revenue)
       FROM typed WHERE NOT blank)

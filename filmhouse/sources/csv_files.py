@@ -56,21 +56,28 @@ class CsvFiles:
         numbered = lookup_join(lines, materialize(_chunk_starts(lines)), ["chunk"]).selectExpr(
             "file_name",
             "rows_before + if(starts_open, ended_if_open, ended_if_closed) AS n_ended",
-            "if(starts_open, open_if_open, open_if_closed) AS continued",
-            "if(starts_open, continues_if_open, continues_if_closed) AS continues",
+            "if(starts_open, open_if_open, open_if_closed) AS ends_in_cell",
+            "if(starts_open, was_open_if_open, was_open_if_closed) AS begins_in_cell",
             "struct(chunk, line_id, line) AS piece",
         )
-        numbered = numbered.selectExpr("*", "n_ended - int(NOT continued) AS row_no")
-        whole = numbered.where("NOT (continued OR continues)").selectExpr("file_name", "row_no", "piece.line")
+        numbered = numbered.selectExpr("*", "n_ended - int(NOT ends_in_cell) AS row_no")
+        # Most lines are whole records; only the others are shuffled to meet their neighbours.
+        is_piece = "(begins_in_cell OR ends_in_cell)"
+        whole = numbered.where(f"NOT {is_piece}").selectExpr("file_name", "row_no", "piece.line")
         rejoined = (
-            numbered.where("continued OR continues")
+            numbered.where(is_piece)
             .groupBy("file_name", "row_no")
             .agg(*exprs(r"array_join(sort_array(collect_list(piece)).line, '\n')"))
         )
         return whole.union(rejoined).selectExpr("file_name", "row_no", f"{split_record('line')} AS cells")
 
     def _lines(self) -> DataFrame:
-        """Follow the quotes through each chunk, once as if it began in a cell and once as if not."""
+        """Follow the quotes through each chunk without knowing whether it starts inside a quoted cell.
+
+        So each finding comes twice, ``_if_open`` and ``_if_closed``: whether a cell is ``open`` after the
+        line, whether one ``was_open`` before it, and how many records have ``ended`` in the chunk so far.
+        Chunks sort in file order; shorter paths come first, so that part 99999 precedes part 100000.
+        """
         lines = self._text.selectExpr(
             "value AS line",
             "_metadata.file_path AS path",
@@ -86,8 +93,8 @@ class CsvFiles:
         window = "PARTITION BY chunk ORDER BY line_id"
         return _chain_quote_states(lines, window).selectExpr(
             "*",
-            f"lag(open_if_closed, 1, false) OVER ({window}) AS continues_if_closed",
-            f"lag(open_if_open, 1, true) OVER ({window}) AS continues_if_open",
+            f"lag(open_if_closed, 1, false) OVER ({window}) AS was_open_if_closed",
+            f"lag(open_if_open, 1, true) OVER ({window}) AS was_open_if_open",
             f"count_if(NOT open_if_closed) OVER ({window} ROWS UNBOUNDED PRECEDING) AS ended_if_closed",
             f"count_if(NOT open_if_open) OVER ({window} ROWS UNBOUNDED PRECEDING) AS ended_if_open",
         )

@@ -41,6 +41,13 @@ def words(rng, count, longest, letters="abé🎬"):
     return sorted({"".join(rng.choices(letters, k=rng.randint(0, longest))) for _ in range(count)})
 
 
+def mistyped(rng, text, n_edits):
+    for _ in range(n_edits):
+        place = rng.randrange(len(text))
+        text = text[:place] + rng.choice(["", "a", "x"]) + text[place + rng.randint(0, 1) :]
+    return text
+
+
 def column(spark, name, values):
     return frame(spark, f"{name} string", [(value,) for value in values])
 
@@ -118,9 +125,10 @@ def test_edit_distance_join_misses_nothing(spark, rng, limit):
     assert rows_of(fuzzy.within_distance(column(spark, "term", terms), column(spark, "text", texts), limit)) == expected
 
 
-def test_crowded_buckets_are_split_without_loss(spark, rng):
-    texts = [f"the long {word}" for word in words(rng, 150, 7)]
-    terms = sorted({rng.choice(["the long ", "th long ", "the lonng "]) + word for word in words(rng, 80, 7)})
+@pytest.mark.parametrize("template", ["the long {}", "{} of the night", "a tale of {} retold"])
+def test_crowded_buckets_are_split_without_loss(spark, rng, template):
+    texts = [template.format(word) for word in words(rng, 150, 7)]
+    terms = sorted({mistyped(rng, rng.choice(texts), rng.randint(0, 3)) for _ in range(150)})
     expected = [(term, text, d) for term in terms for text in texts if (d := edit_distance(term, text)) <= 2]
     sides = column(spark, "term", terms), column(spark, "text", texts)
     found = fuzzy.within_distance(*sides, 2, comparisons_per_row=0.1)
