@@ -43,7 +43,7 @@ def career_progress(films: Films, recent: int = 5) -> DataFrame:
 def genre_profiles(films: Films) -> DataFrame:
     """Return each actor's movies, revenue and mean vote per genre, and that genre's share of the career."""
     profiles = (
-        films.per_genre(films.with_movie(films.credits, "revenue", "double(vote_average) AS vote"))
+        films.per_genre(films.credits, "revenue", "double(vote_average) AS vote")
         .groupBy("actor_id", "genre_id")
         .agg(*exprs("count(*) AS n_movies", "sum(revenue) AS total_revenue", "avg(vote) AS mean_vote"))
     )

@@ -104,9 +104,9 @@ def revenue_year_on_year(films: Films) -> DataFrame:
 
 def actors_by_decade(films: Films) -> DataFrame:
     """Return each genre's exact credits and estimated distinct actors per release decade."""
-    credits = films.with_movie(films.credits, f"{decade('release_date')} AS decade").where("decade IS NOT NULL")
     counts = (
-        films.per_genre(credits)
+        films.per_genre(films.credits, f"{decade('release_date')} AS decade")
+        .where("decade IS NOT NULL")
         .groupBy("genre_id", "decade")
         .agg(*exprs("count(*) AS n_credits", f"{approx_distinct('actor_id')} AS approx_actors"))
     )

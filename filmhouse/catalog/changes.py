@@ -6,6 +6,7 @@ and expressions are evaluated once to check and once to write, and must be deter
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -19,6 +20,8 @@ from filmhouse.catalog.store import Catalog
 from filmhouse.operators.joins import lookup_join, stored_keys
 from filmhouse.workspace import side_by_side
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Insert:
@@ -69,12 +72,15 @@ def execute(catalog: Catalog, statement: Statement) -> Change:
     """Check one statement and store its effect, or raise ``ConstraintViolation``."""
     match statement:
         case Insert(table, rows):
-            return _insert(catalog, TABLES[table], rows)
+            change = _insert(catalog, TABLES[table], rows)
         case Update(table, assignments, condition):
-            return _update(catalog, TABLES[table], assignments, condition)
+            change = _update(catalog, TABLES[table], assignments, condition)
         case Delete(table, condition):
-            return delete_together(catalog, {table: condition})[table]
-    raise TypeError(f"Not a statement: {statement!r}")
+            change = delete_together(catalog, {table: condition})[table]
+        case _:
+            raise TypeError(f"Not a statement: {statement!r}")
+    _log.info("%s affected %d rows of %s", change.statement_type, change.affected, table)
+    return change
 
 
 def delete_together(catalog: Catalog, conditions: Mapping[str, str]) -> dict[str, Change]:

@@ -71,6 +71,7 @@ class Films:
         """Add columns, or expressions of them, from the actor of each of some ``credits``."""
         return lookup_join(credits, self.actors.selectExpr("id AS actor_id", *columns), ["actor_id"], like=self.credits)
 
-    def per_genre(self, credits: DataFrame) -> DataFrame:
-        """Repeat each of some ``credits`` for every ``genre_id`` of its movie; no genre gives no row."""
-        return lookup_join(credits, self.movie_genres, ["movie_id"], like=self.credits)
+    def per_genre(self, credits: DataFrame, *columns: str) -> DataFrame:
+        """Repeat each of some ``credits`` for every ``genre_id`` of its movie, adding the movie's ``columns``."""
+        links = self.genre_movies(*columns) if columns else self.movie_genres
+        return lookup_join(credits, links, ["movie_id"], like=self.credits)

@@ -1,4 +1,7 @@
-"""Enrichment requests: each brings its ids inline or in a JSON or Parquet file."""
+"""Enrichment requests: each brings its ids inline or in a JSON or Parquet file.
+
+Here a table of requests carries the files' contents. ``sources.id_files`` reads such files from storage.
+"""
 
 from __future__ import annotations
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 import time
 from typing import NamedTuple
@@ -15,6 +16,8 @@ from filmhouse.workspace import materialize
 RECORD_COLUMNS = {**LOOKUP_COLUMNS, "run_no": "int"}
 RECORDS_PER_FILE = 5000
 
+_log = logging.getLogger(__name__)
+
 
 class Progress(NamedTuple):
     """How far a run got: the records that it wrote, in which ``files``, and the ids still to do."""
@@ -59,7 +62,8 @@ class Enrichment:
     ) -> Progress:
         """Look up each distinct ``actor_id`` that has no record yet; running again resumes.
 
-        The ids are dealt into ``waves``, and each wave is stored before the next begins, so a
+        ``sources.id_files.read_ids`` gives the ``ids`` of an inline list or a JSON or Parquet file.
+        They are dealt into ``waves``, and each wave is stored before the next begins, so a
         failure loses one wave's calls at most. The run stops early after ``max_waves``, or after
         the wave in which ``max_seconds`` have passed.
         """
@@ -71,7 +75,7 @@ class Enrichment:
         for wave in range(waves)[:max_waves]:
             if written == n_pending:
                 break
-            share = pending.where(f"pmod(xxhash64(actor_id), {waves}) = {wave}")
+            share = pending if waves == 1 else pending.where(f"pmod(xxhash64(actor_id), {waves}) = {wave}")
             found = self._service.look_up(share.selectExpr("actor_id", "int(NULL) AS last_attempt"))
             stored = self._table.append(found.selectExpr("*", f"{run_no} AS run_no"))
             if n_stored := stored.count():
@@ -79,6 +83,7 @@ class Enrichment:
                 files += stored.inputFiles()
             if time.monotonic() >= deadline:
                 break
+        _log.info("Run %d stored %d of the %d missing records", run_no, written, n_pending)
         return Progress(run_no, written, n_pending - written, files)
 
     def retry_errors(self) -> int:

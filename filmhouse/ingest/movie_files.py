@@ -14,7 +14,7 @@ from filmhouse.ingest.load import Load, load_rows, load_whole_files
 from filmhouse.ingest.movie_cells import TEXT_COLUMNS, check_cells
 from filmhouse.operators.joins import lookup_join
 from filmhouse.sources.csv_files import CsvFiles, join_cells, write_records
-from filmhouse.workspace import materialize
+from filmhouse.workspace import materialize, write_parquet
 
 # The columns in which a staged blank stays empty text. In the others it becomes null.
 KEEPS_BLANKS = ("id", *TEXT_COLUMNS)
@@ -62,15 +62,19 @@ class MovieFiles:
         write_records(records, folder)
         return records.withColumnRenamed("record", "clean_record")
 
-    def staged(self) -> DataFrame:
-        """Return the rows under good headers as ten columns of cleaned text; an absent column is null."""
+    def stage(self, folder: str) -> DataFrame:
+        """Write the rows under good headers to a new Parquet folder as ten columns of cleaned text.
+
+        A column that a file lacks is null. Returns the rows as stored; ``headers`` tells which files
+        were left out.
+        """
         texts = (
             f"if({name} IS NULL, NULL, {cleaned(name)}) AS {name}"
             if name in KEEPS_BLANKS
             else f"nullif({cleaned(name)}, '') AS {name}"
             for name in MOVIES.columns
         )
-        return self._aligned().where("header_ok").selectExpr("file_name", "row_no", *texts)
+        return write_parquet(self._aligned().where("header_ok").selectExpr("file_name", "row_no", *texts), folder)
 
     def load(self, catalog: Catalog) -> DataFrame:
         """Load the files in name order, each all or nothing, and return a report with a row per file.

@@ -37,8 +37,8 @@ def distances(memberships: DataFrame, starts: DataFrame) -> DataFrame:
     levels = [frontier]
     while not frontier.isEmpty():
         entered = lookup_join(memberships, frontier.select("node"), ["node"], "left_semi")
-        crossed = entered.groupBy("group").agg(*exprs("min(node) AS via"))
-        tagged = lookup_join(memberships, crossed, ["group"], "left")
+        crossed = materialize_if_large(entered.groupBy("group").agg(*exprs("min(node) AS via")))
+        tagged = materialize_if_large(lookup_join(memberships, crossed, ["group"], "left"))
         reached = (
             tagged.where("via IS NOT NULL")
             .groupBy("node")

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from filmhouse.functions.sql import exprs, literals, quoted
 
-# A key with more than this share of the rows is hot, so at most 1 / HOT_SHARE keys are.
-HOT_SHARE = 0.002
-MAX_SALTS = 256
+# A key is hot if it would fill half a task on its own, and has one in MAX_HOT_KEYS rows at least.
+MAX_HOT_KEYS = 1000
+MAX_SALTS = 1024
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -97,11 +97,13 @@ def with_overall(rows: DataFrame, source: DataFrame, *measures: str) -> DataFram
 def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> str | None:
     """Return the expression for the number of tasks that a row's key needs, or None if no key is hot."""
     key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
-    hot = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_SHARE).first()[0]
-    n_salts = min(MAX_SALTS, 4 * shuffle_partitions(rows.sparkSession))
-    return f"if({key_hash} IN ({literals(hot)}), {n_salts}, 1)" if hot else None
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    n_keys = min(MAX_HOT_KEYS, 2 * n_tasks)
+    n_rows, commonest = rows.selectExpr("count(*)", f"approx_top_k({key_hash}, {n_keys}, {8 * n_keys})").first()
+    hot = [key for key, count in commonest if count * n_keys > n_rows]
+    return f"if({key_hash} IN ({literals(hot)}), {min(MAX_SALTS, 4 * n_tasks)}, 1)" if hot else None
 
 
 def _salted(rows: DataFrame, n_salts: str) -> DataFrame:
     """The salt is a hash of the row, so a retried task sends every row to the same place."""
-    return rows.selectExpr("*", f"int(pmod(xxhash64(*), {n_salts})) AS _salt")
+    return rows.selectExpr("*", f"coalesce(int(pmod(xxhash64(*), {n_salts})), 0) AS _salt")

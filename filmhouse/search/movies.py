@@ -12,12 +12,13 @@ from filmhouse.catalog.schema import MOST_POPULAR_FIRST
 from filmhouse.functions.dates import in_year
 from filmhouse.functions.sql import exprs, literal, literals
 from filmhouse.operators.ranking import top_rows
+from filmhouse.workspace import materialize_if_large
 
 
 def most_popular_of_year(films: Films, year: int, limit: int = 10) -> DataFrame:
     """Return the year's most popular movies, released or to come, with their ``place`` and ``n_genres``."""
     of_year = films.movies.where(in_year("release_date", year)).select("id", "title", "popularity")
-    leaders = top_rows(of_year, MOST_POPULAR_FIRST, limit)
+    leaders = materialize_if_large(top_rows(of_year, MOST_POPULAR_FIRST, limit))
     genre_counts = (
         films.movie_genres.selectExpr("movie_id AS id")
         .join(leaders, "id", "left_semi")

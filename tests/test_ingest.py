@@ -85,8 +85,8 @@ def test_good_rows_load_and_bad_ones_are_quarantined_once(catalog, movie_files):
     ]
 
 
-def test_staging_tells_absent_from_blank(movie_files):
-    first_rows = movie_files.staged().where("row_no = 1")
+def test_staging_tells_absent_from_blank(movie_files, tmp_path):
+    first_rows = movie_files.stage(f"{tmp_path}/staging").where("row_no = 1")
     assert rows_of(first_rows, "file_name", "id", "title", "runtime", "vote_average") == [
         ("a.csv.gz", "3", "Short", None, None),
         ("b.csv", "6", None, None, "7.25"),

@@ -9,7 +9,7 @@ import pytest
 
 from filmhouse.operators import fuzzy, graph
 from filmhouse.operators.containment import containing
-from filmhouse.operators.joins import is_small, lookup_join, without_keys_in
+from filmhouse.operators.joins import cluster_by, is_small, lookup_join, without_keys_in
 from filmhouse.operators.overlap import repeated_pairs, similar_sets
 from filmhouse.operators.ranking import top_list, top_per_group, top_rows
 from filmhouse.operators.running import Moving, number_rows, running_totals
@@ -66,6 +66,13 @@ def test_salted_join_spreads_a_hot_key(spark, skewed):
         lookup = spark.range(1000).toDF("key")
         assert largest_task_share(skewed.join(lookup, "key")) > 0.5
         assert largest_task_share(lookup_join(skewed, lookup, ["key"])) < 0.25
+        assert largest_task_share(cluster_by(skewed, ["key"])) < 0.25
+
+
+def test_even_keys_are_not_salted(spark, skewed):
+    with settings(spark, AS_IF_LARGE):
+        assert "_salt" not in physical_plan(lookup_join(skewed, spark.range(1000), ["id"]))
+        assert lookup_join(skewed.where("id < 0"), spark.range(1000), ["id"]).isEmpty()
 
 
 def test_a_small_delivery_is_checked_without_shuffling_all_stored_keys(spark):

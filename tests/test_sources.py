@@ -6,6 +6,7 @@ import io
 import json
 import random
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -78,6 +79,15 @@ def test_table_writes_leave_open_frames_and_the_origin_alone(spark, tmp_path):
     assert rows_of(opened) == [(1, None)]
 
 
+def test_compaction_can_sort(spark, tmp_path):
+    table = Table(spark, str(tmp_path), {"id": "bigint"})
+    for ids in (spark.range(9, 0, -2), spark.range(0, 10, 2)):
+        table.append(ids)
+    table.compact("id")
+    assert len(table.read().inputFiles()) == 1
+    assert [row.id for row in table.read().collect()] == list(range(10))
+
+
 def test_a_failed_write_changes_no_table(spark, tmp_path):
     table = Table(spark, str(tmp_path), {"id": "bigint"})
     table.append(spark.range(2))
@@ -92,6 +102,14 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert shared_folder(spark).removeprefix("file:") in file
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///scratch/"})
+    assert shared_folder(named) == "hdfs:///scratch"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_ids_keep_their_first_seen_order(spark, tmp_path):
     (tmp_path / "ids.json").write_text('[3, "7", null,\n 3, 5.9]')
     pq.write_table(pa.table({"any name": [3, 7, None, 3, 5], "other": [0] * 5}), tmp_path / "ids.parquet")
