@@ -1,4 +1,4 @@
-"""What a question asks for and about what, told from its topic, its term and cue words.
+"""What a question asks for and about what, told from cue words and, where given, its topic and term.
 
 Cues are regular expressions that match from the start of a word, in the question's lower-cased
 wording without accents and without the term.
@@ -18,9 +18,9 @@ from filmhouse.functions.text import folded
 from filmhouse.operators.joins import lookup_join
 from filmhouse.operators.ranking import first_per_key
 from filmhouse.operators.reshape import labelled_union
-from filmhouse.search.genres import with_genres
+from filmhouse.search.genres import GenreWords
 from filmhouse.search.names import Directory, distinct_terms
-from filmhouse.workspace import materialize, materialize_if_large, side_by_side
+from filmhouse.workspace import materialize, side_by_side
 
 
 class Rule(NamedTuple):
@@ -32,6 +32,10 @@ class Rule(NamedTuple):
     min_metrics: int = 0
 
 
+THIS_YEAR_CUES = r"(?:this|of the) year|(?:este|del) ano"
+RECENT_CUES = r"last (?:7|seven) days|this week|recent|ultimos (?:7|siete) dias|esta semana|reciente"
+
+_WELL_KNOWN = r"popular|famous|famosa|best known|conocidas"
 _MOVIES = r"films?\b|movies?\b|pelicula|cinta|titles|titulos|estrenos|releases"
 _HOW_MANY = r"how many|number of|cuant[ao]s"
 _OVER_TIME = r"(?:per|by|each) (?:year|month)|over time|trend|(?:por|cada) (?:ano|mes)|mes a mes|evolucion"
@@ -49,7 +53,7 @@ RULES = (
     Rule("distribution", None, r"distribu|spread|histogram|variab|reparto", min_metrics=1),
     Rule("actor_count", None, f"(?:{_HOW_MANY}).* actor"),
     Rule("movie_count", None, f"(?:{_HOW_MANY}).* (?:{_MOVIES})"),
-    Rule("popular_movies", None, f"(?:{_MOVIES})"),
+    Rule("popular_movies", None, f"(?=.*(?:{_MOVIES}))(?=.*(?:{_WELL_KNOWN}|{THIS_YEAR_CUES}|{RECENT_CUES}))"),
 )
 
 METRIC_CUES = {
@@ -60,8 +64,12 @@ METRIC_CUES = {
     "revenue": r"revenue|takings|gross|box office|earn|recaud|taquilla|ingresos",
 }
 
-THIS_YEAR_CUES = r"(?:this|of the) year|(?:este|del) ano"
-RECENT_CUES = r"last (?:7|seven) days|this week|recent|ultimos (?:7|siete) dias|esta semana|reciente"
+# For a question that comes without a topic: the phrases after which its term begins, and those that end it.
+TERM_LEADS = {
+    "title": r"who (?:is|stars) in|cast of|how long is|qui[eé]n sale en|cu[aá]nto (?:cost[oó]|dura|recaud[oó])",
+    "actor": r"(?:films|movies) (?:with|starring)|pel[ií]culas con|trabajos de|aparece",
+}
+TERM_ENDS = r"(?:per|by|this) year|(?:por|este) año|(?:in|en) [0-9]{4}"
 
 # Words that mark a question as English. Any other question is answered in Spanish.
 ENGLISH_CUES = r"(?:the|of|how|what|which|who|is|are|with|per|by|against|films?|movies?|best|show)\b"
@@ -71,41 +79,68 @@ CHARACTERS_PER_EDIT = 4
 
 
 def understand(questions: DataFrame, films: Films) -> DataFrame:
-    """Return each distinct question's ``endpoint``, ``language``, ``intent``, ``subject`` and ``subject_name``.
+    """Add each distinct question's ``language``, ``intent``, ``subject`` and ``subject_name`` to its text.
 
     The subject is a struct of the actor's or movie's ``entity_id``, the ``genre_ids``, the ``metrics``
     named, and the ``period``: a year, ``recent`` or ``all``. ``intent`` is null if no rule applies or
     the term names nothing that is stored.
     """
-    spark = questions.sparkSession
+    genre_words = GenreWords(films.genres)
+    worded = materialize(_read_wording(genre_words.resolve(with_terms(questions.distinct(), genre_words))))
     actors, titles = side_by_side(
-        spark,
-        lambda: _resolve(questions.where("topic = 'actor'"), Directory(films.actors, "name"), MAX_NAME_EDITS),
-        lambda: _resolve(questions.where("topic = 'title'"), Directory(films.movies, "title"), MAX_TITLE_EDITS),
+        questions.sparkSession,
+        lambda: _resolve(worded.where("topic = 'actor'"), Directory(films.actors, "name"), MAX_NAME_EDITS),
+        lambda: _resolve(worded.where("topic = 'title'"), Directory(films.movies, "title"), MAX_TITLE_EDITS),
     )
-    without_term = "if(trim(term) != '', replace(question, term, ' '), question)"
-    worded = with_genres(questions.distinct(), films.genres).selectExpr(
-        "* EXCEPT (question, term, genres)",
-        "if(topic = 'genre', genres, NULL) AS genres",
-        f"{folded('term')} AS term",
-        f"translate({folded(without_term)}, 'áéíóúüñ', 'aeiouun') AS wording",
-        f"{names_where({metric: _cued(cues) for metric, cues in METRIC_CUES.items()})} AS metrics",
+    entities = labelled_union("topic", actor=actors, title=titles)
+    return lookup_join(worded, entities, ["topic", "term"], "left").selectExpr(
+        "question_id",
+        "endpoint",
+        "question",
+        "language",
+        "if(topic IS NOT NULL AND id IS NULL AND genres IS NULL, NULL, intent) AS intent",
+        "struct(id AS entity_id, genres.genre_id AS genre_ids, metrics, period) AS subject",
+        "coalesce(name, array_join(genres.genre, '/')) AS subject_name",
     )
+
+
+def with_terms(questions: DataFrame, genre_words: GenreWords) -> DataFrame:
+    """Find the ``topic`` and ``term`` in the text of the questions that come without a topic."""
+    # A final question mark ends the question, unless it closes a title that is a question itself.
+    term_to_end = rf"(¿[^?]*\?|.+?)(?: (?:{TERM_ENDS}))?\??\z"
+    readings = {
+        topic: rf"nullif(regexp_extract(question, r'(?isU)\b(?:{lead}) {term_to_end}', 1), '')"
+        for topic, lead in TERM_LEADS.items()
+    } | {"genre": genre_words.term_in("question")}
+    found = questions.selectExpr("*", *(f"if(topic IS NULL, {term}, NULL) AS as_{t}" for t, term in readings.items()))
+    topics = " ".join(f"WHEN as_{topic} IS NOT NULL THEN '{topic}'" for topic in readings)
+    return found.selectExpr(
+        *(name for name in questions.columns if name not in ("topic", "term")),
+        f"CASE {topics} ELSE topic END AS topic",
+        f"coalesce({', '.join(f'as_{topic}' for topic in readings)}, term) AS term",
+    )
+
+
+def _read_wording(questions: DataFrame) -> DataFrame:
+    """Apply the cues, and fold the term."""
+    without_term = "if(trim(term) != '', replace(question, term, ' '), question)"
     rules = " ".join(
         f"WHEN topic <=> {literal(topic)} AND size(metrics) >= {min_metrics} AND {_cued(cues)} THEN '{intent}'"
         for intent, topic, cues, min_metrics in RULES
     )
-    period = f"""CASE WHEN {_cued(THIS_YEAR_CUES)} THEN string(year(asked_at))
+    return (
+        questions.selectExpr("*", f"translate({folded(without_term)}, 'áéíóúüñ', 'aeiouun') AS wording")
+        .selectExpr("*", f"{names_where({metric: _cued(cues) for metric, cues in METRIC_CUES.items()})} AS metrics")
+        .selectExpr(
+            "* EXCEPT (term, genres, wording, asked_at)",
+            f"{folded('term')} AS term",
+            "if(topic = 'genre', genres, NULL) AS genres",
+            f"if({_cued(ENGLISH_CUES)}, 'en', 'es') AS language",
+            f"CASE {rules} END AS intent",
+            rf"""CASE WHEN {_cued(THIS_YEAR_CUES)} THEN string(year(asked_at))
                       WHEN {_cued(RECENT_CUES)} THEN 'recent'
-                      ELSE coalesce(regexp_substr(wording, r'\\b(?:19|20)[0-9][0-9]\\b'), 'all') END"""
-    entities = labelled_union("topic", actor=actors, title=titles)
-    return lookup_join(materialize_if_large(worded), entities, ["topic", "term"], "left").selectExpr(
-        "question_id",
-        "endpoint",
-        f"if({_cued(ENGLISH_CUES)}, 'en', 'es') AS language",
-        f"CASE WHEN topic IS NOT NULL AND id IS NULL AND genres IS NULL THEN NULL {rules} END AS intent",
-        f"struct(id AS entity_id, genres.genre_id AS genre_ids, metrics, {period} AS period) AS subject",
-        "coalesce(name, array_join(genres.genre, '/')) AS subject_name",
+                      ELSE coalesce(regexp_substr(wording, r'\b(?:19|20)[0-9][0-9]\b'), 'all') END AS period""",
+        )
     )
 
 

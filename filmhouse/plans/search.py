@@ -11,7 +11,7 @@ from filmhouse.answers.lists import MAX_NAME_EDITS, MAX_TITLE_EDITS, on_topic
 from filmhouse.catalog.films import Films
 from filmhouse.plans import REPORTING_DATE
 from filmhouse.search import movies
-from filmhouse.search.genres import with_genres
+from filmhouse.search.genres import GenreWords
 from filmhouse.search.names import Directory, distinct_terms
 from filmhouse.sources.datasets import read_table
 
@@ -84,7 +84,7 @@ def resolve_titles(spark: SparkSession, data_dir: str, max_edits: int = MAX_TITL
 def resolve_genre_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map each genre question to its stored genres, or to one row of nulls if it is unanswerable."""
     questions = on_topic(read_table(spark, data_dir, "questions"), "genre")
-    mapped = with_genres(questions, read_table(spark, data_dir, "genres"))
+    mapped = GenreWords(read_table(spark, data_dir, "genres")).resolve(questions)
     return mapped.selectExpr("question_id", "inline_outer(genres)")
 
 

@@ -18,7 +18,7 @@ from filmhouse.ingest.credits import load_staged_credits
 from filmhouse.ingest.movies import load_staged_movies
 from filmhouse.prediction.model import SuccessModel
 from filmhouse.prediction.serving import answer_requests, parse_requests
-from filmhouse.search.genres import with_genres
+from filmhouse.search.genres import GenreWords
 from filmhouse.sources.table import Table
 from filmhouse.streaming.feed import Feed
 from filmhouse.workspace import materialize_if_large
@@ -74,7 +74,8 @@ def start_genre_demand(feed: Feed, genres: DataFrame, demand: Table) -> Streamin
     """
     questions = feed.read(demand.spark, "questions").where("topic = 'genre'").select("question_id", "asked_at", "term")
     counts = (
-        with_genres(questions.dropDuplicates(["question_id"]), genres)
+        GenreWords(genres)
+        .resolve(questions.dropDuplicates(["question_id"]))
         .selectExpr("date(asked_at) AS asked_on", "explode(coalesce(genres.genre, array('unanswerable'))) AS genre")
         .groupBy("asked_on", "genre")
         .count()
