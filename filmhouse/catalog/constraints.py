@@ -6,8 +6,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from filmhouse.functions.sql import exprs, literal, names_where
+from filmhouse.functions.sql import exprs, names_where
 from filmhouse.operators.joins import without_keys_in
+from filmhouse.operators.reshape import stacked
 
 
 def missing_values(rows: DataFrame, row_key: str, columns: Sequence[str]) -> DataFrame:
@@ -23,14 +24,11 @@ def failed_checks(rows: DataFrame, row_key: str, checks: Mapping[str, str], show
 
     A null condition passes. ``shown`` makes the expression for the reported value from a column name.
     """
-    findings = ", ".join(
-        f"{literal(column)}, NOT ({condition}), string({shown.format(column)})"
-        for column, condition in checks.items()
-    )
-    checked = rows.selectExpr(
-        f"{row_key} AS row_key", f"stack({len(checks)}, {findings}) AS (column_name, failed, bad_value)"
-    )
-    return checked.where("failed").drop("failed")
+    bad_values = {
+        column: f"if(NOT ({condition}), string({shown.format(column)}), NULL)" for column, condition in checks.items()
+    }
+    findings = rows.selectExpr(f"{row_key} AS row_key", stacked(bad_values, "column_name", "bad_value"))
+    return findings.where("bad_value IS NOT NULL")
 
 
 def repeated_keys(stored: DataFrame, offered: DataFrame, keys: Sequence[str]) -> DataFrame:

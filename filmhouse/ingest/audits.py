@@ -31,9 +31,10 @@ def absent_values(staged_movies: DataFrame, staged_credits: DataFrame, replies:
 def values_out_of_domain(staged_movies: DataFrame, replies: DataFrame, today: datetime.date) -> DataFrame:
     """Return each well-formed value that lies outside its column's range or labels, as it was delivered."""
     persons = parse_records(person_records(replies), today)
+    movies = parse_cells(staged_movies.select("row_id", *MOVIES.checks))
     return labelled_union(
         "table_name",
-        movie_staging=failed_checks(parse_cells(staged_movies), "row_id", MOVIES.checks, shown="text.{}"),
+        movie_staging=failed_checks(movies, "row_id", MOVIES.checks, shown="text.{}"),
         person_replies=failed_checks(persons, "id", RECORD_CHECKS, shown="given.{}"),
     )
 

@@ -32,16 +32,26 @@ def clean_texts(staged: DataFrame) -> DataFrame:
     return both.selectExpr("row_id", *(f"clean_{name} AS {name}" for name in TEXT_COLUMNS), f"{changed} AS changed")
 
 
+def clean_cells(rows: DataFrame) -> DataFrame:
+    """Add the struct ``text`` with the cleaned form of each movie column that ``rows`` has."""
+    names = [name for name in MOVIES.columns if name in rows.columns]
+    # One loop over the cells; ten copies of the rule would make a method too long for the JIT compiler.
+    cells = rows.selectExpr("*", f"transform(array({', '.join(names)}), cell -> {cleaned('cell')}) AS text")
+    fields = ", ".join(f"text[{place}] AS {name}" for place, name in enumerate(names))
+    return cells.selectExpr("* EXCEPT (text)", f"struct({fields}) AS text")
+
+
 def parse_cells(rows: DataFrame) -> DataFrame:
-    """Replace the ten text columns by their values, and keep the cleaned text in the struct ``text``.
+    """Replace the text of the movie columns by their values, and keep the cleaned ``text`` as a struct.
 
     A blank cell is null, but empty in the text columns and false in ``success``. A malformed cell
     is null. Ranges are not checked yet.
     """
-    others = [name for name in rows.columns if name not in MOVIES.columns]
-    clean = rows.selectExpr(*others, *(f"{cleaned(name)} AS {name}" for name in MOVIES.columns))
-    values = (f"{_PARSERS[name](name)} AS {name}" if name in _PARSERS else name for name in MOVIES.columns)
-    return clean.selectExpr(*others, *values, f"struct({', '.join(MOVIES.columns)}) AS text")
+    values = (
+        f"{_PARSERS.get(name, str)(f'text.{name}')} AS {name}" if name in MOVIES.columns else name
+        for name in rows.columns
+    )
+    return clean_cells(rows).selectExpr(*values, "text")
 
 
 def check_cells(rows: DataFrame, known_problem: str = "NULL") -> DataFrame:

@@ -11,7 +11,7 @@ from filmhouse.catalog.store import Catalog
 from filmhouse.functions.sql import literal, literals
 from filmhouse.functions.text import cleaned, stripped
 from filmhouse.ingest.load import Load, load_rows, load_whole_files
-from filmhouse.ingest.movie_cells import TEXT_COLUMNS, check_cells
+from filmhouse.ingest.movie_cells import TEXT_COLUMNS, check_cells, clean_cells
 from filmhouse.operators.joins import lookup_join
 from filmhouse.sources.csv_files import CsvFiles, join_cells, write_records
 from filmhouse.workspace import materialize, write_parquet
@@ -69,12 +69,13 @@ class MovieFiles:
         were left out.
         """
         texts = (
-            f"if({name} IS NULL, NULL, {cleaned(name)}) AS {name}"
+            f"if({name} IS NULL, NULL, text.{name}) AS {name}"
             if name in KEEPS_BLANKS
-            else f"nullif({cleaned(name)}, '') AS {name}"
+            else f"nullif(text.{name}, '') AS {name}"
             for name in MOVIES.columns
         )
-        return write_parquet(self._aligned().where("header_ok").selectExpr("file_name", "row_no", *texts), folder)
+        rows = clean_cells(self._aligned().where("header_ok"))
+        return write_parquet(rows.selectExpr("file_name", "row_no", *texts), folder)
 
     def load(self, catalog: Catalog) -> DataFrame:
         """Load the files in name order, each all or nothing, and return a report with a row per file.

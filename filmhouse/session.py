@@ -18,6 +18,9 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Streams and graph searches run the same few hundred pieces of generated code again and again.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # The JVM never compiles a longer method, so Spark should split it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One application owns the session, and needs neither class isolation nor call-site tracking.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -25,7 +25,11 @@ from filmhouse.workspace import materialize_if_large
 
 
 def start_movie_load(feed: Feed, catalog: Catalog) -> StreamingQuery:
-    """Insert staged movies with unseen ids as they arrive, and quarantine the invalid ones."""
+    """Insert staged movies with unseen ids as they arrive, and quarantine the invalid ones.
+
+    An earlier batch wins over a later one, so rows that arrive in ``row_id`` order give the same table
+    wherever the batches end.
+    """
     return feed.start(feed.read(catalog.spark, "movie_staging"), partial(load_staged_movies, catalog))
 
 
