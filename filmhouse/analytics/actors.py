@@ -63,6 +63,7 @@ def versatile(films: Films, min_genres: int = 5) -> DataFrame:
     )
     careers = (
         films.with_movie(films.credits, "success", "year(release_date) AS release_year")
+        .distinct()
         .groupBy("actor_id")
         .agg(
             *exprs(

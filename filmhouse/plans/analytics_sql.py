@@ -72,7 +72,8 @@ FROM movie_actors JOIN actors ON actors.id = actor_id JOIN movies ON movies.id =
 
 ACTOR_CAREER_PROGRESS = f"""
 WITH {CREDITED_MOVIES}
-SELECT actor_id, id AS movie_id, release_date, (sum(coalesce(revenue, 0)) OVER career)::BIGINT AS running_revenue,
+SELECT actor_id, id AS movie_id, release_date,
+       (sum(coalesce(revenue, 0)) OVER (career ROWS UNBOUNDED PRECEDING))::BIGINT AS running_revenue,
        avg(vote_average) OVER (career ROWS 4 PRECEDING) AS moving_vote
 FROM credited_movies WHERE release_date IS NOT NULL
 WINDOW career AS (PARTITION BY actor_id ORDER BY release_date, id)
@@ -159,14 +160,15 @@ FROM movie_actors JOIN genre_movies ON id = movie_id WHERE release_date IS NOT N
 """
 
 COSTAR_PAIRS = """
+WITH credits AS (SELECT DISTINCT * FROM movie_actors)
 SELECT a.actor_id AS actor_a, b.actor_id AS actor_b, count(*) AS n_movies,
        min(release_date) AS first_release, max(release_date) AS last_release
-FROM movie_actors a JOIN movie_actors b USING (movie_id) JOIN movies ON id = movie_id
+FROM credits a JOIN credits b USING (movie_id) JOIN movies ON id = movie_id
 WHERE a.actor_id < b.actor_id GROUP BY ALL HAVING count(*) >= 2
 """
 
 MOVIES_SHARING_CAST = """
-WITH sized AS (SELECT *, count(*) OVER (PARTITION BY movie_id) AS size FROM movie_actors)
+WITH sized AS (SELECT *, count(*) OVER (PARTITION BY movie_id) AS size FROM (SELECT DISTINCT * FROM movie_actors))
 SELECT a.movie_id AS movie_a, b.movie_id AS movie_b, count(*) AS n_shared,
        count(*) / (a.size + b.size - count(*)) AS overlap
 FROM sized a JOIN sized b USING (actor_id) WHERE a.movie_id < b.movie_id

@@ -11,9 +11,14 @@ SELECT table_name, column_name, ordinal_position AS column_no,
 FROM information_schema.columns WHERE table_name IN {_TABLES}
 """
 
+_SEEDED = {
+    "genres": "count(*)",
+    "movies": "count(*)",
+    "movie_genres": "if(count(DISTINCT (movie_id, genre_id)) = count(*), count(*), 0)",
+}
 RESET_AND_SEED_CATALOG = " UNION ALL ".join(
     f"""SELECT '{name}' AS table_name, count(*) AS rows_before, 0::BIGINT AS rows_after_reset,
-               {"0" if "actors" in name else "count(*)"} AS rows_after_seed FROM {name}"""
+               {_SEEDED.get(name, 0)} AS rows_after_seed FROM {name}"""
     for name in _TABLES
 )
 
