@@ -55,14 +55,18 @@ def distances(memberships: DataFrame, starts: DataFrame) -> DataFrame:
 
 
 def components(memberships: DataFrame) -> DataFrame:
-    """Return each ``node`` with its ``component``: the lowest node that it is connected to.
+    """Return each ``node`` with its ``component``: the lowest node that it is connected to."""
+    leaders = memberships.groupBy("group").agg(*exprs("min(node) AS other"))
+    return edge_components(lookup_join(memberships, leaders, ["group"]).select("node", "other"))
+
+
+def edge_components(edges: DataFrame) -> DataFrame:
+    """Return the ``component`` of each ``node`` at either end of the ``edges``, which are a ``node`` and an ``other``.
 
     In each pass the tasks collapse the edges that they hold. Where tasks gave one node different
     roots, those roots are the edges of the next, smaller graph, in which each node's edges are brought
     together so that chains shorten quickly. The passes end when all tasks agree.
     """
-    leaders = memberships.groupBy("group").agg(*exprs("min(node) AS other"))
-    edges = lookup_join(memberships, leaders, ["group"]).select("node", "other")
     passes = []
     while True:
         roots = materialize(edges.mapInArrow(_local_roots, "node long, root long"))

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -13,12 +17,27 @@ class Storage:
         self._folder = self._path(folder)
         self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, with the scheme of its file system."""
+        return self._files.makeQualified(self._folder).toString()
+
     def make_temporary(self) -> None:
         """Create the folder and have it removed when the process ends. An existing one is left alone."""
         if not self._files.exists(self._folder):
             self._files.mkdirs(self._folder)
             self._files.deleteOnExit(self._folder)
 
+    @contextmanager
+    def passing_subfolder(self) -> Iterator[str]:
+        """Create a subfolder with a new random name, and remove it when the block ends."""
+        subfolder = self._path(self._folder, f"passing-{uuid.uuid4().hex}")
+        self._files.mkdirs(subfolder)
+        try:
+            yield subfolder.toString()
+        finally:
+            self._files.delete(subfolder, True)
+
     def touch(self, name: str) -> None:
         """Create an empty file in the folder; it is an error if the name is taken."""
         self._files.create(self._path(self._folder, name), False).close()

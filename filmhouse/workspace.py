@@ -5,8 +5,10 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,7 +22,9 @@ MAX_JOBS_AT_ONCE = 12
 
 _RUN_NAME = f"filmhouse-{uuid.uuid4().hex}"
 _NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_passing_folder: ContextVar[str | None] = ContextVar("passing_folder", default=None)
 _log = logging.getLogger(__name__)
 
 T = TypeVar("T")
@@ -39,10 +43,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """Return an unused path in this run's own scratch folder, which lasts until the process ends."""
-    run_folder = f"{shared_folder(spark)}/{_RUN_NAME}"
-    Storage(spark, run_folder).make_temporary()
-    return f"{run_folder}/{label}-{uuid.uuid4().hex[:12]}"
+    """Return an unused scratch path. It lasts until the process, or an enclosing ``passing_scratch``, ends."""
+    return f"{_passing_folder.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put the scratch data of a block in a new folder, which goes when the block ends."""
+    with Storage(spark, _run_folder(spark)).passing_subfolder() as folder:
+        outer = _passing_folder.set(folder)
+        try:
+            yield
+        finally:
+            _passing_folder.reset(outer)
 
 
 def write_parquet(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
@@ -65,6 +78,22 @@ def materialize_if_large(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
+def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Run a job of many ``steps`` and keep only the rows that it returns.
+
+    Each step's shuffle files go when that step ends, and the steps' scratch data when the job does, so
+    the job needs the disk of its largest step rather than of all together.
+    """
+    path = scratch_path(spark, "rows")
+    cleanup = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        with passing_scratch(spark):
+            return write_parquet(steps(), path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleanup)
+
+
 def publish_report(report: DataFrame, name: str) -> str:
     """Write a job's side report as JSON lines to scratch space, log where it is, and return that path."""
     path = scratch_path(report.sparkSession, name)
@@ -76,5 +105,11 @@ def publish_report(report: DataFrame, name: str) -> str:
 def side_by_side(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     """Submit independent Spark jobs together and return their results in the order given."""
     with ThreadPoolExecutor(MAX_JOBS_AT_ONCE) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]
+
+
+def _run_folder(spark: SparkSession) -> str:
+    folder = f"{shared_folder(spark)}/{_RUN_NAME}"
+    Storage(spark, folder).make_temporary()
+    return folder
