@@ -93,6 +93,20 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
+def valid_text(text: Column | str) -> Column:
+    """A text that Python can decode: a null is empty, and broken UTF-8 becomes U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+
+
+def text_function(function: Callable[[pa.Array], pa.Array], result_type: str, n_bytes: int) -> Callable[..., Column]:
+    """Make a column function of one that maps an array of texts, which it gets about ``n_bytes`` at a time."""
+
+    def in_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (function(texts[some]) for texts in batches for some in text_portions(texts, n_bytes))
+
+    return F.arrow_udf(in_portions, result_type)
+
+
 def whole(column: ArrowColumn) -> pa.Array:
     """Return a column as one contiguous array."""
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
