@@ -6,16 +6,24 @@ plan reports sizes and checksums of it, by which runs can be compared.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmhouse.llm.batches import utf8
+from filmhouse.llm.byte_bpe import ByteBpe
+from filmhouse.llm.extraction import BlockLabeller
+from filmhouse.llm.jaccard_join import similarity_groups
 from filmhouse.llm.mixing import Recipe, mix_sources
+from filmhouse.llm.quality import QualityModel
 from filmhouse.llm.quantized_search import nearest_neighbours
 from filmhouse.llm.sharding import assign_shards
 from filmhouse.llm.sorted_list_search import top_inner_products
+from filmhouse.llm.suffix_dedup import kept_bytes, with_repeated_spans
+from filmhouse.llm.token_store import TextEncoder, TokenStore
 from filmhouse.sources.datasets import dataset_path
-from filmhouse.workspace import materialize_if_large
+from filmhouse.workspace import materialize_if_large, scratch_path
 
 TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -27,8 +35,15 @@ TABLES = {
 IS_QUERY = "vec_id % 20 = 0"
 N_NEIGHBOURS = 20
 N_SHARDS = 8
-# Each source's target weight is the square root of its size, which lifts the small ones.
-MIX = Recipe(temperature=2.0)
+REPEAT_BYTES = 400
+# A third of the labels is never learnt from, so that the classifier can be measured on it.
+IS_HELD_OUT = "crc32(string(doc_id)) % 3 = 1"
+SIZE_CLASS = "floor(log2(coalesce(octet_length(text), 0) + 1))"
+
+# Files in the folder of tokenizers, and the id that ends each stored document.
+WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
+END_ID = 1
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,6 +51,27 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.schema(TABLES[name]).parquet(dataset_path(data_dir, name))
 
 
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
+    """Return the path of a tokenizer's file, by default in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
+def byte_bpe(spark: SparkSession, tokenizer_dir: str | None = None) -> ByteBpe:
+    """The byte-level tokenizer for many languages."""
+    return ByteBpe.from_file(spark, tokenizer_file(BYTE_RANKS, tokenizer_dir))
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """A classifier fitted on the labels that are not held out. Its only metadata is a text's size class."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return QualityModel.fit(docs, labels.where(f"NOT {IS_HELD_OUT}"), metadata=[SIZE_CLASS])
+
+
+def mix_recipe(size: str = "octet_length(text)") -> Recipe:
+    """Each source's target weight is the square root of its bytes, which lifts the small ones."""
+    return Recipe(temperature=2.0, size=size)
+
+
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty nearest embeddings of every twentieth one, by inner product."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
@@ -64,4 +100,53 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents, repeated to their sources' target weights and shuffled."""
-    return mix_sources(read_corpus_table(spark, data_dir, "documents"), MIX)
+    return mix_sources(read_corpus_table(spark, data_dir, "documents"), mix_recipe())
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    extracted = pages.select("page_id", "url", BlockLabeller.fit(pages).main_text().alias("text"))
+    return extracted.selectExpr("*", "bigint(length(text)) AS n_chars")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score and verdict, and whether its label was held out."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    scored = docs.select("doc_id", quality_model(spark, data_dir).score().alias("score"))
+    return scored.selectExpr("doc_id", f"{IS_HELD_OUT} AS held_out", "score", "int(score >= 0.5) AS predicted")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of exact and near copies."""
+    return similarity_groups(read_corpus_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is covered by repeats of 400 bytes, and a checksum of the rest."""
+    return with_repeated_spans(read_corpus_table(spark, data_dir, "documents"), REPEAT_BYTES).select(
+        "doc_id",
+        F.length(utf8("text")).cast("long").alias("n_bytes"),
+        F.expr("aggregate(spans, 0L, (n, span) -> n + span.stop - span.start) AS n_removed"),
+        F.expr("bigint(size(spans)) AS n_spans"),
+        F.sha2(kept_bytes("text", "spans"), 256).alias("kept_sha256"),
+    )
+
+
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Checksums of every document's byte-level token ids, and of what they decode to."""
+    tokenizer = byte_bpe(spark, tokenizer_dir)
+    encoded = read_corpus_table(spark, data_dir, "documents").select("doc_id", tokenizer.encode("text").alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.expr("bigint(size(ids)) AS n_tokens"),
+        F.expr("sha2(array_join(cast(ids AS array<string>), ','), 256) AS ids_sha256"),
+        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+    )
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents to a token store in scratch space, and describe each as it is read back."""
+    encoder = TextEncoder(spark, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), END_ID, by_word=True)
+    store = TokenStore.write(read_corpus_table(spark, data_dir, "documents"), scratch_path(spark, "tokens"), encoder)
+    return store.read(spark).selectExpr("doc_id", "start", "length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32")

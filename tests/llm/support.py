@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import random
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
+import numpy as np
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from filmhouse.llm.learning import Weights
 from tests.support import frame
 
 ODD_TEXTS = [
@@ -37,3 +40,15 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
 def with_clashing_columns(rows: DataFrame, *names: str) -> DataFrame:
     """Add text columns named like those that an operator uses or adds."""
     return rows.selectExpr("*", *(f"'own' AS `{name}`" for name in names))
+
+
+def assert_gradients(weights: Weights, gradients: Weights, predict: Callable[[], np.ndarray], labels: np.ndarray) -> None:
+    """Compare the gradients of the mean logistic loss with its slope along a random direction."""
+    rng, step = np.random.default_rng(0), 1e-6
+    for name, values in weights.items():
+        direction, losses = rng.normal(size=values.shape), []
+        for sign in (1, -1):
+            values += sign * step * direction
+            losses.append(-np.log(np.where(labels == 1, predict(), 1 - predict())).mean())
+            values -= sign * step * direction
+        assert (gradients[name] * direction).sum() == pytest.approx((losses[0] - losses[1]) / (2 * step), rel=1e-4), name
