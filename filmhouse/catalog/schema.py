@@ -17,6 +17,15 @@ GENDERS = ("Not set", "Female", "Male", "Non-binary")
 # The numeric columns of a movie that reports and charts measure.
 METRICS = ("popularity", "vote_average", "runtime", "budget", "revenue")
 
+# What users call each metric, in English and Spanish.
+METRIC_WORDS = {
+    "popularity": ("popularity", "popular", "popularidad"),
+    "vote_average": ("rating", "rated", "vote", "nota"),
+    "runtime": ("runtime", "length", "duración", "duraciones"),
+    "budget": ("budget", "presupuesto"),
+    "revenue": ("revenue", "takings", "ingresos", "recaudación"),
+}
+
 # A movie's or actor's popularity as it ranks and computes: NaN and infinity count as unknown.
 POPULARITY = finite("popularity")
 MOST_POPULAR_FIRST = f"{POPULARITY} DESC NULLS LAST, id"

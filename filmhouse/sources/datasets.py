@@ -32,6 +32,7 @@ RAW_INPUTS = {
         "topic": "string",
         "term": "string",
     },
+    "analytic_questions": {"question_id": "bigint", "asked_at": "timestamp_ntz", "question": "string"},
     "predict_requests": {"request_id": "bigint", "requested_at": "timestamp_ntz", "body": "string"},
 }
 

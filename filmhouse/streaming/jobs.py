@@ -14,6 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from filmhouse.catalog.store import Catalog
 from filmhouse.enrichment.id_requests import requested_ids
 from filmhouse.enrichment.job import Enrichment
+from filmhouse.functions.sql import exprs
+from filmhouse.functions.text import folded
 from filmhouse.ingest.credits import load_staged_credits
 from filmhouse.ingest.movies import load_staged_movies
 from filmhouse.prediction.model import SuccessModel
@@ -21,7 +23,7 @@ from filmhouse.prediction.serving import answer_requests, parse_requests
 from filmhouse.search.genres import GenreWords
 from filmhouse.sources.table import Table
 from filmhouse.streaming.feed import Feed
-from filmhouse.workspace import materialize_if_large
+from filmhouse.workspace import materialize, materialize_if_large
 
 
 def start_movie_load(feed: Feed, catalog: Catalog) -> StreamingQuery:
@@ -74,15 +76,15 @@ def genre_demand(spark: SparkSession, folder: str) -> Table:
 def start_genre_demand(feed: Feed, genres: DataFrame, demand: Table) -> StreamingQuery:
     """Count each day's distinct genre questions per genre, and under ``unanswerable`` if none is meant.
 
-    The counts are stream state, of the size of days times genres, and replace the table after each batch.
+    The counts per day and term are stream state. After each batch they are mapped to genres and replace the table.
     """
+    words = GenreWords(genres)
+
+    def store(per_term: DataFrame) -> None:
+        resolved = words.resolve(materialize(per_term))
+        per_genre = resolved.selectExpr("*", "explode(coalesce(genres.genre, array('unanswerable'))) AS genre")
+        demand.replace(per_genre.groupBy("asked_on", "genre").agg(*exprs("sum(count) AS n_questions")))
+
     questions = feed.read(demand.spark, "questions").where("topic = 'genre'").select("question_id", "asked_at", "term")
-    counts = (
-        GenreWords(genres)
-        .resolve(questions.dropDuplicates(["question_id"]))
-        .selectExpr("date(asked_at) AS asked_on", "explode(coalesce(genres.genre, array('unanswerable'))) AS genre")
-        .groupBy("asked_on", "genre")
-        .count()
-        .withColumnRenamed("count", "n_questions")
-    )
-    return feed.start(counts, demand.replace, mode="complete")
+    keys = exprs("date(asked_at) AS asked_on", f"{folded('term')} AS term")
+    return feed.start(questions.dropDuplicates(["question_id"]).groupBy(*keys).count(), store, mode="complete")
