@@ -8,12 +8,14 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from filmhouse.charts.categories import compare_categories, composition, rank_categories
+from filmhouse.catalog.schema import METRICS
+from filmhouse.charts.categories import compare_categories, composition
 from filmhouse.charts.distributions import MIN_DISTINCT_FOR_HISTOGRAM, box_summary, histograms
 from filmhouse.charts.figures import ranked_figures
+from filmhouse.charts.goals import PLAIN_HISTOGRAM_CUES, Goal
 from filmhouse.charts.profile import (
     MAX_CATEGORY_VALUES,
     coerce_text_columns,
@@ -25,22 +27,12 @@ from filmhouse.charts.relationships import sample_points
 from filmhouse.charts.trends import time_trend
 from filmhouse.functions.parsing import to_number
 from filmhouse.functions.sketches import few_distinct
-from filmhouse.functions.sql import literal, quoted
+from filmhouse.functions.sql import exprs, literal, quoted
+from filmhouse.operators.ranking import top_rows
 from filmhouse.operators.reshape import stacked
 
-# The words, in English and Spanish, with which a goal asks for a kind of chart. The first match that
-# the result's columns allow wins, so the vague words of a comparison come last.
-GOAL_CUES = {
-    "kpi": r"how many|count\b|cu[aá]nt[ao]s",
-    "trend": r"trend|over time|(?:by|per) (?:day|month|year)|evoluci[oó]n|del tiempo|por (?:d[ií]a|mes|año)",
-    "ranking": r"top\b|bottom|rank|most\b|least|highest|lowest|m[aá]s\b|menos",
-    "relationship": r"relation|correla|versus|vs\b|against|relaci[oó]n|frente a",
-    "distribution": r"distribu|spread|variab|histogram",
-    "composition": r"share|percent|proportion|breakdown|composition|porcentaje|proporci[oó]n|cuota|desglose",
-    "comparison": r"compar|by\b|per\b|por\b",
-}
-_ASKS_FOR_LOWEST = r"bottom|least|lowest|menos"
-_ASKS_FOR_MEAN = r"average|mean\b|medi[ao]\b|promedio"
+# The names of whole-number columns that hold years.
+_YEAR_NAME = re.compile(r"(?:^|_)(?:year|año|decade)(?:$|\()", re.IGNORECASE)
 
 
 class Chart(NamedTuple):
@@ -53,43 +45,52 @@ class Chart(NamedTuple):
 
 @dataclass(frozen=True)
 class _Result:
-    """A result under plain column names, with its columns sorted by role."""
+    """A result under plain column names, with its columns sorted by role, those that the goal has ``named`` first.
+
+    ``numbers`` are the named ones if there are any, else all that the goal does not rule out.
+    """
 
     rows: DataFrame
-    goal: str
+    goal: Goal
     n_rows: int
     names: dict[str, str]
+    named: list[str]
     n_distinct: dict[str, int]
     dates: list[str]
+    years: list[str]
     numbers: list[str]
     categories: list[str]
-    texts: list[str]
-
-    def asks_for(self, cues: str) -> bool:
-        return re.search(rf"\b(?:{cues})", self.goal.lower()) is not None
+    labels: list[str]
 
 
 def auto_charts(result: DataFrame, goal: str = "") -> list[Chart]:
     """Return at most two charts for ``result``, none if it is empty or nothing suits it.
 
-    ``goal`` is free text, such as the user's question. Where it asks for nothing that the columns
-    allow, they decide alone. The result is read several times, so materialize a costly one first.
+    ``goal`` is free text that chooses the kind, the columns, the statistic, the direction and the number of
+    bars. What it leaves open, the columns decide. The result is read a few times, each in a few columns.
     """
-    inspected = _inspect(result, goal)
-    if inspected.n_rows == 0:
+    inspected = _inspect(result, Goal(goal))
+    lacks_its_metric = not inspected.numbers and any(map(inspected.goal.rules_out, result.columns))
+    if inspected.n_rows == 0 or lacks_its_metric:
         return []
-    asked = [_BUILDERS[kind] for kind, cues in GOAL_CUES.items() if inspected.asks_for(cues)]
-    builders = [_single_row, *asked, _trend, _ranking, _relationship, _distribution, _composition, _comparison]
+    asked = [_BUILDERS[kind] for kind in inspected.goal.kinds]
+    builders = [*asked, _single_row, _trend, _ranking, _relationship, _distribution, _composition, _comparison]
     return next((charts for build in builders if (charts := build(inspected))), [])
 
 
+def no_chart(spark: SparkSession, kind: str = "none", reason: str = "No chart suits the rows and goal.") -> Chart:
+    """Return what stands in for a chart that cannot be drawn: one empty point, with the reason as its title."""
+    return _chart(kind, reason, spark.range(1, numPartitions=1), x="NULL", y="NULL")
+
+
 def chart_rows(charts: Sequence[Chart]) -> DataFrame:
-    """Return one or more charts as one table: ``chart_no``, ``kind``, ``title`` and the points."""
+    """Return one or more charts as one table: ``chart_no``, ``kind``, ``title``, the points and their ``point_no``."""
     numbered = (
         points.selectExpr(f"{number} AS chart_no", f"{literal(kind)} AS kind", f"{literal(title)} AS title", "*")
         for number, (kind, title, points) in enumerate(charts, start=1)
     )
-    return reduce(DataFrame.union, numbered)
+    point_no = "row_number() OVER (PARTITION BY chart_no ORDER BY series, x, label, y) AS point_no"
+    return reduce(DataFrame.union, numbered).selectExpr("*", point_no)
 
 
 def point_columns(x: str, y: str, label: str = "NULL", series: str = "NULL") -> list[str]:
@@ -97,7 +98,7 @@ def point_columns(x: str, y: str, label: str = "NULL", series: str = "NULL") ->
     return [f"string({series}) AS series", f"double({x}) AS x", f"string({label}) AS label", f"double({y}) AS y"]
 
 
-def _inspect(result: DataFrame, goal: str) -> _Result:
+def _inspect(result: DataFrame, goal: Goal) -> _Result:
     """Find every column's role in one pass, and read text that holds numbers or dates as such."""
     fields = {f"c{number}": field for number, field in enumerate(result.schema)}
     rows = measurements(result.toDF(*fields))
@@ -121,21 +122,28 @@ def _inspect(result: DataFrame, goal: str) -> _Result:
             roles[column] = "numeric"
         elif role is None:
             roles[column] = "category" if figures[column] <= MAX_CATEGORY_VALUES else "text"
+        elif isinstance(fields[column].dataType, T.IntegralType) and _YEAR_NAME.search(fields[column].name):
+            roles[column] = "year"
 
-    def having(wanted: str) -> list[str]:
-        return [column for column, role in roles.items() if role == wanted and figures[column]]
+    def having(*wanted: str) -> list[str]:
+        found = {column: fields[column].name for column, role in roles.items() if role in wanted and figures[column]}
+        return list(dict.fromkeys([*goal.named(found), *found]))
 
-    dates, numbers = having("date"), having("numeric")
+    names = {column: field.name for column, field in fields.items()}
+    numbers, dates, labels = having("numeric"), having("date"), having("category", "text")
+    named_numbers, *others = (goal.named({c: names[c] for c in some}) for some in (numbers, labels, having("year")))
     return _Result(
         rows=coerce_text_columns(rows, set(numbers) & set(texts), set(dates) & set(texts)),
         goal=goal,
         n_rows=figures.n_rows,
-        names={column: field.name for column, field in fields.items()},
+        names=names,
+        named=sum(others, named_numbers),
         n_distinct={column: figures[column] for column in roles},
         dates=dates,
-        numbers=numbers,
+        years=having("year"),
+        numbers=named_numbers or [column for column in numbers if not goal.rules_out(names[column])],
         categories=having("category"),
-        texts=having("text"),
+        labels=labels,
     )
 
 
@@ -152,55 +160,104 @@ def _single_row(result: _Result) -> list[Chart]:
     return [_chart(kind, ", ".join(names), figures, x="place", y="amount", label="metric")]
 
 
-def _row_count(result: _Result) -> list[Chart]:
-    if result.numbers and (result.categories or result.dates):
+def _measured(result: _Result) -> list[str]:
+    """The numbers to aggregate: those named, or the only one. Where there are none, rows are counted."""
+    counts_rows = result.goal.statistic == "count" and any(result.names[n] in METRICS for n in result.numbers)
+    if len(result.numbers) == 1 and not counts_rows:
+        return result.numbers
+    return [column for column in result.numbers if column in result.named]
+
+
+def _amount(result: _Result, value: str | None) -> tuple[str, str]:
+    """Return the title and the expression of the aggregate that the goal asks for, by default the sum."""
+    if value is None:
+        return "rows", "count(*)"
+    statistic = "sum" if result.goal.statistic in (None, "count") else result.goal.statistic
+    # Whole numbers are summed exactly, so that neither overflow nor rounding decides a place.
+    exact = statistic == "sum" and isinstance(result.rows.schema[value].dataType, T.IntegralType)
+    summand = f"CAST({value} AS {'decimal(20,0)' if exact else 'double'})"
+    return f"{statistic} of {result.names[value]}", f"{statistic}({summand})"
+
+
+def _kpi(result: _Result) -> list[Chart]:
+    values = _measured(result) or [None] * (result.goal.statistic == "count")
+    amounts = {title: f"double({amount})" for title, amount in (_amount(result, value) for value in values)}
+    if not amounts:
         return []
-    return [_chart("kpi", "rows", result.rows, x="1", y="count(*)", label="'rows'")]
+    figures = ranked_figures(result.rows.selectExpr(*(f"{a} AS {quoted(title)}" for title, a in amounts.items())))
+    return [_chart("kpi", ", ".join(amounts), figures, x="place", y="amount", label="metric" if values[1:] else "NULL")]
 
 
 def _trend(result: _Result) -> list[Chart]:
+    values = _measured(result)
+    if result.years and (result.years[0] in result.named or not result.dates):
+        return [_yearly(result, result.years[0], values)]
     if not result.dates:
         return []
-    date, metrics = result.dates[0], result.numbers[:1]
-    periods = time_trend(result.rows, date, metrics)
-    lines = {"rows": "n_rows"} | {f"mean {result.names[metric]}": f"mean_{metric}" for metric in metrics}
-    axis = {"x": "unix_date(period_start)", "label": "left(period_start, if(grain = 'month', 7, 10))"}
-    return [_chart("trend", f"{title} by {result.names[date]}", periods, y=y, **axis) for title, y in lines.items()]
+    date = result.dates[0]
+
+    def line(rows: DataFrame, metrics: list[str], y: str, series: str | None) -> DataFrame:
+        point = point_columns("unix_date(period_start)", y, "period_start", literal(series))
+        return time_trend(rows, date, metrics).selectExpr(*point)
+
+    charts = [Chart("trend", f"rows by {result.names[date]}", line(result.rows, [], "n_rows", None))]
+    if values:
+        means = (line(result.rows.dropna(subset=[v]), [v], f"mean_{v}", result.names[v]) for v in values)
+        title = f"mean {' and '.join(result.names[value] for value in values)} by {result.names[date]}"
+        charts.append(Chart("trend", title, reduce(DataFrame.union, means)))
+    return charts
+
+
+def _yearly(result: _Result, year: str, values: Sequence[str]) -> Chart:
+    amounts = dict(_amount(result, value) for value in values or [None])
+    totals = result.rows.groupBy(year).agg(*exprs(*(f"double({a}) AS {quoted(t)}" for t, a in amounts.items())))
+    lines = totals.selectExpr(year, stacked({title: quoted(title) for title in amounts}, "line", "amount")).dropna()
+    title = f"{' and '.join(amounts)} by {result.names[year]}"
+    return _chart("trend", title, lines, x=year, y="amount", label=year, series="line")
 
 
 def _ranking(result: _Result) -> list[Chart]:
-    labels = sorted(result.categories + result.texts, key=list(result.names).index)
-    if not (labels and result.numbers):
-        return []
-    label, value = labels[0], result.numbers[0]
-    statistic = "mean" if result.asks_for(_ASKS_FOR_MEAN) else "sum"
-    side = "bottom" if result.asks_for(_ASKS_FOR_LOWEST) else "top"
-    ranking = rank_categories(result.rows, label, value, [statistic], [side])
-    title = f"{side} {result.names[label]} by {statistic} of {result.names[value]}"
-    return [_chart("ranking", title, ranking, x="place", y="amount", label=label)]
+    counts = result.goal.statistic == "count"
+    values = _measured(result) or ([None] if counts else result.numbers[:1])
+    return [_bars("ranking", result, label, value) for label in result.labels[:1] for value in values[:2]]
 
 
 def _comparison(result: _Result) -> list[Chart]:
-    if not result.categories:
-        return []
-    category, *others = result.categories
-    measure = result.numbers[0] if result.numbers else "1"
-    title = f"{result.names.get(measure, 'rows')} by {' and '.join(result.names[c] for c in result.categories[:2])}"
-    amounts = result.rows.selectExpr("*", f"{measure} AS amount").where("amount IS NOT NULL")
-    if others:
-        cells = compare_categories(amounts.dropna(subset=others[:1]), category, others[0])
-        return [_chart("comparison", title, cells, x="category_place", y="amount", label=category, series=others[0])]
-    if result.numbers and result.asks_for(_ASKS_FOR_MEAN):
-        bars, title = rank_categories(amounts, category, "amount", ["mean"]), f"mean {title}"
-    else:
-        bars = rank_categories(amounts, category, "amount")
-    return [_chart("comparison", title, bars, x="place", y="amount", label=category)]
+    chosen = [column for column in result.categories if column in result.named] or result.categories
+    values = _measured(result) or [None]
+    if len(chosen) < 2 or result.goal.statistic in ("mean", "min", "max"):
+        labels = chosen or [column for column in result.labels if column in result.named]
+        return [_bars("comparison", result, label, value) for label in labels for value in values][:2]
+    category, subcategory = chosen[:2]
+    charts, point = [], {"x": "category_place", "y": "amount", "label": category, "series": subcategory}
+    for value in values[:2]:
+        amounts = result.rows.selectExpr("*", f"{value or 1} AS amount").dropna(subset=["amount", subcategory])
+        cells = compare_categories(amounts, category, subcategory)
+        title = f"{result.names.get(value, 'rows')} by {result.names[category]} and {result.names[subcategory]}"
+        charts.append(_chart("comparison", title, cells, **point))
+    return charts
+
+
+def _bars(kind: str, result: _Result, label: str, value: str | None) -> Chart:
+    """Rank labels by their aggregate. Namesakes stay apart: by their id, or as titles without one, row by row."""
+    title, amount = _amount(result, value)
+    name = result.names[label]
+    id_names = {"title": ("movie_id", "id"), "name": ("id", "actor_id")}.get(name, [f"{name.removesuffix('_name')}_id"])
+    ids = [column for wanted in id_names for column, own in result.names.items() if own == wanted]
+    identity = ids[0] if ids else f"struct({label}, {', '.join(result.n_distinct)})" if name == "title" else label
+    rows = result.rows.dropna(subset=[label, value or label])
+    totals = rows.groupBy(*exprs(f"{identity} AS identity", label)).agg(*exprs(f"{amount} AS amount"))
+    bars = top_rows(totals, f"amount {result.goal.direction}, identity", result.goal.n_bars)
+    return _chart(kind, f"{title} by {name}", bars, x="place", y="amount", label=label)
 
 
 def _relationship(result: _Result) -> list[Chart]:
     if len(result.numbers) < 2:
         return []
     x, y = result.numbers[:2]
+    if y in result.named:
+        # "Revenue against budget" names the vertical axis first.
+        x, y = y, x
     complete = result.rows.dropna(subset=[x, y])
     # The other columns tell equal points apart, so that those are not sampled all or none.
     identity = f"xxhash64({', '.join(result.n_distinct)}) AS identity"
@@ -219,25 +276,34 @@ def _relationship(result: _Result) -> list[Chart]:
 
 
 def _distribution(result: _Result) -> list[Chart]:
-    if not result.numbers:
-        return []
-    value = result.numbers[0]
-    name = result.names[value]
+    values = _measured(result) or result.numbers[:2]
+    varied = [value for value in values if result.n_distinct[value] >= MIN_DISTINCT_FOR_HISTOGRAM]
+    charts = [_histogram(result, value) if value in varied else _box(result, value) for value in values[:2]]
+    if len(values) == len(varied) == 1 and not result.goal.asks_for(PLAIN_HISTOGRAM_CUES):
+        charts.append(_box(result, values[0]))
+    return charts
+
+
+def _histogram(result: _Result, value: str) -> Chart:
+    bins = histograms(result.rows, [value])
+    return _chart("histogram", result.names[value], bins, x="bin_low", y="n_rows", label="bin_no")
+
+
+def _box(result: _Result, value: str) -> Chart:
     marks = {mark: f"double({mark})" for mark in ("whisker_low", "q1", "median", "q3", "whisker_high")}
     summary = box_summary(result.rows.selectExpr("0 AS whole", value), "whole", value)
-    box = _chart("box", name, summary.selectExpr(stacked(marks, "mark", "level")), x="level", y="level", label="mark")
-    if result.n_distinct[value] < MIN_DISTINCT_FOR_HISTOGRAM:
-        return [box]
-    label = "concat_ws(' to ', format_number(bin_low, '0.##'), format_number(bin_high, '0.##'))"
-    return [_chart("histogram", name, histograms(result.rows, [value]), x="bin_low", y="n_rows", label=label), box]
+    levels = summary.selectExpr(stacked(marks, "mark", "level"))
+    return _chart("box", result.names[value], levels, x="level", y="level", label="mark")
 
 
 def _composition(result: _Result) -> list[Chart]:
-    if len(result.categories) + bool(result.numbers) < 2:
+    # "Share of successes in each genre" names the part before the whole.
+    named = [column for column in reversed(result.categories) if column in result.named]
+    if not named and len(result.categories) + bool(result.numbers) < 2:
         return []
     rows = result.rows.selectExpr("*", "'all' AS whole")
-    base, part = result.categories[:2] if len(result.categories) > 1 else ("whole", result.categories[0])
-    cells = composition(rows, base, part, result.numbers[0] if result.numbers else "1")
+    base, part = ["whole", *(named or result.categories[:2])][-2:]
+    cells = composition(rows, base, part, *_measured(result)[:1])
     title = f"{result.names[part]} within {result.names.get(base, 'all rows')}"
     return [
         _chart("composition", f"share of {title}", cells, x="NULL", y="share", label=base, series=part),
@@ -246,7 +312,7 @@ def _composition(result: _Result) -> list[Chart]:
 
 
 _BUILDERS: dict[str, Callable[[_Result], list[Chart]]] = {
-    "kpi": _row_count,
+    "kpi": _kpi,
     "trend": _trend,
     "ranking": _ranking,
     "relationship": _relationship,

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from filmhouse.catalog.films import Films
 from filmhouse.catalog.schema import GENDERS, METRICS, MOVIES, TABLES
+from filmhouse.catalog.store import Catalog
 from filmhouse.charts import categories, distributions, profile, relationships
-from filmhouse.charts.auto import auto_charts, chart_rows
+from filmhouse.charts.auto import auto_charts, chart_rows, no_chart
 from filmhouse.charts.figures import summarize_results
+from filmhouse.charts.from_sql import SqlCharts
 from filmhouse.charts.trends import MAX_DAILY_SPAN, time_trend
 from filmhouse.functions.sql import literal
 from filmhouse.operators.joins import lookup_join
@@ -20,6 +22,20 @@ from filmhouse.plans import REPORTING_DATE
 from filmhouse.sources.datasets import read_table
 from filmhouse.workspace import side_by_side
 
+# The goals of a standing report, and the query behind each.
+CHART_REQUESTS = {
+    "total revenue": "SELECT * FROM movies",
+    "top 5 movies by revenue": "SELECT * FROM movies",
+    "distribution of runtime": "SELECT * FROM movies",
+    "budget over time": "SELECT * FROM movies",
+    "releases per year": "SELECT year(release_date) AS release_year, count(*) AS releases FROM movies GROUP BY 1",
+    "revenue por género": """
+        SELECT m.budget, m.revenue, g.name
+        FROM (SELECT DISTINCT movie_id, genre_id FROM movie_genres) link
+        JOIN movies m ON m.id = link.movie_id JOIN genres g ON g.id = link.genre_id""",
+    "distribution": "SELECT id FROM movies",
+}
+
 
 def result_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce each actor's movies to the facts that a text answer about their revenue needs."""
@@ -114,23 +130,34 @@ def approx_metric_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def auto_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a dashboard of the movies, leaving the choice of charts to each result's columns and goal."""
+    """Build a dashboard from all the movies' columns, leaving the choice of columns and charts to each goal."""
     films = Films.in_folder(spark, data_dir)
-    by_genre = films.with_genre(films.genre_movies("revenue", "success"))
+    by_genre = films.with_genre(films.genre_movies(*films.movies.columns))
     results = {
-        "How many movies are there?": films.movies.selectExpr("count(*) AS n_movies"),
-        "Releases over time": films.movies.select("release_date", "popularity"),
-        "Top genres by revenue": by_genre.select("genre", "revenue"),
-        "Movies by genre and success": by_genre.select("genre", "success"),
-        "Revenue against budget": films.movies.select("id", "budget", "revenue"),
-        "Distribution of runtimes": films.movies.select("id", "runtime"),
-        "Share of successes in each genre": by_genre.select("genre", "success"),
+        "How many movies are there?": films.movies,
+        "Popularity over time": films.movies,
+        "Top genres by revenue": by_genre,
+        "Movies by genre and success": by_genre,
+        "Revenue against budget": films.movies,
+        "Distribution of runtimes": films.movies,
+        "Share of successes in each genre": by_genre,
     }
     charts = side_by_side(spark, *(partial(auto_charts, result, goal) for goal, result in results.items()))
-    drawn = {goal: chart_rows(found) for goal, found in zip(results, charts, strict=True) if found}
+    drawn = {goal: chart_rows(found or [no_chart(spark)]) for goal, found in zip(results, charts, strict=True)}
     return labelled_union("goal", **drawn)
 
 
+def chart_sql_result(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart the results of ``CHART_REQUESTS``, each from nothing but its SQL and its goal."""
+    charts = SqlCharts(Catalog.copy_of(spark, data_dir))
+    drawn = side_by_side(spark, *(partial(charts.draw, text, goal) for goal, text in CHART_REQUESTS.items()))
+    numbered = (
+        points.selectExpr(f"{n} AS request_no", "chart_no", "point_no", "kind AS chart_kind", "label", "y AS amount")
+        for n, points in enumerate(drawn, start=1)
+    )
+    return reduce(DataFrame.union, numbered)
+
+
 def choose_chart_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide which chart suits each movie column and each pair of them."""
     return profile.chart_kinds(read_table(spark, data_dir, "movies"))

@@ -105,6 +105,46 @@ def _histogram(metric: str) -> str:
 
 METRIC_HISTOGRAMS = f"WITH {_MEASURED} " + " UNION ALL ".join(map(_histogram, METRICS))
 
+
+def _over_time(chart_no: int, column: str, amount: str) -> str:
+    return f"""
+    SELECT 4, {chart_no}, row_number() OVER (ORDER BY day), 'trend', day::VARCHAR, {amount} FROM (
+        SELECT budget, if(max(release_date) OVER () - min(release_date) OVER () > 90,
+                          date_trunc('month', release_date), release_date)::DATE AS day
+        FROM movies WHERE release_date IS NOT NULL AND {column} IS NOT NULL
+    ) GROUP BY day"""
+
+
+CHART_SQL_RESULT = f"""
+SELECT 1 AS request_no, 1 AS chart_no, 1 AS point_no, 'kpi' AS chart_kind, NULL AS label, sum(revenue)::DOUBLE AS amount
+FROM movies
+UNION ALL
+SELECT 2, 1, row_number() OVER (ORDER BY revenue DESC, id) AS place, 'ranking', title, revenue
+FROM movies WHERE revenue IS NOT NULL QUALIFY place <= 5
+UNION ALL
+SELECT 3, 1, bin_no + 1, 'histogram', bin_no::VARCHAR, n_movies FROM ({METRIC_HISTOGRAMS}) WHERE metric = 'runtime'
+UNION ALL {_over_time(1, "id", "count(*)")} UNION ALL {_over_time(2, "budget", "avg(budget)")} UNION ALL
+SELECT 5, 1, row_number() OVER (ORDER BY year(release_date)), 'trend', year(release_date)::VARCHAR, count(*)
+FROM movies WHERE release_date IS NOT NULL GROUP BY year(release_date)
+UNION ALL
+SELECT 6, 1, row_number() OVER (ORDER BY sum(revenue) DESC, name) AS place, 'comparison', name, sum(revenue)
+FROM (SELECT DISTINCT * FROM movie_genres) JOIN movies m ON m.id = movie_id JOIN genres g ON g.id = genre_id
+WHERE revenue IS NOT NULL GROUP BY name QUALIFY place <= 20
+UNION ALL
+SELECT 7, 1, 1, 'none', NULL, NULL
+UNION ALL
+SELECT 3, 1, row_number() OVER (ORDER BY level, mark), 'box', mark, level FROM (
+    WITH box AS (
+        SELECT quantile_cont(runtime, 0.25) AS q1, median(runtime) AS median, quantile_cont(runtime, 0.75) AS q3
+        FROM movies HAVING count(DISTINCT runtime) < 15
+    )
+    UNPIVOT (
+        SELECT q1, median, q3, min(runtime)::DOUBLE AS whisker_low, max(runtime)::DOUBLE AS whisker_high
+        FROM movies JOIN box ON runtime BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) GROUP BY ALL
+    ) ON COLUMNS(*) INTO NAME mark VALUE level
+)
+"""
+
 BOX_SUMMARY_BY_GENRE = f"""
 WITH {GENRE_MOVIES}, boxed AS (
     SELECT genre, runtime, quantile_cont(runtime, 0.25) OVER same AS q1, median(runtime) OVER same AS median,

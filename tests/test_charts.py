@@ -7,10 +7,12 @@ import numpy as np
 import pytest
 
 from filmhouse.catalog.schema import TABLES
+from filmhouse.catalog.store import Catalog
 from filmhouse.charts.auto import auto_charts
 from filmhouse.charts.categories import compare_categories, rank_categories
 from filmhouse.charts.distributions import QUARTILES, box_summary, histograms
 from filmhouse.charts.figures import summarize_results
+from filmhouse.charts.from_sql import SqlCharts
 from filmhouse.charts.relationships import fitted_lines, sample_points
 from filmhouse.charts.trends import time_trend
 from filmhouse.plans import analytics, charts
@@ -97,7 +99,8 @@ def test_the_sample_is_representative_and_ignores_row_order(spark):
         (99, ["concat('2024-0', id % 9 + 1) AS date", "id AS x"], "", [("trend", 9), ("trend", 9)]),
         (99, ["md5(string(id)) AS title", "id AS x"], "", [("ranking", 20)]),
         (1001, ["id AS x", "id * 2 AS y"], "", [("relationship", 1002)]),
-        (1001, ["id AS x", "id * 2 AS y"], "the spread", [("histogram", 20), ("box", 5)]),
+        (1001, ["id AS x", "id * 2 AS y"], "the spread of y", [("histogram", 20), ("box", 5)]),
+        (1001, ["id AS x", "id * 2 AS y"], "the spread", [("histogram", 20), ("histogram", 20)]),
         (99, ["id < 9 AS a", "chr(65 + id % 9) AS b"], "share per kind", [("composition", 18), ("heat_map", 18)]),
         (99, ["id < 9 AS a", "chr(65 + id % 9) AS b"], "compare them", [("comparison", 12)]),
     ],
@@ -113,6 +116,53 @@ def test_a_goal_can_ask_for_the_lowest_means(spark):
     assert rows_of(chart.points, "x", "label", "y") == [(1, "a", 2), (2, "b", 3)]
 
 
+FILM_COLUMNS = [
+    "id",
+    "if(id < 98, md5(string(id)), 'Twin') AS title",
+    "float(id % 3) AS popularity",
+    "1000 - id AS budget",
+    "id div 2 AS revenue",
+    "id % 20 AS runtime",
+    "if(id < 10, 'Drama', 'War') AS genre",
+    "2000 + id % 2 AS release_year",
+]
+
+
+@pytest.mark.parametrize("step", [1, -1], ids=["in order", "reversed"])
+@pytest.mark.parametrize(
+    ("goal", "kind", "points"),
+    [
+        ("top 2 movies by revenue", "ranking", [("Twin", 49), ("Twin", 49)]),
+        ("la película con menos presupuesto, top 1", "ranking", [("Twin", 901)]),
+        ("distribution of runtime", "histogram", [(str(n), 5) for n in range(20)]),
+        ("total revenue", "kpi", [(None, 2450)]),
+        ("average length", "kpi", [(None, 9.5)]),
+        ("how many movies", "kpi", [(None, 100)]),
+        ("releases per year", "trend", [("2000", 50), ("2001", 50)]),
+        ("maximum budget per year", "trend", [("2000", 1000), ("2001", 999)]),
+        ("ingresos por género", "comparison", [("War", 2430), ("Drama", 20)]),
+    ],
+)
+def test_the_goal_chooses_the_columns_in_any_order(spark, goal, kind, points, step):
+    (chart,) = auto_charts(spark.range(100, numPartitions=2).selectExpr(*FILM_COLUMNS[::step]), goal)
+    assert (chart.kind, [(point.label, point.y) for point in chart.points.orderBy("x").collect()]) == (kind, points)
+
+
+@pytest.mark.parametrize(
+    ("text", "goal", "kind"),
+    [
+        ("SELECT count(*) AS n, max(id) AS newest FROM movies", "", "ranking"),
+        ("SELECT id * 2 AS budget, id AS revenue FROM movies", "revenue against budget", "relationship"),
+        ("SELECT title, runtime FROM movies", "top movies by revenue", "none"),
+        ("SELECT runtime FROM movies WHERE id < 0", "total runtime", "empty"),
+        ("SELECT id div 0 AS x FROM movies", "total", "failed"),
+        ("DELETE FROM movies", "total", "failed"),
+    ],
+)
+def test_a_callers_query_is_charted_or_told_why_not(spark, tiny_dir, text, goal, kind):
+    assert set(rows_of(SqlCharts(Catalog.copy_of(spark, tiny_dir)).draw(text, goal), "kind")) == {(kind,)}
+
+
 def test_the_dashboard_covers_every_kind_of_chart(spark):
     data_dir = data_folder("sf0.001")
     totals = charts.auto_chart_data(spark, data_dir).where("chart_no = 1").groupBy("kind").sum("y")
