@@ -7,44 +7,64 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from filmhouse.functions.json_text import json_ids
+from filmhouse.functions.json_text import ENTRIES_PER_PIECE, array_pieces, piece_ids
 from filmhouse.functions.sql import exprs
 from filmhouse.operators.joins import lookup_join
+from filmhouse.operators.running import number_rows
+from filmhouse.workspace import materialize
 
 
-def id_lists(requests: DataFrame) -> DataFrame:
+def id_lists(requests: DataFrame, entries_per_part: int = ENTRIES_PER_PIECE) -> DataFrame:
     """Return each ``request_id``'s distinct ``ids`` in first-seen order, their ``origin``, or a ``problem``.
 
     An inline list with any entry beats the file. ``problem`` is ``unreadable_file`` for a lost or
-    malformed file or an unknown suffix, and ``no_ids`` if there is no file or it holds no id.
+    malformed file or an unknown suffix, and ``no_ids`` if there is no file or it holds no id. A long JSON
+    file is ``divided`` into several rows, numbered by ``part``, and its ids are distinct only within each.
     """
     origin = """CASE WHEN size(actor_ids) > 0 THEN 'inline'
                      WHEN endswith(file_key, '.json') THEN 'json'
                      WHEN endswith(file_key, '.parquet') THEN 'parquet' END"""
-    listed = f"""CASE origin WHEN 'inline' THEN actor_ids
-                             WHEN 'json' THEN {json_ids("file_text")}
-                             WHEN 'parquet' THEN file_ids END"""
-    problem = """CASE WHEN origin = 'inline' OR size(ids) > 0 THEN NULL
-                      WHEN ids IS NULL AND file_key IS NOT NULL THEN 'unreadable_file'
+    n_in_pieces = f"aggregate(pieces, 0L, (n, piece) -> n + array_size({piece_ids('piece')}))"
+    problem = """CASE WHEN origin = 'inline' OR n_ids > 0 THEN NULL
+                      WHEN n_ids IS NULL AND file_key IS NOT NULL THEN 'unreadable_file'
                       ELSE 'no_ids' END"""
     return (
         requests.selectExpr("*", f"{origin} AS origin")
-        .selectExpr("request_id", "origin", "file_key", f"array_distinct(array_compact({listed})) AS ids")
-        .selectExpr("request_id", "origin", "ids", f"{problem} AS problem")
+        .selectExpr(
+            "request_id",
+            "origin",
+            "file_key",
+            "array_compact(CASE origin WHEN 'inline' THEN actor_ids WHEN 'parquet' THEN file_ids END) AS given",
+            f"if(origin = 'json', {array_pieces('file_text', entries_per_part)}, NULL) AS pieces",
+        )
+        .selectExpr("*", f"coalesce(array_size(given), {n_in_pieces}) AS n_ids", "array_size(pieces) > 1 AS divided")
+        .selectExpr("*", "posexplode_outer(if(n_ids > 0, pieces, NULL)) AS (part, piece)")
+        .selectExpr(
+            "request_id",
+            "origin",
+            "divided IS TRUE AS divided",
+            "coalesce(part, 0) AS part",
+            f"array_distinct(coalesce(given, {piece_ids('piece')})) AS ids",
+            f"{problem} AS problem",
+        )
     )
 
 
 def listed_ids(lists: DataFrame) -> DataFrame:
-    """Return one row per request and id of ``id_lists``, with the id's place ``item_no`` from 0."""
-    entries = lists.selectExpr("request_id", "origin", "posexplode_outer(ids) AS (item_no, actor_id)")
-    return entries.where("actor_id IS NOT NULL").selectExpr(
-        "request_id", "actor_id", "bigint(item_no) AS item_no", "origin"
-    )
+    """Return one row per request and id of stored ``id_lists``, with the id's place ``item_no`` from 0."""
+    entries = _entries(lists)
+    whole = entries.where("NOT divided").selectExpr("request_id", "actor_id", "bigint(entry) AS item_no", "origin")
+    if lists.where("divided").isEmpty():
+        return whole
+    firsts = entries.where("divided").groupBy("request_id", "actor_id", "origin")
+    firsts = materialize(firsts.agg(*exprs("min(shiftleft(bigint(part), 32) + entry) AS position")))
+    numbered = number_rows(firsts, ["request_id"], ["position"], "place")
+    return whole.union(numbered.selectExpr("request_id", "actor_id", "place - 1", "origin"))
 
 
 def requested_ids(requests: DataFrame) -> DataFrame:
-    """Return an ``actor_id`` for each request that asks for it."""
-    return listed_ids(id_lists(requests)).select("actor_id")
+    """Return every ``actor_id`` that is asked for, at least once."""
+    return _entries(id_lists(requests)).select("actor_id")
 
 
 def refused_requests(lists: DataFrame) -> DataFrame:
@@ -66,5 +86,9 @@ def request_report(lists: DataFrame, records: DataFrame) -> DataFrame:
             )
         )
     )
-    verdicts = lists.selectExpr("request_id", "problem IS NULL AS ok", "problem")
+    verdicts = lists.where("part = 0").selectExpr("request_id", "problem IS NULL AS ok", "problem")
     return verdicts.join(fared, "request_id", "left").fillna(0)
+
+
+def _entries(lists: DataFrame) -> DataFrame:
+    return lists.selectExpr("*", "posexplode_outer(ids) AS (entry, actor_id)").where("actor_id IS NOT NULL")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from filmhouse.functions.parsing import to_integer
+from filmhouse.functions.parsing import matches, to_integer
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
@@ -10,6 +10,13 @@ _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 # the first entry of an array that ends in this mark shows whether it was exactly one value.
 _END_MARK = "end of the delivered text"
 
+# A long array of ids is parsed so many entries at a time.
+ENTRIES_PER_PIECE = 20_000
+
+SPACE = r"[ \t\r\n]*+"
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_WHOLE_PART = "-?(?:0|[1-9][0-9]*+)"
+
 
 def is_json_object(text: str) -> str:
     """Whether the text is exactly one JSON object; never null."""
@@ -18,11 +25,20 @@ def is_json_object(text: str) -> str:
     return f"coalesce({opens} AND slice({values}, 2, 2) = array('{_END_MARK}'), false)"
 
 
-def json_entries(text: str) -> str:
-    """The entries of a top-level JSON array as variants; null for any other text."""
-    parsed = f"array(try_cast(try_parse_json({_framed(text)}) AS array<variant>))"
-    whole = f"filter({parsed}, frame -> array_size(frame) = 2 AND string(frame[1]) = '{_END_MARK}')"
-    return f"try_cast(get({whole}, 0)[0] AS array<variant>)"
+def json_objects(text: str) -> str:
+    """The entries of a top-level JSON array of any size; null for any other text.
+
+    An object becomes an array of each ``key`` and the text of its ``value``, the last if the key is repeated.
+    Any other entry becomes null.
+    """
+    # Spark gives strings and other values alike as text, so a letter is put before the content of each string.
+    marked = f"""regexp_replace({text}, r'"({_STRING_CONTENT}"?)', '"s$1')"""
+    frame = f"""from_json(concat('[', {marked}, ',["{_END_MARK}"]]'), 'array<array<string>>', {_STRICT})"""
+    entries = f"get(filter(array({frame}), frame -> slice(frame, 2, 2) = array(array('{_END_MARK}'))), 0)[0]"
+    fields = f"if(startswith(entry, '{{'), reverse(map_entries(from_json(entry, 'map<string, string>'))), NULL)"
+    last = "filter(fields, (field, n) -> array_position(fields.key, field.key) = n + 1)"
+    unmarked = "struct(substr(f.key, 2) AS key, substr(f.value, 1 + int(startswith(f.value, 's'))) AS value)"
+    return f"transform(transform({entries}, entry -> {fields}), fields -> transform({last}, f -> {unmarked}))"
 
 
 def is_json_null(value: str) -> str:
@@ -41,15 +57,42 @@ def json_number(value: str, data_type: str = "double") -> str:
     return f"if({is_number}, try_cast({value} AS {data_type}), NULL)"
 
 
-def json_ids(text: str) -> str:
-    """The non-null ids of a JSON array, in order; null unless every entry is an id or null.
+def array_pieces(text: str, n_entries: int = ENTRIES_PER_PIECE) -> str:
+    """What lies between a JSON array's brackets, cut at commas into pieces for ``piece_ids``; null if there are none.
+
+    No id contains a comma, so this cuts wrongly only arrays that are no list of ids anyway.
+    """
+    inside = "substr(bare, 2, length(bare) - 2)"
+    pieces = f"regexp_extract_all(concat(',', {inside}), '(?:,[^,]*+){{1,{n_entries}}}+', 0)"
+    cut = rf"""CASE WHEN {matches("bare", rf"\[{SPACE}\]")} THEN array(',null')
+                    WHEN startswith(bare, '[') AND endswith(bare, ']') THEN {pieces} END"""
+    return f"transform(array({_unpadded(text)}), bare -> {cut})[0]"
+
+
+def piece_ids(piece: str) -> str:
+    """The non-null ids of JSON entries that each follow a comma, in order; null unless every entry is an id or null."""
+    plain = matches(piece, "(?:, ?[1-9][0-9]{0,17}+)++")
+    entries = f"split(substr({piece}, 2), ',')"
+    one_by_one = f"flatten(transform({entries}, entry -> {entry_ids('entry')}))"
+    return f"if({plain}, CAST({entries} AS array<bigint>), {one_by_one})"
+
+
+def entry_ids(entry: str) -> str:
+    """An array of the id that one JSON entry is, an empty one for JSON's null, and null for anything else.
 
     An id is a number, whose fraction is cut off, or a string of integer text, within 64 bits.
     """
-    as_id = f"coalesce({json_number('entry', 'bigint')}, {to_integer(json_string('entry'))})"
-    # Each entry becomes no id, one id or a null list, and one null list makes ``flatten`` null.
-    as_list = f"if({is_json_null('entry')}, array(), nullif(array({as_id}), array(bigint(NULL))))"
-    return f"flatten(transform({json_entries(text)}, entry -> {as_list}))"
+    bare = _unpadded(entry)
+    as_id = f"""CASE
+        WHEN {matches(bare, rf"{_WHOLE_PART}(?:[.][0-9]++)?")} THEN try_cast(substring_index({bare}, '.', 1) AS bigint)
+        WHEN {matches(bare, rf"{_WHOLE_PART}(?:[.][0-9]++)?[eE][+-]?[0-9]{{1,3}}")}
+            THEN try_cast(try_cast({bare} AS decimal(38,18)) AS bigint)
+        WHEN {matches(bare, f'"{_STRING_CONTENT}"')} THEN {to_integer(f"get_json_object({bare}, '$')")} END"""
+    return f"if({bare} = 'null', array(), nullif(array({as_id}), array(bigint(NULL))))"
+
+
+def _unpadded(text: str) -> str:
+    return rf"btrim({text}, ' \t\r\n')"
 
 
 def _framed(text: str) -> str:

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from filmhouse.functions.json_text import json_entries
+from filmhouse.functions.json_text import json_objects
 from filmhouse.functions.parsing import to_number
 from filmhouse.functions.sql import exprs, literals
 from filmhouse.operators.ranking import first_per_key
@@ -28,9 +28,10 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     The status is the first that applies of ``not_a_list``, ``empty``, ``bad_value`` (an entry is no
     object or holds something other than a finite number or number text), ``wrong_features`` (an
     object's keys are not exactly the features) and ``ok``. Only then does ``items`` hold the features.
+    Where an object repeats a key, its last value counts.
     """
-    as_object = "try_cast(entry AS map<string, string>)"
-    entries = f"transform({json_entries('body')}, entry -> transform_values({as_object}, (_, v) -> {to_number('v')}))"
+    numbers = f"map_from_arrays(entry.key, transform(entry.value, v -> {to_number('v')}))"
+    entries = f"transform({json_objects('body')}, entry -> {numbers})"
     fault = f"""CASE WHEN entry IS NULL OR exists(map_values(entry), v -> v IS NULL) THEN 'bad_value'
                      WHEN sort_array(map_keys(entry)) != array({literals(sorted(FEATURES))}) THEN 'wrong_features'
                      ELSE 'none' END"""
@@ -42,7 +43,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     features = ", ".join(f"entry['{name}'] AS {name}" for name in FEATURES)
     return (
         first_per_key(requests.select("request_id", "body"), ["request_id"], "request_id")
-        .selectExpr("request_id", f"{entries} AS entries")
+        .selectExpr("request_id", f"explode(array({entries})) AS entries")
         .selectExpr("*", f"transform(entries, entry -> {fault}) AS faults")
         .selectExpr("*", f"{status} AS status")
         .selectExpr(

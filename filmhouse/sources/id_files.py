@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from filmhouse.functions.json_text import json_ids
+from filmhouse.functions.json_text import SPACE, entry_ids
 from filmhouse.functions.sql import exprs, quoted
 from filmhouse.operators.running import number_rows
 from filmhouse.workspace import materialize
@@ -46,14 +46,37 @@ def inline_ids(spark: SparkSession, ids: Sequence[int | None]) -> DataFrame:
 
 
 def read_json_ids(spark: SparkSession, path: str) -> DataFrame:
-    """Return the ids of the files at ``path``, each of which holds one top-level JSON array."""
-    files = spark.read.text(path, wholetext=True)
-    lists = materialize(files.selectExpr("_metadata.file_path AS file", f"{json_ids('value')} AS ids"))
-    unreadable = lists.where("ids IS NULL").select("file").first()
-    if unreadable:
+    """Return the ids of the files at ``path``, each of which holds one top-level JSON array.
+
+    A file is read from comma to comma, so that several tasks can share one of any length.
+    """
+    opening, closing = rf"\A{SPACE}\[", rf"\]{SPACE}\z"
+    is_empty = rf"value RLIKE r'{opening}{SPACE}{closing}'"
+    position = "struct(_metadata.file_path AS file, _metadata.file_block_start, monotonically_increasing_id() AS entry)"
+    entries = materialize(
+        spark.read.text(path, lineSep=",")
+        .selectExpr(
+            "value",
+            "_metadata.file_size",
+            f"{position} AS position",
+            f"contains(value, '[') AND value RLIKE r'{opening}' AS opens",
+            f"contains(value, ']') AND value RLIKE r'{closing}' AS closes",
+        )
+        .selectExpr("*", f"if(opens OR closes, regexp_replace(value, r'{opening}|{closing}', ''), value) AS entry")
+        .selectExpr(
+            "* EXCEPT (value, entry)",
+            "octet_length(value) + 1 AS n_bytes",
+            f"if(opens AND {is_empty}, array(), {entry_ids('entry')}) AS ids",
+        )
+    )
+    # The reader passes over a comma at the very end, which only the count of bytes gives away.
+    is_array = """every(ids IS NOT NULL) AND sum(n_bytes) = max(file_size) + 1
+        AND max(position) FILTER (WHERE opens) = min(position)
+        AND min(position) FILTER (WHERE closes) = max(position)"""
+    files = entries.groupBy("position.file").agg(*exprs(f"{is_array} AS is_array"))
+    if unreadable := files.where("is_array IS NOT TRUE").first():
         raise UnusableIds(f"{unreadable.file} is not a JSON array of ids.")
-    entries = lists.selectExpr("file", "posexplode(ids) AS (entry, actor_id)")
-    return entries.selectExpr("struct(file, entry) AS position", "actor_id")
+    return entries.selectExpr("position", "explode(ids) AS actor_id")
 
 
 def read_parquet_ids(spark: SparkSession, path: str) -> DataFrame:

@@ -75,7 +75,7 @@ CASES = {
         | dict.fromkeys([None, "", "[]", '"{}"', "{", "{} x", "{}{}", "{},{}", "{}]", "{'a': 1}", '{"a": NaN}'], False),
     ),
     "json_ids": (
-        json_text.json_ids,
+        lambda text: f"flatten(transform({json_text.array_pieces(text, 2)}, p -> {json_text.piece_ids('p')}))",
         {'[3, "7", null, 3, 5.9, -5.9, 1e3]': [3, 7, 3, 5, -5, 1000], "[]": [], f"[{2**63 - 1}.5]": [2**63 - 1]}
         | dict.fromkeys([None, "7", "{}", "[1", "[1]]", '["5.9"]', "[true]", "[[1]]", f"[{2**63}]", "[1e30]"]),
     ),

@@ -7,6 +7,7 @@ from filmhouse.plans import prediction as plans
 from filmhouse.plans.prediction_sql import COMPLETE_MOVIES, FOLD_BASELINES, REQUESTED_FEATURES
 from filmhouse.prediction.evaluation import cross_validate, exact_auc, train
 from filmhouse.prediction.features import FEATURES, movie_features
+from filmhouse.prediction.serving import parse_requests
 from filmhouse.sources.datasets import read_table
 from tests.support import assert_same_rows, data_folder, duck, frame, rows_of
 
@@ -81,3 +82,25 @@ def test_only_sound_requests_are_scored_and_equal_features_alike(spark, any_dir)
         failure, success = row["y_proba"]
         assert 0 <= success <= 1 and failure + success == pytest.approx(1) and row["y_pred"] == (success > 0.5)
         assert scores.setdefault(tuple(row[name] for name in FEATURES), success) == success
+
+
+def test_requests_that_repeat_a_successful_movie_score_higher_on_average(spark):
+    data_dir = data_folder("sf0.01")
+    scored = plans.predict_success_requests(spark, data_dir).selectExpr("y_proba[1] AS p", *FEATURES)
+    known = read_table(spark, data_dir, "movies").where("success IS NOT NULL")
+    alike = [f"float({name}) AS {name}" for name in FEATURES]
+    matched = scored.selectExpr("p", *alike).join(known.selectExpr("success", *alike), list(FEATURES))
+    means = dict(matched.groupBy("success").avg("p").collect())
+    assert means[True] > means[False] + 0.1
+
+
+def test_the_last_value_of_a_repeated_key_counts(spark):
+    complete = '"popularity": "x", "vote_average": 7, "runtime": "98", "budget": 1e6, "popularity": 2.5'
+    bodies = ['[{"popularity":1,"popularity":2}]', f"[{{{complete}}}]", f'[{{{complete}, "budget": "s5"}}]', "[{}],[1]"]
+    parsed = parse_requests(frame(spark, "predict_requests", [(n, None, body) for n, body in enumerate(bodies)]))
+    assert rows_of(parsed, "request_id", "status", "n_entries", "items.popularity") == [
+        (0, "wrong_features", 1, None),
+        (1, "ok", 1, [2.5]),
+        (2, "bad_value", 1, None),
+        (3, "not_a_list", None, None),
+    ]
