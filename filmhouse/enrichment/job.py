@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from filmhouse.enrichment.services import LOOKUP_COLUMNS, PersonService
+from filmhouse.functions.sql import exprs
 from filmhouse.sources.table import Table
 from filmhouse.workspace import materialize
 
@@ -20,12 +21,11 @@ _log = logging.getLogger(__name__)
 
 
 class Progress(NamedTuple):
-    """How far a run got: the records that it wrote, in which ``files``, and the ids still to do."""
+    """How far a run got: the records that it wrote, and the ids still to do."""
 
     run_no: int
     written: int
     remaining: int
-    files: list[str]
 
     @property
     def completed(self) -> bool:
@@ -52,39 +52,45 @@ class Enrichment:
         """Return all stored records, found, missing and failed alike."""
         return self._table.read()
 
+    def files(self) -> DataFrame:
+        """Return the ``n_records`` that each ``run_no`` wrote to each ``file``."""
+        places = self.records().selectExpr("run_no", "input_file_name() AS file")
+        return places.groupBy("run_no", "file").agg(*exprs("count(*) AS n_records"))
+
     def run(
         self,
         ids: DataFrame,
         *,
-        waves: int = 1,
+        waves: int | None = None,
         max_waves: int | None = None,
         max_seconds: float | None = None,
     ) -> Progress:
         """Look up each distinct ``actor_id`` that has no record yet; running again resumes.
 
         ``sources.id_files.read_ids`` gives the ``ids`` of an inline list or a JSON or Parquet file.
-        They are dealt into ``waves``, and each wave is stored before the next begins, so a
-        failure loses one wave's calls at most. The run stops early after ``max_waves``, or after
-        the wave in which ``max_seconds`` have passed.
+        They are dealt into ``waves``, by default of the size that the service asks for. Each wave is
+        stored before the next begins, so a failure loses one wave's calls at most. The run stops early
+        after ``max_waves``, or after the wave in which ``max_seconds`` have passed.
         """
         deadline = math.inf if max_seconds is None else time.monotonic() + max_seconds
         wanted = ids.select("actor_id").dropna().distinct()
         pending = materialize(self._table.unseen(wanted, ["actor_id"]))
         n_pending, run_no = pending.count(), self._next_run_no()
-        written, files = 0, []
+        waves = waves or math.ceil(n_pending / self._service.ids_per_wave) or 1
+        dealt = pending.selectExpr("actor_id", f"pmod(xxhash64(actor_id), {waves}) AS wave")
+        if waves > 1:
+            # Sorted by wave, the files let each wave skip all but its own rows.
+            dealt = materialize(dealt.orderBy("wave"))
+        written = 0
         for wave in range(waves)[:max_waves]:
             if written == n_pending:
                 break
-            share = pending if waves == 1 else pending.where(f"pmod(xxhash64(actor_id), {waves}) = {wave}")
-            found = self._service.look_up(share.selectExpr("actor_id", "int(NULL) AS last_attempt"))
-            stored = self._table.append(found.selectExpr("*", f"{run_no} AS run_no"))
-            if n_stored := stored.count():
-                written += n_stored
-                files += stored.inputFiles()
+            share = dealt.where(f"wave = {wave}").selectExpr("actor_id", "int(NULL) AS last_attempt")
+            written += self._table.append(self._service.look_up(share).selectExpr("*", f"{run_no} AS run_no")).count()
             if time.monotonic() >= deadline:
                 break
         _log.info("Run %d stored %d of the %d missing records", run_no, written, n_pending)
-        return Progress(run_no, written, n_pending - written, files)
+        return Progress(run_no, written, n_pending - written)
 
     def retry_errors(self) -> int:
         """Give each failed id one more lookup with fresh limits, replace its record, and return how many.

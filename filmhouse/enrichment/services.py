@@ -10,8 +10,9 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
+from email.utils import parsedate_to_datetime
 from functools import partial
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -43,13 +44,22 @@ LOOKUP_COLUMNS = {
 # The replies that are worth another call.
 RETRIED_STATUSES = ("429", "500", "502", "503", "504", "connect_error", "read_error")
 
-# A call for one id. It returns the HTTP status, ``connect_error`` or ``read_error``, and the body.
-Call = Callable[[int], tuple[str, str | None]]
-Connect = Callable[[], AbstractContextManager[Call]]
-
 _NO_RECORD = "No record in the last reply, with status "
 
 
+class Reply(NamedTuple):
+    """``status`` is an HTTP code, ``connect_error`` or ``read_error``; ``retry_after`` is that HTTP header."""
+
+    status: str
+    body: str | None
+    retry_after: str | None = None
+
+
+# A call for one id, and what opens a client that makes such calls.
+Call = Callable[[int], Reply | tuple[str, str | None]]
+Connect = Callable[[], AbstractContextManager[Call]]
+
+
 @dataclass(frozen=True)
 class RetryPolicy:
     """A lookup ends after ``max_attempts`` calls, or once a status has come as often as its limit."""
@@ -58,13 +68,22 @@ class RetryPolicy:
     status_limits: Mapping[str, int] = field(default_factory=lambda: {"connect_error": 4, "read_error": 4})
     backoff_seconds: float = 0.6
 
-    def pause(self, attempts: int) -> float:
-        """Return the seconds to wait after that many failed calls: none after the first, then doubling."""
-        return 0.0 if attempts == 1 else self.backoff_seconds * 2 ** (attempts - 1)
+    def pause(self, attempts: int, retry_after: str | None = None) -> float:
+        """Return the seconds to wait after that many failed calls.
+
+        That is as long as ``retry_after`` says, in seconds or as a date; else none after the first, then doubling.
+        """
+        asked = (retry_after or "").strip()
+        try:
+            return int(asked) if asked.isdigit() else max(parsedate_to_datetime(asked).timestamp() - time.time(), 0.0)
+        except ValueError:
+            return 0.0 if attempts == 1 else self.backoff_seconds * 2 ** (attempts - 1)
 
 
 class PersonService(Protocol):
-    """Anything that can look up actor ids."""
+    """Anything that can look up actor ids. An enrichment stores its records after about every ``ids_per_wave``."""
+
+    ids_per_wave: int
 
     def look_up(self, ids: DataFrame) -> DataFrame:
         """Return ``LOOKUP_COLUMNS`` for each distinct ``actor_id``, going on after its ``last_attempt``."""
@@ -76,6 +95,8 @@ class RecordedService:
 
     replies: DataFrame
     policy: RetryPolicy = field(default_factory=RetryPolicy)
+    # A wave is one join with all the replies, and costs little to repeat.
+    ids_per_wave: int = 50_000_000
 
     def look_up(self, ids: DataFrame) -> DataFrame:
         """Read each id's replies in order until the policy stops. An id without replies is missing."""
@@ -119,6 +140,7 @@ class LiveService:
     policy: RetryPolicy = field(default_factory=RetryPolicy)
     tasks: int = 4
     threads: int = 3
+    ids_per_wave: int = 5000
 
     def look_up(self, ids: DataFrame) -> DataFrame:
         """Call the service for each id until the policy stops. Any exception becomes an error row."""
@@ -136,14 +158,15 @@ def http_client(url: str, headers: Mapping[str, str] | None = None, timeout: flo
     """
     import requests
 
-    def call(actor_id: int) -> tuple[str, str | None]:
+    def call(actor_id: int) -> Reply:
         try:
             reply = session.get(url.format(id=actor_id), timeout=timeout)
         except requests.ConnectionError:
-            return "connect_error", None
+            return Reply("connect_error", None)
         except (requests.Timeout, requests.exceptions.ChunkedEncodingError):
-            return "read_error", None
-        return str(reply.status_code), reply.content.decode("utf-8", errors="replace")
+            return Reply("read_error", None)
+        body = reply.content.decode("utf-8", errors="replace")
+        return Reply(str(reply.status_code), body, reply.headers.get("Retry-After"))
 
     with requests.Session() as session:
         session.headers.update({"Accept": "application/json", **(headers or {})})
@@ -164,7 +187,7 @@ def _look_up_one(call: Call, policy: RetryPolicy, actor_id: int, last_attempt: i
     status = body = exception = None
     for attempts in range(1, policy.max_attempts + 1):
         try:
-            status, body = call(actor_id)
+            status, body, retry_after = Reply(*call(actor_id))
         except Exception as error:
             status, exception = None, repr(error)
             break
@@ -172,7 +195,7 @@ def _look_up_one(call: Call, policy: RetryPolicy, actor_id: int, last_attempt: i
         exhausted = attempts == policy.max_attempts or seen[status] == policy.status_limits.get(status)
         if exhausted or status not in RETRIED_STATUSES:
             break
-        time.sleep(policy.pause(attempts))
+        time.sleep(policy.pause(attempts, retry_after))
 
     record = {
         "actor_id": actor_id,

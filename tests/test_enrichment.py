@@ -1,14 +1,16 @@
 """Lookups, retries and resumption. The service, its replies and its token are made up for the tests."""
 
+import time
 from collections import defaultdict
 from contextlib import contextmanager
+from email.utils import formatdate
 from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 import requests
 
-from filmhouse.enrichment.id_requests import id_lists, refused_requests
+from filmhouse.enrichment.id_requests import id_lists, listed_ids, refused_requests
 from filmhouse.enrichment.job import Enrichment
 from filmhouse.enrichment.services import LiveService, RecordedService, RetryPolicy, http_client
 from filmhouse.plans import enrichment as plans
@@ -88,6 +90,8 @@ def test_a_resumed_run_looks_up_no_id_twice(spark, recorded, tmp_path):
     asked = []
 
     class Watched:
+        ids_per_wave = 1000
+
         def look_up(self, ids):
             asked.extend(row.actor_id for row in ids.collect())
             return recorded.look_up(ids)
@@ -101,13 +105,30 @@ def test_a_resumed_run_looks_up_no_id_twice(spark, recorded, tmp_path):
 
     assert not first.completed and 0 < first.written == 60 - first.remaining
     assert (second.run_no, second.written, second.completed) == (2, first.remaining, True)
-    assert (third.written, third.files, third.completed) == (0, [], True)
+    assert (third.written, third.completed) == (0, True)
     assert sorted(asked) == list(range(60))
-    assert sorted(tmp_path.rglob("*.parquet")) == files and len(files) == len(first.files + second.files)
+    assert sorted(tmp_path.rglob("*.parquet")) == files and len(files) == open_again().files().count()
     for footer in map(pq.read_metadata, files):
         assert footer.num_rows <= 7 and footer.row_group(0).column(0).compression == "SNAPPY"
 
 
+def test_a_run_that_fails_half_way_keeps_its_earlier_waves(spark, recorded, tmp_path):
+    waves = []
+
+    class Failing:
+        ids_per_wave = 25
+
+        def look_up(self, ids):
+            waves.append(rows_of(ids, "actor_id"))
+            return recorded.look_up(ids if len(waves) < 3 else ids.where("raise_error('lost') IS NULL"))
+
+    enrichment = Enrichment(spark, str(tmp_path), Failing())
+    with pytest.raises(Exception, match="lost"):
+        enrichment.run(ids_of(spark, range(100)))
+    assert rows_of(enrichment.records(), "actor_id") == sorted(waves[0] + waves[1])
+    assert all(10 < len(wave) < 40 for wave in waves)
+
+
 def test_no_ids_write_no_files(spark, recorded, tmp_path):
     assert Enrichment(spark, str(tmp_path), recorded).run(ids_of(spark, [None])).completed
     assert list(tmp_path.iterdir()) == []
@@ -117,6 +138,12 @@ def test_pauses_double():
     assert [RetryPolicy().pause(attempts) for attempts in (1, 2, 3, 4)] == [0, 1.2, 2.4, 4.8]
 
 
+def test_a_pause_lasts_as_long_as_the_service_asks():
+    in_a_minute = formatdate(time.time() + 60, usegmt=True)
+    pauses = [RetryPolicy().pause(2, asked) for asked in (" 30", in_a_minute, formatdate(0, usegmt=True), "soon")]
+    assert pauses == [30, pytest.approx(60, abs=2), 0, 1.2]
+
+
 def test_http_client_names_each_kind_of_failure(monkeypatch):
     def send(adapter, request, **options):
         failure = {"2": requests.ConnectTimeout, "3": requests.ReadTimeout}.get(request.url[-1])
@@ -124,11 +151,13 @@ def test_http_client_names_each_kind_of_failure(monkeypatch):
             raise failure
         reply = requests.Response()
         reply.status_code, reply._content = 200, f"é {request.headers['Authorization']}".encode()
+        reply.headers["Retry-After"] = "7"
         return reply
 
     monkeypatch.setattr(requests.adapters.HTTPAdapter, "send", send)
     with http_client("https://people.example/person/{id}", {"Authorization": "made-up"}) as call:
-        assert [call(n) for n in (1, 2, 3)] == [("200", "é made-up"), ("connect_error", None), ("read_error", None)]
+        replies = [call(n) for n in (1, 2, 3)]
+    assert replies == [("200", "é made-up", "7"), ("connect_error", None, None), ("read_error", None, None)]
 
 
 def test_refused_requests_say_why(spark, odd_dir):
@@ -137,6 +166,15 @@ def test_refused_requests_say_why(spark, odd_dir):
     assert refused == unreadable | dict.fromkeys([6, 11, 12], "no_ids")
 
 
+def test_a_json_file_in_several_parts_is_still_one_list(spark):
+    texts = ['[null, null, 9, "7", 9, -5.9, 7e0, 1e2]', "[1,2,3,4,true]", "[1,2,3,]", "[null, null, null]", " [4] "]
+    requests = frame(spark, "enrich_requests", [(n, None, None, "ids.json", text) for n, text in enumerate(texts)])
+    lists = id_lists(requests, entries_per_part=2)
+    listed = rows_of(listed_ids(lists), "request_id", "item_no", "actor_id")
+    assert listed == [(0, 0, 9), (0, 1, 7), (0, 2, -5), (0, 3, 100), (4, 0, 4)]
+    assert rows_of(refused_requests(lists)) == [(1, "unreadable_file"), (2, "unreadable_file"), (3, "no_ids")]
+
+
 def test_enriching_all_requests(spark, any_dir):
     records = plans.enrich_actors(spark, any_dir)
     assert_same_rows(records.drop("exception").toArrow(), duck(any_dir).sql(LOOKUP_OUTCOMES).to_arrow_table())
