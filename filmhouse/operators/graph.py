@@ -31,27 +31,31 @@ def distances(memberships: DataFrame, starts: DataFrame) -> DataFrame:
     """Search breadth-first from the nodes in ``starts`` until nothing new is reached.
 
     Returns each reachable ``node``, its ``hops``, and ``via``: its lowest neighbour that is one hop
-    nearer. A group is crossed once and then leaves the search, so the passes get ever smaller.
+    nearer. A hop writes only the groups entered and the nodes reached. The memberships are rewritten only
+    when half of them lie behind the frontier, and their hot keys are sought once.
     """
     frontier = materialize(starts.selectExpr("node", "0 AS hops", "bigint(NULL) AS via"))
-    levels = [frontier]
-    while not frontier.isEmpty():
-        entered = lookup_join(memberships, frontier.select("node"), ["node"], "left_semi")
-        crossed = materialize_if_large(entered.groupBy("group").agg(*exprs("min(node) AS via")))
-        tagged = materialize_if_large(lookup_join(memberships, crossed, ["group"], "left"))
-        reached = (
-            tagged.where("via IS NOT NULL")
-            .groupBy("node")
-            .agg(*exprs(f"{len(levels)} AS hops", "min(via) AS via"))
-            .join(frontier.select("node"), "node", "left_anti")
-        )
-        frontier, memberships = side_by_side(
-            memberships.sparkSession,
-            partial(materialize, reached),
-            partial(materialize, tagged.where("via IS NULL").select("node", "group")),
-        )
+    levels, behind = [frontier], []
+    ahead, n_ahead, n_behind = memberships, memberships.count(), 0
+    earlier = memberships.select("group").limit(0)
+    while True:
+        own = lookup_join(ahead, frontier.select("node"), ["node"], "left_semi", like=memberships)
+        entered = materialize(own.groupBy("group").agg(*exprs("min(node) AS via", "count(*) AS n_members")))
+        n_entering = entered.selectExpr("sum(n_members)").first()[0]
+        if not n_entering:
+            return reduce(DataFrame.union, levels)
+        # A group's members are at most one hop apart, so only the hop before can have crossed it already.
+        crossed = entered.select("group", "via").join(earlier, "group", "left_anti")
+        reached = lookup_join(ahead, crossed, ["group"], like=memberships).groupBy("node")
+        reached = reached.agg(*exprs(f"{len(levels)} AS hops", "min(via) AS via"))
+        behind.append(frontier.select("node"))
+        frontier = materialize(reached.join(behind[-1], "node", "left_anti"))
         levels.append(frontier)
-    return reduce(DataFrame.union, levels)
+        earlier, n_behind = entered.select("group"), n_behind + n_entering
+        if 2 * n_behind > n_ahead:
+            passed = reduce(DataFrame.union, behind)
+            ahead = materialize(lookup_join(ahead, passed, ["node"], "left_anti", like=memberships))
+            behind, n_ahead, n_behind = [], n_ahead - n_behind, 0
 
 
 def components(memberships: DataFrame) -> DataFrame:

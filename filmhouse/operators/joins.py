@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,9 @@ from filmhouse.functions.sql import exprs, literals, quoted
 MAX_HOT_KEYS = 1000
 MAX_SALTS = 1024
 
+# What has been found out about a frame's keys, for as long as the frame is in use.
+_known_salts: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], str | None]] = WeakKeyDictionary()
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the number of tasks that the session gives a shuffle."""
@@ -96,6 +100,13 @@ def with_overall(rows: DataFrame, source: DataFrame, *measures: str) -> DataFram
 
 def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> str | None:
     """Return the expression for the number of tasks that a row's key needs, or None if no key is hot."""
+    known = _known_salts.setdefault(rows, {})
+    if tuple(keys) not in known:
+        known[tuple(keys)] = _seek_hot_keys(rows, keys)
+    return known[tuple(keys)]
+
+
+def _seek_hot_keys(rows: DataFrame, keys: Sequence[str]) -> str | None:
     key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
     n_tasks = shuffle_partitions(rows.sparkSession)
     n_keys = min(MAX_HOT_KEYS, 2 * n_tasks)

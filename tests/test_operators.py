@@ -152,6 +152,15 @@ def test_containment_join_finds_pieces_in_order(spark, rng):
     assert rows_of(containing(asked, column(spark, "text", texts))) == expected
 
 
+def test_one_letter_terms_do_not_crowd_a_task(spark):
+    texts = materialize(spark.range(20_000).selectExpr("concat('e', id) AS text"))
+    asked = column(spark, "term", ["e", "7"]).selectExpr("term", "array(term) AS pieces")
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        matches = containing(asked, texts)
+        assert matches.count() == 20_000 + sum("7" in str(n) for n in range(20_000))
+        assert largest_task_share(matches) < 0.3
+
+
 @pytest.fixture
 def sets(rng):
     """Element 0 is in most sets, set 0 has most elements, and a few sets are near copies."""
