@@ -1,8 +1,9 @@
 """UTF-8 CSV files, plain or gzipped, each with its own header and with line breaks inside cells.
 
 Spark's CSV reader gives all files one schema and, once cells may hold line breaks, each file one
-task. Here files are read as lines, which Spark can split, and the lines are put together into
-numbered records in chunks of bounded size. Only unpacking a gzipped file remains one task's work.
+task. Here files are read as lines, which Spark can split, and numbered in chunks where they are
+read. Only a summary of each chunk, and the lines of records that have several, are shuffled. Unpacking
+a gzipped file remains one task's work.
 
 A file may also be a folder ``file_name=<name>`` of parts that follow each other in name order, which
 is how ``write_records`` stores files of any size.
@@ -11,18 +12,26 @@ is how ``write_records`` stores files of any size.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from filmhouse.functions.sql import exprs
-from filmhouse.operators.joins import input_bytes, lookup_join, shuffle_partitions
+from filmhouse.operators.joins import lookup_join
+from filmhouse.sources.storage import Storage
 from filmhouse.workspace import materialize
 
-# Chunks grow with the input: small enough to give every task several, large enough to stay few.
-MIN_CHUNK_LINES = 512
-MAX_CHUNK_LINES = 262_144
+# Tasks get this module's functions by value, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+CHUNK_LINES = 10_000
 
 # A written file is divided only at multiples of this many records, so a short one is a single part.
 RECORDS_KEPT_TOGETHER = 1000
@@ -32,17 +41,25 @@ _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CELL = rf',(?:"({_QUOTED_TEXT})"?+)?+([^,]*+)'
 _LEAVES_CELL_OPEN = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
 
+# Each finding comes twice: for a chunk that starts outside a quoted cell, and for one that starts inside.
+_LINES = """path string, offset long, first_line long, line_id long, line string,
+    open_if_closed boolean, was_open_if_closed boolean, ended_if_closed long,
+    open_if_open boolean, was_open_if_open boolean, ended_if_open long"""
+
 
 class CsvFiles:
-    """The files at ``paths``, which may name files, folders or glob patterns. File names must differ."""
+    """The files at ``paths``, which may name files, folders or glob patterns.
+
+    It is an error if two files have one name, or if Spark would pass over one for its name.
+    """
 
-    def __init__(self, spark: SparkSession, paths: str | Sequence[str], *, lines_per_chunk: int | None = None) -> None:
+    def __init__(self, spark: SparkSession, paths: str | Sequence[str], *, lines_per_chunk: int = CHUNK_LINES) -> None:
         paths = [paths] if isinstance(paths, str) else list(paths)
-        self._text = spark.read.option("recursiveFileLookup", True).text(paths)
+        self._text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
         self._paths = self._text.inputFiles()
         _require_distinct_names(self._paths)
-        kilobytes_per_task = input_bytes(self._text) // (1024 * shuffle_partitions(spark))
-        self._lines_per_chunk = lines_per_chunk or min(max(kilobytes_per_task, MIN_CHUNK_LINES), MAX_CHUNK_LINES)
+        _require_no_hidden_files(spark, paths, self._paths)
+        self._lines_per_chunk = lines_per_chunk
 
     def names(self) -> DataFrame:
         """Return the ``file_name`` of every file, empty ones included."""
@@ -53,12 +70,12 @@ class CsvFiles:
     def records(self) -> DataFrame:
         """Return ``file_name``, ``row_no`` and the array ``cells``. The header is row 0."""
         lines = materialize(self._lines())
-        numbered = lookup_join(lines, materialize(_chunk_starts(lines)), ["chunk"]).selectExpr(
+        numbered = lookup_join(lines, materialize(_chunk_starts(lines)), ["first_line"]).selectExpr(
             "file_name",
             "rows_before + if(starts_open, ended_if_open, ended_if_closed) AS n_ended",
             "if(starts_open, open_if_open, open_if_closed) AS ends_in_cell",
             "if(starts_open, was_open_if_open, was_open_if_closed) AS begins_in_cell",
-            "struct(chunk, line_id, line) AS piece",
+            "struct(chunk_no, line_id, line) AS piece",
         )
         numbered = numbered.selectExpr("*", "n_ended - int(NOT ends_in_cell) AS row_no")
         # Most lines are whole records; only the others are shuffled to meet their neighbours.
@@ -67,37 +84,25 @@ class CsvFiles:
         rejoined = (
             numbered.where(is_piece)
             .groupBy("file_name", "row_no")
-            .agg(*exprs(r"array_join(sort_array(collect_list(piece)).line, '\n')"))
+            .agg(*exprs("array_join(sort_array(collect_list(piece)).line, '')"))
         )
-        return whole.union(rejoined).selectExpr("file_name", "row_no", f"{split_record('line')} AS cells")
+        records = whole.union(rejoined).selectExpr("file_name", "row_no", r"trim(TRAILING '\r\n' FROM line) AS record")
+        return records.selectExpr("file_name", "row_no", f"{split_record('record')} AS cells")
 
     def _lines(self) -> DataFrame:
-        """Follow the quotes through each chunk without knowing whether it starts inside a quoted cell.
-
-        So each finding comes twice, ``_if_open`` and ``_if_closed``: whether a cell is ``open`` after the
-        line, whether one ``was_open`` before it, and how many records have ``ended`` in the chunk so far.
-        Chunks sort in file order; shorter paths come first, so that part 99999 precedes part 100000.
-        """
+        """Return each line with its own line end, and what its quotes and those before it in its chunk amount to."""
+        ended = r"concat(value, '\n')"
         lines = self._text.selectExpr(
-            "value AS line",
             "_metadata.file_path AS path",
             "_metadata.file_block_start AS offset",
-            "monotonically_increasing_id() AS line_id",
+            rf"explode(if(contains(value, '\r'), split({ended}, r'(?<=\r)(?!\n)'), array({ended}))) AS line",
         ).selectExpr(
-            f"struct(length(path) AS size, path, offset, line_id div {self._lines_per_chunk} AS part) AS chunk",
-            "line_id",
-            "line",
+            "*",
+            "monotonically_increasing_id() AS line_id",
             f"""contains(line, '"') AND line RLIKE r'{_LEAVES_CELL_OPEN}' AS open_if_closed""",
             f"""NOT contains(line, '"') OR concat('"', line) RLIKE r'{_LEAVES_CELL_OPEN}' AS open_if_open""",
         )
-        window = "PARTITION BY chunk ORDER BY line_id"
-        return _chain_quote_states(lines, window).selectExpr(
-            "*",
-            f"lag(open_if_closed, 1, false) OVER ({window}) AS was_open_if_closed",
-            f"lag(open_if_open, 1, true) OVER ({window}) AS was_open_if_open",
-            f"count_if(NOT open_if_closed) OVER ({window} ROWS UNBOUNDED PRECEDING) AS ended_if_closed",
-            f"count_if(NOT open_if_open) OVER ({window} ROWS UNBOUNDED PRECEDING) AS ended_if_open",
-        )
+        return lines.mapInArrow(partial(_follow_quotes, self._lines_per_chunk), _LINES)
 
 
 def split_record(record: str) -> str:
@@ -136,6 +141,17 @@ def _require_distinct_names(paths: Sequence[str]) -> None:
             raise ValueError(f"Two files are named {name}, in {folders[name]} and in {folder}.")
 
 
+def _require_no_hidden_files(spark: SparkSession, paths: Sequence[str], listed: Sequence[str]) -> None:
+    """Spark takes every name that starts with an underscore or a dot for bookkeeping, and cannot read it."""
+    deepest = max((path.count("/") for path in listed), default=0)
+    for path in paths:
+        folder = Storage(spark, path)
+        below = (f"{'*/' * n}[_.]*" for n in range(max(deepest - folder.uri.count("/"), 2)))
+        for found in (found for pattern in (".", *below) for found in folder.matching(pattern)):
+            if re.search(r"/[_.][^/]*\.csv(\.gz)?$", found, re.IGNORECASE):
+                raise ValueError(f"{found} cannot be read, as its name starts with _ or a dot. Rename it.")
+
+
 def _file_name(path: str) -> str:
     """The name of the file that a URI belongs to: that of its ``file_name=`` folder, or else its own."""
 
@@ -147,45 +163,59 @@ def _file_name(path: str) -> str:
     return f"coalesce(nullif({decoded(decoded(folder))}, ''), {decoded(own)})"
 
 
-def _chain_quote_states(steps: DataFrame, window: str) -> DataFrame:
-    """Extend ``open_if_closed`` and ``open_if_open`` from single steps to all the steps so far.
+def _follow_quotes(lines_per_chunk: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tell whether a cell is ``open`` after each line and ``was_open`` before, and how many records have ``ended``."""
+    for batch in batches:
+        moved = [pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("path", "offset")]
+        cuts = {*range(0, len(batch), lines_per_chunk), *np.flatnonzero(pc.or_(*moved)) + 1, len(batch)}
+        for start, stop in pairwise(sorted(cuts)):
+            chunk = batch[start:stop]
+            columns = [chunk["path"], chunk["offset"], pa.repeat(chunk["line_id"][0], len(chunk))]
+            columns += [chunk["line_id"], chunk["line"]]
+            for starts_open in (False, True):
+                states = _quote_states(chunk, starts_open)
+                columns += [states[1:], states[:-1], np.cumsum(~states[1:])]
+            yield pa.record_batch(columns, [field.split()[0] for field in _LINES.split(",")])
+
 
-    The two say whether a quoted cell is open after a step, if none or one was open before it. A step
-    keeps the state, flips it, or sets it outright, so what counts is the last step that set it and
+def _quote_states(steps: pa.RecordBatch, starts_open: bool) -> np.ndarray:
+    """Return whether a cell is open at the start and after each step.
+
+    A step keeps the state, flips it, or sets it outright, so what counts is the last step that set it and
     the number of flips since.
     """
-    so_far = f"OVER ({window} ROWS UNBOUNDED PRECEDING)"
-    last_set = f"last(if(open_if_closed = open_if_open, open_if_open != flipped, NULL)) IGNORE NULLS {so_far}"
-    return (
-        steps.selectExpr("*", f"count_if(open_if_closed AND NOT open_if_open) {so_far} % 2 = 1 AS flipped")
-        .selectExpr("*", f"{last_set} AS last_set")
-        .selectExpr(
-            "* EXCEPT (open_if_closed, open_if_open, flipped, last_set)",
-            "coalesce(last_set, false) != flipped AS open_if_closed",
-            "coalesce(last_set, true) != flipped AS open_if_open",
-        )
-    )
+    if_closed, if_open = (np.append(starts_open, steps[name]) for name in ("open_if_closed", "open_if_open"))
+    flipped = np.logical_xor.accumulate(if_closed & ~if_open)
+    last_set = np.maximum.accumulate(np.where(if_closed == if_open, np.arange(len(flipped)), 0))
+    return if_open[last_set] ^ flipped[last_set] ^ flipped
 
 
 def _chunk_starts(lines: DataFrame) -> DataFrame:
-    """Return each chunk's ``file_name``, whether it ``starts_open``, and the ``rows_before`` it."""
-    chunks = lines.groupBy("chunk").agg(
+    """Return each chunk's ``file_name``, ``chunk_no``, whether it ``starts_open``, and the ``rows_before`` it.
+
+    Chunks are chained like the steps of ``_quote_states``. Shorter paths come first, so that part 99999
+    precedes part 100000.
+    """
+    chunks = lines.groupBy("path", "offset", "first_line").agg(
         *exprs(
-            "max_by(open_if_closed, line_id) AS open_if_closed",
-            "max_by(open_if_open, line_id) AS open_if_open",
+            "max_by(open_if_closed, line_id) AS if_closed",
+            "max_by(open_if_open, line_id) AS if_open",
             "max(ended_if_closed) AS ended_if_closed",
             "max(ended_if_open) AS ended_if_open",
         )
     )
-    window = "PARTITION BY file_name ORDER BY chunk"
-    ended = "if(starts_open, ended_if_open, ended_if_closed)"
+    before = """OVER (PARTITION BY file_name ORDER BY length(path), path, offset, first_line
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    last_set = f"last(if(if_closed = if_open, if_open != flipped, NULL)) IGNORE NULLS {before}"
     return (
-        _chain_quote_states(chunks.selectExpr("*", f"{_file_name('chunk.path')} AS file_name"), window)
-        .selectExpr("*", f"lag(open_if_closed, 1, false) OVER ({window}) AS starts_open")
+        chunks.selectExpr("*", f"{_file_name('path')} AS file_name")
+        .selectExpr("*", f"count_if(if_closed AND NOT if_open) {before} % 2 = 1 AS flipped")
+        .selectExpr("*", f"coalesce({last_set}, false) != flipped AS starts_open")
         .selectExpr(
-            "chunk",
+            "first_line",
             "file_name",
             "starts_open",
-            f"sum({ended}) OVER ({window} ROWS UNBOUNDED PRECEDING) - {ended} AS rows_before",
+            f"count(*) {before} AS chunk_no",
+            f"coalesce(sum(if(starts_open, ended_if_open, ended_if_closed)) {before}, 0) AS rows_before",
         )
     )

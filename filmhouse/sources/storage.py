@@ -42,6 +42,10 @@ class Storage:
         """Create an empty file in the folder; it is an error if the name is taken."""
         self._files.create(self._path(self._folder, name), False).close()
 
+    def matching(self, pattern: str) -> list[str]:
+        """Return the paths that a glob pattern matches, counted from this folder, whose own path may be a pattern."""
+        return [entry.getPath().toString() for entry in self._files.globStatus(self._path(self._folder, pattern)) or []]
+
     def names(self) -> list[str]:
         """Return the sorted names of the folder's entries, none if it does not exist."""
         if not self._files.exists(self._folder):

@@ -41,7 +41,7 @@ CELLS = {
 }
 HEADERS = {
     "full.csv.gz": list(CELLS),
-    "_Partial 100%.csv": [" title ", "tag,line", "id\t"],
+    "_Partial 100%.csv": [" title ", "tag,\r\nline\rend", "id\t"],
     "año/ids.csv": ["id"],
     "no id.csv": ["ID", "title"],
     "twice.csv.gz": ["id", "title", "title"],
