@@ -92,11 +92,12 @@ def delete_together(catalog: Catalog, conditions: Mapping[str, str]) -> dict[str
 
     def rewrite(spec: TableSpec) -> None:
         table = catalog.table(spec.name)
-        kept = table.read().where(f"({conditions.get(spec.name, 'false')}) IS NOT TRUE")
+        stored = table.read()
+        kept = stored.where(f"({conditions.get(spec.name, 'false')}) IS NOT TRUE")
         for column, parent in spec.parents.items():
             if parent in shrinking:
                 gone = deleted[parent].selectExpr(f"id AS {column}")
-                kept = lookup_join(kept, gone, [column], "left_anti", like=table.read())
+                kept = lookup_join(kept, gone, [column], "left_anti", like=stored)
         table.replace(kept)
 
     # Links go first, so that a job that stops half-way leaves no orphans and can be run again.

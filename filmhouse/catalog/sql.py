@@ -71,7 +71,7 @@ class SqlGateway:
             self._session.sql(f"({statement}\n)")
             result = self._session.sql(statement)
         except ParseException as error:
-            raise Refused("Only a single query can be run.") from error
+            raise Refused(f"The text is not a single valid query: {error.getMessage().strip()}") from error
         except AnalysisException as error:
             verdict = Unanswerable if (error.getCondition() or "").startswith(_UNKNOWN_NAME) else Refused
             raise verdict(error.getMessage()) from error

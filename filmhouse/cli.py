@@ -19,6 +19,7 @@ from filmhouse.catalog.films import Films
 from filmhouse.catalog.schema import TABLES
 from filmhouse.catalog.sql import Refused, SqlGateway, Unanswerable
 from filmhouse.catalog.store import Catalog
+from filmhouse.charts.from_sql import SqlCharts
 from filmhouse.enrichment.job import Enrichment, stored_records
 from filmhouse.enrichment.services import LiveService, RecordedService, http_client
 from filmhouse.ingest.actors import load_person_records, person_records
@@ -32,11 +33,14 @@ from filmhouse.session import build_session
 from filmhouse.sources.datasets import read_table, read_tables
 from filmhouse.sources.id_files import UnusableIds, read_ids
 from filmhouse.sources.json_lines import write_json_lines
+from filmhouse.sources.table import WriteConflict
 from filmhouse.streaming.feed import Feed
 from filmhouse.streaming.jobs import start_credit_load, start_movie_load
+from filmhouse.workspace import publish_report
 
 # The environment variable with the bearer token for the person service.
 TOKEN_VARIABLE = "PERSON_SERVICE_TOKEN"
+# Every result that can be longer is stored whole; the terminal gets a preview.
 SHOWN_ROWS = 50
 
 _STREAMS = {"movies": start_movie_load, "credits": start_credit_load}
@@ -51,7 +55,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("filmhouse").setLevel(logging.INFO)
     try:
         result = args.command(SparkSession.getActiveSession() or build_session(), args)
-    except (ConstraintViolation, Refused, Unanswerable, UnusableIds, TimeoutError) as error:
+    except (ConstraintViolation, Refused, Unanswerable, UnusableIds, WriteConflict, TimeoutError) as error:
         print(f"{type(error).__name__}: {error}", file=sys.stderr)
         return 1
     if isinstance(result, DataFrame):
@@ -84,16 +88,22 @@ def _sanitize(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _load_movies(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Load movie CSV files."""
+    """Load movie CSV files, and store the whole report in the catalogue's folder."""
     catalog, files = Catalog(spark, args.catalog), MovieFiles(spark, args.files)
     if args.quarantine:
-        return files.load_good_rows(catalog).outcomes().groupBy("outcome").count()
-    return files.load(catalog).orderBy("status", "file_name")
+        return _summary(files.load_good_rows(catalog).outcomes(), "load-movies", catalog, "outcome")
+    return _summary(files.load(catalog), "load-movies", catalog, "status")
 
 
 def _load_credits(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Load CSV files of movie and actor ids."""
-    return load_credit_files(Catalog(spark, args.catalog), args.files).orderBy("ok", "file_name")
+    """Load CSV files of movie and actor ids, and store the whole report in the catalogue's folder."""
+    catalog = Catalog(spark, args.catalog)
+    return _summary(load_credit_files(catalog, args.files), "load-credits", catalog, "ok")
+
+
+def _summary(report: DataFrame, name: str, catalog: Catalog, verdict: str) -> DataFrame:
+    path = publish_report(report, name, catalog.root)
+    return catalog.spark.read.json(path, report.schema).groupBy(verdict).count()
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -101,7 +111,9 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     catalog = Catalog(spark, args.catalog)
     movies, replies, credits = read_tables(spark, args.data_dir, "movie_staging", "person_replies", "cast_staging")
     refresh(catalog, movies, person_records(replies), credits, args.today)
-    return quarantine_causes(catalog).orderBy("n_rows", ascending=False)
+    causes = quarantine_causes(catalog).orderBy("n_rows", ascending=False)
+    publish_report(causes, "refresh", catalog.root)
+    return causes
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -156,6 +168,11 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return SqlGateway(Catalog(spark, args.catalog)).export(args.text, args.output, args.seconds)
 
 
+def _chart(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run one read-only query and write the points of the charts that a goal asks for as JSON lines."""
+    return write_json_lines(SqlCharts(Catalog(spark, args.catalog)).draw(args.text, args.goal), args.output)
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write each movie with its genres and cast as a JSON document."""
     return write_json_lines(movie_documents(Films(Catalog(spark, args.catalog).read)), args.output)
@@ -165,7 +182,7 @@ def _answer(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Answer a Parquet table of questions, and write the answers as JSON lines."""
     answers = chart_answers if args.charts else text_answers
     films = Films(Catalog(spark, args.catalog).read)
-    return write_json_lines(answers(spark.read.parquet(args.questions), films, args.today), args.output)
+    return write_json_lines(answers(spark.read.parquet(args.questions), films), args.output)
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -212,7 +229,7 @@ def _parser() -> argparse.ArgumentParser:
     service = enrich.add_mutually_exclusive_group(required=True)
     service.add_argument("--url", help=f"a URL in which {{id}} stands for the id; the token is ${TOKEN_VARIABLE}")
     service.add_argument("--replies", help="Parquet data with recorded replies")
-    enrich.add_argument("--waves", type=int, default=1, help="store the records in this many steps")
+    enrich.add_argument("--waves", type=int, help="store the records in this many steps, not as the service asks")
     enrich.add_argument("--seconds", type=float, help="start no further wave after this time")
     enrich.add_argument("--retry-errors", action="store_true", help="then look up the failed ids once more")
     add("curate", _curate, "catalog", "records")
@@ -224,6 +241,7 @@ def _parser() -> argparse.ArgumentParser:
     add("delete", _delete, "catalog", "table").add_argument("--where", required=True)
 
     add("sql", _sql, "catalog", "text", "output").add_argument("--seconds", type=float, help="the time limit")
+    add("chart", _chart, "catalog", "text", "goal", "output")
     add("export", _export, "catalog", "output")
     answer = add("answer", _answer, "catalog", "questions", "output")
     answer.add_argument("--charts", action="store_true", help="give chart data instead of prose")

@@ -3,7 +3,7 @@
 Each write goes to a new folder under ``data/``, and counts only once an empty file under
 ``commits/`` names it. So a job that dies half-way leaves the table as it was, a table can be
 rewritten from its own rows, and a DataFrame keeps seeing the rows it was opened on. Nothing is ever
-overwritten or removed. A table has one writer at a time.
+overwritten or removed. A rewrite fails if another writer has committed since the rows were read.
 """
 
 from __future__ import annotations
@@ -21,6 +21,10 @@ from filmhouse.workspace import write_parquet
 APPEND, REPLACE, DROP = "append", "replace", "drop"
 
 
+class WriteConflict(RuntimeError):
+    """Another writer changed the table during a rewrite. The rewrite has no effect and can be run again."""
+
+
 def ddl(columns: Mapping[str, str]) -> str:
     """Return a mapping of column names to types as a schema string."""
     return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
@@ -48,17 +52,11 @@ class Table:
         self._origin = origin
         self._write_options = write_options
         self._commits = Storage(spark, f"{self.path}/commits")
+        self._n_commits_known: int | None = None
 
     def folders(self) -> list[str]:
         """Return the Parquet folders that hold the current rows."""
-        current = [self._origin] if self._origin else []
-        for commit in self._commits.names():
-            _, action, name = commit.split("-")
-            if action != APPEND:
-                current = []
-            if action != DROP:
-                current.append(f"{self.path}/data/{name}")
-        return current
+        return self._folders_after(self._commits.names())
 
     def unused_folders(self) -> list[str]:
         """Return the folders of replaced, empty and unfinished writes, for a retention job to remove."""
@@ -71,7 +69,9 @@ class Table:
 
     def read(self) -> DataFrame:
         """Return the current rows; later writes do not affect the result."""
-        folders = self.folders()
+        commits = self._commits.names()
+        self._n_commits_known = len(commits)
+        folders = self._folders_after(commits)
         return self.spark.read.schema(ddl(self.columns)).parquet(*folders) if folders else self._no_rows()
 
     def create(self) -> None:
@@ -88,7 +88,10 @@ class Table:
         return self._write(rows, APPEND)
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows``, which may be derived from the table itself, the whole table, and return them."""
+        """Make ``rows``, which may be derived from the table itself, the whole table, and return them.
+
+        Raises ``WriteConflict`` rather than lose what others have written since this object's last ``read``.
+        """
         return self._write(rows, REPLACE)
 
     def compact(self, *sort_by: str) -> None:
@@ -117,6 +120,16 @@ class Table:
             )
         )
 
+    def _folders_after(self, commits: Sequence[str]) -> list[str]:
+        current = [self._origin] if self._origin else []
+        for commit in commits:
+            _, action, name = commit.split("-")
+            if action != APPEND:
+                current = []
+            if action != DROP:
+                current.append(f"{self.path}/data/{name}")
+        return current
+
     def _no_rows(self) -> DataFrame:
         return self.conform(self.spark.range(0).select()).limit(0)
 
@@ -128,4 +141,9 @@ class Table:
         return written
 
     def _commit(self, action: str, name: str) -> None:
-        self._commits.touch(f"{len(self._commits.names()):010d}-{action}-{name}")
+        n_commits = len(self._commits.names())
+        if self._n_commits_known == n_commits:
+            self._n_commits_known += 1
+        elif action == REPLACE and self._n_commits_known is not None:
+            raise WriteConflict(f"{self.path} has changed since it was read.")
+        self._commits.touch(f"{n_commits:010d}-{action}-{name}")

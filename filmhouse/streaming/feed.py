@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from filmhouse.sources.datasets import RAW_INPUTS
 from filmhouse.sources.table import ddl
+from filmhouse.workspace import passing_scratch
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
@@ -39,11 +40,19 @@ class Feed:
         )
 
     def start(self, rows: DataFrame, store: Callable[[DataFrame], object], mode: str = "append") -> StreamingQuery:
-        """Pass each batch of ``rows`` to ``store``, which may see the last batch again after a failure."""
+        """Pass each batch of ``rows`` to ``store``, which may see the last batch again after a failure.
+
+        The scratch data of a batch goes when the batch ends.
+        """
+
+        def store_batch(batch: DataFrame, _: int) -> None:
+            with passing_scratch(rows.sparkSession):
+                store(batch)
+
         writer = rows.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
         if not self.keep_running:
             writer = writer.trigger(availableNow=True)
-        writer = writer.foreachBatch(lambda batch, _: store(batch))
+        writer = writer.foreachBatch(store_batch)
         if self.state_partitions is None:
             return writer.start()
         # A query copies the session's settings when it starts.

@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from datetime import UTC, datetime
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -94,9 +95,13 @@ def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) ->
         spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleanup)
 
 
-def publish_report(report: DataFrame, name: str) -> str:
-    """Write a job's side report as JSON lines to scratch space, log where it is, and return that path."""
-    path = scratch_path(report.sparkSession, name)
+def publish_report(report: DataFrame, name: str, folder: str | None = None) -> str:
+    """Store a job's whole report as JSON lines, log where it is, and return that path.
+
+    It goes to a new subfolder of ``reports`` in ``folder``, or in the shared folder, and outlasts the run.
+    """
+    stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    path = f"{folder or shared_folder(report.sparkSession)}/reports/{name}-{stamp}"
     report.write.json(path, ignoreNullFields=False)
     _log.info("The report %s is at %s", name, path)
     return path

@@ -158,6 +158,11 @@ def test_anything_but_one_query_is_refused(gateway, text):
     assert gateway.query("TABLE genres").columns == ["id", "name"]
 
 
+def test_a_refusal_gives_the_parsers_reason(gateway):
+    with pytest.raises(Refused, match='Unsupported data type "TEXT"'):
+        gateway.query("SELECT id::text FROM genres")
+
+
 def test_export_keeps_columns_that_share_a_name(gateway, tmp_path):
     result = gateway.export("SELECT a.name, g.name FROM actors a, genres g WHERE a.id = 10", f"{tmp_path}/out")
     assert result.first().asDict() == {"name": "Ada", "name_2": "Drama"}

@@ -22,6 +22,7 @@ def test_from_an_empty_catalogue_to_a_query(spark, odd_dir, tmp_path, capsys):
         ["update", root, "movies", "--set", "runtime", "NULL", "--where", "runtime = 0"],
         ["delete", root, "movies", "--where", "id = 1"],
         ["sql", root, query, f"{tmp_path}/result"],
+        ["chart", root, "SELECT * FROM movies", "how many movies", f"{tmp_path}/chart"],
     ):
         assert main(command) == 0
     lines = [line for part in tmp_path.glob("result/part-*") for line in part.read_text().splitlines()]
@@ -29,3 +30,12 @@ def test_from_an_empty_catalogue_to_a_query(spark, odd_dir, tmp_path, capsys):
 
     assert main(["sql", root, "DELETE FROM movies", f"{tmp_path}/refused"]) == 1
     assert "Refused" in capsys.readouterr().err
+
+
+def test_a_load_stores_the_outcome_of_every_file(spark, tmp_path):
+    for n in range(60):
+        (tmp_path / f"{n}.csv").write_text(f"id,title\n{n},Film\n")
+    assert main(["load-movies", f"{tmp_path}/catalog", f"{tmp_path}/*.csv"]) == 0
+    parts = tmp_path.glob("catalog/reports/load-movies-*/part-*")
+    reported = [json.loads(line)["file_name"] for part in parts for line in part.read_text().splitlines()]
+    assert sorted(reported) == sorted(f"{n}.csv" for n in range(60))

@@ -12,20 +12,21 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from filmhouse.enrichment.id_requests import id_lists, listed_ids
 from filmhouse.sources import database
 from filmhouse.sources.csv_files import CsvFiles, join_cells, write_records
 from filmhouse.sources.database import Database, unused_table_name
 from filmhouse.sources.id_files import UnusableIds, first_seen, read_ids
 from filmhouse.sources.json_lines import write_json_lines
-from filmhouse.sources.table import Table
-from filmhouse.workspace import materialize, shared_folder
-from tests.support import frame, largest_task_share, rows_of, settings
+from filmhouse.sources.table import Table, WriteConflict
+from filmhouse.workspace import materialize, materialize_outcome, shared_folder, side_by_side
+from tests.support import frame, largest_task_share, physical_plan, rows_of, settings
 
 
 def test_csv_records_equal_pythons_across_splits_and_chunks(spark, tmp_path):
     rng = random.Random(3)
     texts = {
-        name: "h1,h2\n" + "".join(rng.choices(['"', '""', ",", ",", "\n", "\n", "a", "é ", "\\", "#"], k=1500)) + "z"
+        name: "h1,h2\n" + "".join(rng.choices(['"', '""', ",", ",", "\n", "\r", "a", "é ", "\\", "#"], k=1500)) + "z"
         for name in ("a b+%.csv", "plain.csv", "zipped.csv.gz")
     }
     for name, text in texts.items():
@@ -33,7 +34,7 @@ def test_csv_records_equal_pythons_across_splits_and_chunks(spark, tmp_path):
     expected = [
         (name, row_no, cells or [""])
         for name, text in texts.items()
-        for row_no, cells in enumerate(csv.reader(io.StringIO(text)))
+        for row_no, cells in enumerate(csv.reader(io.StringIO(text, newline="")))
     ]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         assert rows_of(CsvFiles(spark, str(tmp_path), lines_per_chunk=7).records()) == expected
@@ -44,7 +45,7 @@ def test_csv_line_ends_byte_order_mark_and_empty_file(spark, tmp_path):
     (tmp_path / "empty.csv").touch()
     files = CsvFiles(spark, str(tmp_path))
     assert rows_of(files.names()) == [("dos.csv",), ("empty.csv",)]
-    assert [row[2] for row in rows_of(files.records())] == [["id", "t"], ["1", "a\nb"], ["2", "\x00"], ["3", "c"]]
+    assert [row[2] for row in rows_of(files.records())] == [["id", "t"], ["1", "a\r\nb"], ["2", "\x00"], ["3", "c"]]
 
 
 def test_two_csv_files_with_one_name_are_refused(spark, tmp_path):
@@ -55,6 +56,20 @@ def test_two_csv_files_with_one_name_are_refused(spark, tmp_path):
         CsvFiles(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("pattern", ["", "/*", "/late/*.csv"])
+def test_a_csv_file_that_spark_would_hide_is_not_passed_over(spark, tmp_path, pattern):
+    (tmp_path / "late").mkdir()
+    for name in ("a.csv", "_SUCCESS", "late/c.csv", "late/_b.csv"):
+        (tmp_path / name).write_text("id\n1\n")
+    with pytest.raises(ValueError, match="_b.csv cannot be read"):
+        CsvFiles(spark, f"{tmp_path}{pattern}")
+
+
+def test_csv_lines_are_numbered_without_a_shuffle(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id\n1\n")
+    assert "Exchange" not in physical_plan(CsvFiles(spark, str(tmp_path))._lines())
+
+
 def test_csv_written_in_parts_reads_back(spark, tmp_path):
     records = [(name, n, [str(n), 'a,"b"\nc', ""]) for name in ("in/a:b 100%.csv", "c.csv") for n in range(25)]
     rows = frame(spark, "file_name string, row_no bigint, cells array<string>", records)
@@ -97,6 +112,28 @@ def test_a_failed_write_changes_no_table(spark, tmp_path):
     assert rows_of(Table(spark, str(tmp_path), {"id": "bigint"}).read()) == [(0,), (1,)]
 
 
+def test_a_rewrite_does_not_lose_another_writers_append(spark, tmp_path):
+    one, other = (Table(spark, str(tmp_path), {"id": "bigint"}) for _ in range(2))
+    one.append(spark.range(1))
+    changed = one.read().selectExpr("id + 10 AS id")
+    other.append(spark.range(1, 2))
+    with pytest.raises(WriteConflict):
+        one.replace(changed)
+    assert rows_of(one.replace(one.read().selectExpr("id + 10 AS id"))) == [(10,), (11,)]
+
+
+def test_only_the_outcome_of_many_steps_stays_on_disk(spark):
+    files = []
+
+    def steps():
+        (first,) = side_by_side(spark, lambda: materialize(spark.range(3)))
+        files.extend(first.inputFiles())
+        return first.where("id > 0")
+
+    assert rows_of(materialize_outcome(spark, steps)) == [(1,), (2,)]
+    assert files and not any(Path(file.removeprefix("file:")).exists() for file in files)
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert shared_folder(spark).removeprefix("file:") in file
@@ -110,6 +147,28 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_eleven_million_json_ids_are_read_by_several_tasks(spark, tmp_path):
+    ids = random.Random(4).sample(range(10**11, 10**12), 1100)
+    path = tmp_path / "ids.json"
+    path.write_text(json.dumps([actor_id for actor_id in ids for _ in range(10_000)]))
+    assert path.stat().st_size > 128 << 20
+
+    from_file = read_ids(spark, path=str(path))
+    assert len(from_file.inputFiles()) > 1
+    assert rows_of(first_seen(from_file), "item_no", "actor_id") == list(enumerate(ids))
+    text = spark.read.text(str(path), wholetext=True)
+    request = text.selectExpr("1L AS request_id", "'ids.json' AS file_key", "value AS file_text")
+    lists = materialize(id_lists(request.unionByName(frame(spark, "enrich_requests", []), allowMissingColumns=True)))
+    assert rows_of(listed_ids(lists), "item_no", "actor_id") == list(enumerate(ids))
+
+
+@pytest.mark.parametrize("text", ["[1],", "[1],[2]", "[1,]", "[,1]", "1,2", "[[1]]", '["1,2"]', "[01]"])
+def test_commas_do_not_make_an_array(spark, tmp_path, text):
+    (tmp_path / "ids.json").write_text(text)
+    with pytest.raises(UnusableIds, match="not a JSON array"):
+        read_ids(spark, path=f"{tmp_path}/ids.json")
+
+
 def test_ids_keep_their_first_seen_order(spark, tmp_path):
     (tmp_path / "ids.json").write_text('[3, "7", null,\n 3, 5.9]')
     pq.write_table(pa.table({"any name": [3, 7, None, 3, 5], "other": [0] * 5}), tmp_path / "ids.parquet")

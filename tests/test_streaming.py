@@ -1,6 +1,7 @@
 """Each streaming job, restarted and made to repeat a batch, against the result of one batch run."""
 
 import shutil
+from pathlib import Path
 
 import pyarrow.parquet as pq
 
@@ -13,6 +14,7 @@ from filmhouse.prediction.serving import score_requests
 from filmhouse.sources.datasets import dataset_path, read_table
 from filmhouse.streaming import jobs
 from filmhouse.streaming.feed import Feed
+from filmhouse.workspace import materialize
 from tests.support import assert_same_rows, duck, rows_of
 
 
@@ -33,6 +35,16 @@ def feed_with_a_failure(source, folder, start):
     assert [progress.batchId for progress in query.recentProgress if "addBatch" in progress.durationMs] == [1]
 
 
+def test_a_batch_leaves_no_scratch_data(spark, odd_dir, tmp_path):
+    files = []
+
+    def start(feed):
+        return feed.start(feed.read(spark, "questions"), lambda batch: files.extend(materialize(batch).inputFiles()))
+
+    feed_with_a_failure(dataset_path(odd_dir, "questions"), tmp_path, start)
+    assert files and not any(Path(file.removeprefix("file:")).parent.exists() for file in files)
+
+
 def test_movies(spark, odd_dir, tmp_path):
     catalog = Catalog.copy_of(spark, odd_dir)
     source = dataset_path(odd_dir, "movie_staging")
