@@ -22,8 +22,8 @@ def filmographies(films: Films) -> DataFrame:
 
 
 def career_progress(films: Films, recent: int = 5) -> DataFrame:
-    """Return, at each dated credit, the actor's revenue so far and mean vote over the last ``recent`` films."""
-    credits = films.with_movie(films.credits, "release_date", "revenue", "int(vote_average * 10) AS tenths")
+    """Return, at each distinct dated credit, the actor's revenue so far and mean vote of the ``recent`` films."""
+    credits = films.with_movie(films.credits.distinct(), "release_date", "revenue", "int(vote_average * 10) AS tenths")
     progress = running_totals(
         materialize(credits.where("release_date IS NOT NULL")),
         ["actor_id"],

@@ -75,7 +75,7 @@ WITH {CREDITED_MOVIES}
 SELECT actor_id, id AS movie_id, release_date,
        (sum(coalesce(revenue, 0)) OVER (career ROWS UNBOUNDED PRECEDING))::BIGINT AS running_revenue,
        avg(vote_average) OVER (career ROWS 4 PRECEDING) AS moving_vote
-FROM credited_movies WHERE release_date IS NOT NULL
+FROM (SELECT DISTINCT * FROM credited_movies) WHERE release_date IS NOT NULL
 WINDOW career AS (PARTITION BY actor_id ORDER BY release_date, id)
 """
 
