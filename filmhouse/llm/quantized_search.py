@@ -50,7 +50,8 @@ def nearest_neighbours(
     padded with zeros, other columns are ignored, and an empty side gives no rows.
     """
     sides = (usable_vectors(rows, id_column, vector_column) for rows in (queries, candidates))
-    return search_tiles(*(side.where("exists(vector, x -> x != 0)") for side in sides), k, _search, "double", block_rows)
+    nonzero = (side.where("exists(vector, x -> x != 0)") for side in sides)
+    return search_tiles(*nonzero, k, _search, "double", block_rows)
 
 
 def quantize(matrix: np.ndarray) -> Quantized:

@@ -131,20 +131,21 @@ def _repeated_windows(suffixes: DataFrame, ranks: DataFrame, window: Window, max
         "substring(context, 1, lead) AS before",
         f"substring(context, lead + {window.depth + 1}) AS after",
     ).join(ranks.selectExpr("*", "rank AS cell"), "suffix")
-    found, width = [], _FAN_OUT ** -(-window.flanks.bit_length() // 2)
+    reach = ("suffix", f"{window.flanks} - length(after) AS nearest", "length(before) AS farthest")
+    compare = partial(_compare_flanks, window.flanks)
+    found, width = [], 1 << window.flanks.bit_length()
     while True:
         counted = exprs("sum(copies) AS copies", "min(suffix) AS suffix")
         variants = materialize(flanked.groupBy("cell", "rank", "before", "after").agg(*counted))
-        reaches = flanked.selectExpr("suffix", f"{window.flanks} - length(after) AS nearest", "length(before) AS farthest")
-        alone = variants.where("copies = 1").selectExpr("suffix", "length(before) AS farthest")
-        found.append(reaches.join(alone, ["suffix", "farthest"], "left_anti"))
+        alone = variants.where("copies = 1").selectExpr(*reach)
+        found.append(flanked.selectExpr(*reach).join(alone, ["suffix", "farthest"], "left_anti"))
 
         crowded = materialize(variants.groupBy("cell").count().where(f"count > {max_variants}").select("cell"))
         roomy = lookup_join(variants, crowded, ["cell"], "left_anti").repartition("cell").sortWithinPartitions("cell")
-        found.append(roomy.mapInArrow(partial(_compare_flanks, window.flanks), "suffix long, nearest int, farthest int"))
+        found.append(roomy.mapInArrow(compare, "suffix long, nearest int, farthest int"))
         if width == 1 or crowded.isEmpty():
             return reduce(DataFrame.unionByName, found)
-        width //= _FAN_OUT
+        width = max(width // _FAN_OUT, 1)
         flanked = _split(lookup_join(variants, crowded, ["cell"], "left_semi"), window.flanks, width)
 
 

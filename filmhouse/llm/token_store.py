@@ -168,8 +168,9 @@ class TokenStore:
                     raise ValueError(f"{name} was not written with this store's dictionary.")
                 for run in runs:
                     lengths = run["length"].to_numpy()
-                    data = np.frombuffer(file.read_at(lengths.sum(), run["offset"][0].as_py()), np.uint8)
-                    ids = (np.frombuffer(unpack(frame), self.id_type) for frame in Ragged.of_sizes(data, lengths).rows())
+                    data = file.read_at(lengths.sum(), run["offset"][0].as_py())
+                    frames = Ragged.of_sizes(np.frombuffer(data, np.uint8), lengths)
+                    ids = (np.frombuffer(unpack(frame), self.id_type) for frame in frames.rows())
                     starts = shard_starts[run["shard"].to_numpy()] + run["first_token"].to_numpy()
                     widened = [row.astype("<u4").tobytes() for row in ids]
                     yield pa.record_batch({"doc_id": run["doc_id"], "start": starts, "ids": widened})

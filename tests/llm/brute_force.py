@@ -1,9 +1,18 @@
-"""Plain, slow statements of what the deduplication operators must find."""
+"""Plain, slow statements of what the operators must find."""
 
 from __future__ import annotations
 
+import base64
 from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import cache
+from pathlib import Path
+
+import tiktoken
+from tokenizers import Tokenizer
+
+from filmhouse.llm.byte_bpe import GPT2_PATTERN
+from filmhouse.llm.plans import BYTE_RANKS, tokenizer_file
 
 
 def shingle_set(text: str | None, width: int) -> frozenset[tuple[bytes, ...]]:
@@ -44,3 +53,30 @@ def spans_by_all_windows(texts: Sequence[str | None], length: int) -> list[list[
                 spans.append((first, start + length))
         found.append(spans)
     return found
+
+
+def without_spans(text: str | None, spans: Sequence[tuple[int, int]]) -> bytes:
+    data = bytearray((text or "").encode())
+    for start, stop in reversed(spans):
+        del data[start:stop]
+    return bytes(data)
+
+
+def library_encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
+    return tiktoken.Encoding("test", pat_str=GPT2_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+@cache
+def multilingual_encoding() -> tiktoken.Encoding:
+    lines = map(bytes.split, Path(tokenizer_file(BYTE_RANKS)).read_bytes().splitlines())
+    return library_encoding({base64.b64decode(token): int(rank) for token, rank in lines})
+
+
+def stored_by_the_library(name: str, end_id: int, rows: Iterable[tuple[int | None, str | None]]) -> list[tuple]:
+    """Return the number of earlier ids, the id and the token ids of each row, encoding every text in one call."""
+    tokenizer, start, found = Tokenizer.from_file(tokenizer_file(name)), 0, []
+    for doc_id, text in rows:
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id]
+        found.append((start, doc_id, ids))
+        start += len(ids)
+    return found

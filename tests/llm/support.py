@@ -42,7 +42,7 @@ def with_clashing_columns(rows: DataFrame, *names: str) -> DataFrame:
     return rows.selectExpr("*", *(f"'own' AS `{name}`" for name in names))
 
 
-def assert_gradients(weights: Weights, gradients: Weights, predict: Callable[[], np.ndarray], labels: np.ndarray) -> None:
+def assert_gradients(weights: Weights, gradients: Weights, predict: Callable, labels: np.ndarray) -> None:
     """Compare the gradients of the mean logistic loss with its slope along a random direction."""
     rng, step = np.random.default_rng(0), 1e-6
     for name, values in weights.items():
@@ -51,4 +51,5 @@ def assert_gradients(weights: Weights, gradients: Weights, predict: Callable[[],
             values += sign * step * direction
             losses.append(-np.log(np.where(labels == 1, predict(), 1 - predict())).mean())
             values -= sign * step * direction
-        assert (gradients[name] * direction).sum() == pytest.approx((losses[0] - losses[1]) / (2 * step), rel=1e-4), name
+        slope = (losses[0] - losses[1]) / (2 * step)
+        assert (gradients[name] * direction).sum() == pytest.approx(slope, rel=1e-4), name

@@ -1,35 +1,22 @@
 """The rank-queue tokenizer against the tiktoken library."""
 
-import base64
 import random
-from functools import cache
-from pathlib import Path
 
 import pyarrow as pa
 import pytest
-import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from filmhouse.llm import piece_memo
-from filmhouse.llm.byte_bpe import GPT2_PATTERN, ByteBpe, Merger, RankQueue
-from filmhouse.llm.plans import BYTE_RANKS, byte_bpe, tokenizer_file
+from filmhouse.llm.byte_bpe import ByteBpe, Merger, RankQueue
+from filmhouse.llm.plans import byte_bpe
+from tests.llm.brute_force import library_encoding, multilingual_encoding
 from tests.llm.support import ODD_TEXTS, documents, random_words, with_clashing_columns
 from tests.support import frame
 
 SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
 
 
-def library_encoding(ranks):
-    return tiktoken.Encoding("test", pat_str=GPT2_PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-
-@cache
-def multilingual_encoding():
-    lines = map(bytes.split, Path(tokenizer_file(BYTE_RANKS)).read_bytes().splitlines())
-    return library_encoding({base64.b64decode(token): int(rank) for token, rank in lines})
-
-
 def test_ids_equal_the_library_and_decode_to_the_text(spark):
     rng = random.Random(1)
     signs = "ab 'st\n\t\r1٣.é́漢😀\x1c\x1f\x85\xa0 ᠎​"

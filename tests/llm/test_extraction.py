@@ -23,7 +23,8 @@ PAGES = {
         f"<body class='has-sidebar'><header><h1>The Gazette</h1></header><nav>{LINKS}</nav>"
         f"<div id=cookieBanner><p>We use cookies to improve this site.</p></div><main><article>{STORY}</article>"
         f"<section class=comments><h2>Comments</h2><article>{REMARK}</article></section></main>"
-        f"<aside><h3>More</h3>{REMARK}</aside><form><label>Email</label><button>Go</button></form><footer>2025</footer>",
+        f"<aside><h3>More</h3>{REMARK}</aside><form><label>Email</label><button>Go</button></form>"
+        "<footer>2025</footer>",
         TOLD,
     ),
     "furniture within the article": (
@@ -37,7 +38,7 @@ PAGES = {
     "no declarations at all": (f"<div>{LINKS}</div><div>{STORY}</div><div><a href=/x>Imprint</a></div>", TOLD),
     "classes only": (f"<div class=menu>{LINKS}</div><div id=content>{STORY}</div><div class=sidebar>{REMARK}", TOLD),
     "wrapped in a form": (f"<form><nav>{LINKS}</nav><article>{STORY}</article></form>", TOLD),
-    "short blocks": ("<article><h2>Ports</h2><ul><li>One<li>Two</ul><table><tr><td>3<td>4</table>", "Ports One Two 3 4"),
+    "short": ("<article><h2>Ports</h2><ul><li>One<li>Two</ul><table><tr><td>3<td>4</table>", "Ports One Two 3 4"),
     "very long": (f"<nav>{LINKS}</nav><article>{STORY * 3000}</article><footer>End", " ".join([TOLD] * 3000)),
     "only furniture": (f"<nav>{LINKS}</nav><footer>{REMARK}</footer>", ""),
     "empty": ("", ""),

@@ -82,7 +82,7 @@ def test_a_large_family_and_a_common_passage_need_few_comparisons(spark, monkeyp
 
 def test_one_of_each_group_stays_with_its_columns(spark):
     text = " ".join(random_words(random.Random(4), 50))
-    rows = [(9, text), (2**62, text), (5, f"{text} more"), (5, f"{text} more"), (None, text), (1, None), (2, ""), (3, "")]
+    rows = [(9, text), (2**62, text), *[(5, f"{text} more")] * 2, (None, text), (1, None), (2, ""), (3, "")]
     own = ("component_id", "n_shingles", "digest", "_block")
     docs = with_clashing_columns(frame(spark, "doc_id long, text string", rows), *own)
     kept = [(None, text), (1, None), (2, ""), (3, ""), (5, f"{text} more")]

@@ -29,7 +29,8 @@ def test_the_sum_of_squares_equals_the_sum_over_all_pairs():
     expected = []
     for features, values in zip(ROWS.features.rows(), ROWS.features._replace(values=ROWS.values).rows(), strict=True):
         pairs = combinations(zip(features, values, strict=True), 2)
-        expected.append(bias[0] + linear[features] @ values + sum(factors[:, i] @ factors[:, j] * x * y for (i, x), (j, y) in pairs))
+        interactions = sum(factors[:, i] @ factors[:, j] * x * y for (i, x), (j, y) in pairs)
+        expected.append(bias[0] + linear[features] @ values + interactions)
     assert machine.probabilities(ROWS) == pytest.approx(sigmoid(np.array(expected)))
 
 
@@ -52,9 +53,11 @@ def test_an_interaction_of_words_and_metadata_is_learnt(spark):
 def test_odd_rows_are_scored_and_the_fit_ignores_partitioning(spark):
     rng = random.Random(3)
     # The junk is made up for the test.
-    texts = [*ODD_TEXTS, *((" " if n % 3 else "### ").join(random_words(rng, 40)) for n in range(150)), "word " * 300_000]
+    prose_and_junk = [(" " if n % 3 else "### ").join(random_words(rng, 40)) for n in range(150)]
+    texts = [*ODD_TEXTS, *prose_and_junk, "word " * 300_000]
     labels = [(n, int("#" not in (text or ""))) for n, text in enumerate(texts)]
-    labels = frame(spark, LABELS, [*labels, labels[20], (21, 1 - labels[21][1]), (22, None), (None, 1), (999, 0), (23, 7)])
+    odd_labels = [labels[20], (21, 1 - labels[21][1]), (22, None), (None, 1), (999, 0), (23, 7)]
+    labels = frame(spark, LABELS, labels + odd_labels)
     docs = with_clashing_columns(documents(spark, texts), "id", "label", "inputs", "score", "quality")
 
     def scores(rows):

@@ -6,7 +6,7 @@ import pytest
 
 from filmhouse.llm.suffix_dedup import drop_repeated_passages, kept_bytes, rank_suffixes, with_repeated_spans
 from filmhouse.llm.suffix_sample import PIECE_WINDOWS
-from tests.llm.brute_force import spans_by_all_windows
+from tests.llm.brute_force import spans_by_all_windows, without_spans
 from tests.llm.support import ODD_TEXTS, documents, with_clashing_columns
 from tests.support import AS_IF_LARGE, frame, rows_of, settings
 
@@ -43,11 +43,7 @@ def test_spans_equal_those_of_all_windows(spark, length, max_variants, overrides
         found = sorted(marked.select("doc_id", "spans", kept_bytes("text", "spans")).collect())
     expected = spans_by_all_windows(texts, length)
     assert [[tuple(span) for span in spans] for _, spans, _ in found] == expected
-    for text, spans, (_, _, kept) in zip(texts, expected, found, strict=True):
-        data = bytearray((text or "").encode())
-        for start, stop in reversed(spans):
-            del data[start:stop]
-        assert kept == data
+    assert [kept for _, _, kept in found] == list(map(without_spans, texts, expected))
 
 
 def test_ranks_follow_the_order_of_the_suffixes(spark):

@@ -5,10 +5,10 @@ import random
 import numpy as np
 import pytest
 import zstandard
-from tokenizers import Tokenizer
 
 from filmhouse.llm.plans import WORD_TOKENIZER, tokenizer_file
 from filmhouse.llm.token_store import TextEncoder, TokenStore
+from tests.llm.brute_force import stored_by_the_library
 from tests.llm.support import ODD_TEXTS, documents, random_words, with_clashing_columns
 from tests.support import frame, rows_of
 
@@ -18,21 +18,14 @@ def read_back(spark, store, where="true"):
     return [(start, doc_id, np.frombuffer(ids, "<u4").tolist()) for start, doc_id, ids in rows]
 
 
-def expected_rows(name, end_id, rows):
-    tokenizer, start, found = Tokenizer.from_file(tokenizer_file(name)), 0, []
-    for doc_id, text in rows:
-        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id]
-        found.append((start, doc_id, ids))
-        start += len(ids)
-    return found
-
-
 @pytest.fixture(scope="module")
 def encoder(spark):
     return TextEncoder(spark, tokenizer_file(WORD_TOKENIZER), 1, by_word=True)
 
 
-@pytest.mark.parametrize(("name", "end_id", "by_word"), [(WORD_TOKENIZER, 1, True), ("byte_bpe_50k.json", 70_000, False)])
+@pytest.mark.parametrize(
+    ("name", "end_id", "by_word"), [(WORD_TOKENIZER, 1, True), ("byte_bpe_50k.json", 70_000, False)]
+)
 def test_odd_documents_come_back_in_order(spark, tmp_path, name, end_id, by_word):
     rng = random.Random(1)
     rows = [(None, "no id"), (-7, "twice"), (-7, "twice"), *enumerate(ODD_TEXTS)]
@@ -40,7 +33,7 @@ def test_odd_documents_come_back_in_order(spark, tmp_path, name, end_id, by_word
     docs = frame(spark, "doc_id long, text string", rng.sample(rows, len(rows)))
     encoder = TextEncoder(spark, tokenizer_file(name), end_id, by_word=by_word)
     store = TokenStore.write(with_clashing_columns(docs, "shard", "frame"), str(tmp_path / "a b"), encoder, n_shards=3)
-    assert read_back(spark, store) == expected_rows(name, end_id, rows)
+    assert read_back(spark, store) == stored_by_the_library(name, end_id, rows)
 
 
 def test_short_documents_shrink_and_are_read_singly(spark, tmp_path, encoder):
@@ -50,7 +43,7 @@ def test_short_documents_shrink_and_are_read_singly(spark, tmp_path, encoder):
     TokenStore.write(documents(spark, texts), str(tmp_path), encoder)
     store = TokenStore.open(spark, str(tmp_path))
 
-    expected = expected_rows(WORD_TOKENIZER, 1, enumerate(texts))
+    expected = stored_by_the_library(WORD_TOKENIZER, 1, enumerate(texts))
     assert read_back(spark, store, "doc_id IN (3, 4, 9, 1499)") == [expected[n] for n in (3, 4, 9, 1499)]
     without_dictionary = sum(len(zstandard.compress(np.array(ids, "<u2").tobytes())) for _, _, ids in expected)
     assert sum(path.stat().st_size for path in tmp_path.glob("*.bin")) < 0.7 * without_dictionary
