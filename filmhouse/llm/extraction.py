@@ -54,6 +54,7 @@ class BlockLabeller:
         sample = (
             pages.select(valid_text(pages[html_column]).alias("html"))
             .where(f"{drawn} AND octet_length(html) <= {MAX_TRAINING_PAGE_BYTES}")
+            .distinct()
             .orderBy(F.xxhash64("html"))
             .limit(max_pages)
         )
