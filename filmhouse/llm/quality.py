@@ -97,13 +97,13 @@ class QualityModel:
 
     def score(self, text: Column | str = "text") -> Column:
         """How likely a document is good, from 0 to 1. A null text scores as an empty one; null metadata is a value."""
+        machine, means, deviations = self.machine, self.means, self.deviations
 
         def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for inputs in batches:
                 for some in text_portions(inputs.field("text"), _PORTION_BYTES):
                     hashed, statistics = _describe(inputs[some])
-                    rows = _with_statistics(hashed, (statistics - self.means) / self.deviations)
-                    yield pa.array(self.machine.probabilities(rows))
+                    yield pa.array(machine.probabilities(_with_statistics(hashed, (statistics - means) / deviations)))
 
         return F.arrow_udf(scores, "double")(_inputs(text, self.metadata))
 

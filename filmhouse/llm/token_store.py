@@ -21,7 +21,7 @@ import hashlib
 import json
 import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, groupby, pairwise
@@ -156,24 +156,8 @@ class TokenStore:
         ``start`` counts the ids of all earlier documents, and ``ids`` holds little-endian unsigned 32-bit
         numbers. Only the chosen frames are fetched, and neighbouring ones together.
         """
-        return self.index(spark).where(where).mapInArrow(self._read_frames, "doc_id long, start long, ids binary")
-
-    def _read_frames(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unpack = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(self.dictionary)).decompress
-        header, shard_starts = _header(self.dictionary), np.array(self.shard_starts)
-        for name, runs in groupby(_adjacent_frames(batches), lambda run: run["file"][0].as_py()):
-            files, path = _locate(f"{self.uri}/{name}")
-            with files.open_input_file(path) as file:
-                if file.read(len(header)) != header:
-                    raise ValueError(f"{name} was not written with this store's dictionary.")
-                for run in runs:
-                    lengths = run["length"].to_numpy()
-                    data = file.read_at(lengths.sum(), run["offset"][0].as_py())
-                    frames = Ragged.of_sizes(np.frombuffer(data, np.uint8), lengths)
-                    ids = (np.frombuffer(unpack(frame), self.id_type) for frame in frames.rows())
-                    starts = shard_starts[run["shard"].to_numpy()] + run["first_token"].to_numpy()
-                    widened = [row.astype("<u4").tobytes() for row in ids]
-                    yield pa.record_batch({"doc_id": run["doc_id"], "start": starts, "ids": widened})
+        read_frames = partial(_read_frames, self.uri, self.dictionary, self.id_type, np.array(self.shard_starts))
+        return self.index(spark).where(where).mapInArrow(read_frames, "doc_id long, start long, ids binary")
 
 
 def _ids_of(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
@@ -198,7 +182,7 @@ def _train_dictionary(texts: DataFrame, n_docs: int, encoder: TextEncoder) -> by
 def _compress(
     encoder: TextEncoder, dictionary: bytes, last_ids: np.ndarray, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    pack: Callable[[bytes], bytes] = zstandard.ZstdCompressor(
+    pack = zstandard.ZstdCompressor(
         COMPRESSION_LEVEL, zstandard.ZstdCompressionDict(dictionary), write_checksum=True, write_dict_id=False
     ).compress
     for batch in batches:
@@ -230,6 +214,26 @@ def _write_shards(uri: str, header: bytes, batches: Iterable[pa.RecordBatch]) ->
                 yield pa.record_batch({column: part[column] for column in ("doc_id", "shard", "n_tokens")} | places)
 
 
+def _read_frames(
+    uri: str, dictionary: bytes, id_type: str, shard_starts: np.ndarray, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    unpack = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary)).decompress
+    header = _header(dictionary)
+    for name, runs in groupby(_adjacent_frames(batches), lambda run: run["file"][0].as_py()):
+        files, path = _locate(f"{uri}/{name}")
+        with files.open_input_file(path) as file:
+            if file.read(len(header)) != header:
+                raise ValueError(f"{name} was not written with this store's dictionary.")
+            for run in runs:
+                lengths = run["length"].to_numpy()
+                data = file.read_at(lengths.sum(), run["offset"][0].as_py())
+                frames = Ragged.of_sizes(np.frombuffer(data, np.uint8), lengths)
+                ids = (np.frombuffer(unpack(frame), id_type) for frame in frames.rows())
+                starts = shard_starts[run["shard"].to_numpy()] + run["first_token"].to_numpy()
+                widened = [row.astype("<u4").tobytes() for row in ids]
+                yield pa.record_batch({"doc_id": run["doc_id"], "start": starts, "ids": widened})
+
+
 def _adjacent_frames(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut index rows into runs of bounded size whose frames lie back to back in one file."""
     for batch in batches:

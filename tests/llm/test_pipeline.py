@@ -7,10 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from filmhouse.llm.plans import TABLES
 from filmhouse.sources.datasets import dataset_path
 from filmhouse.workspace import materialize
 from tests.llm.brute_force import multilingual_encoding, spans_by_all_windows
-from tests.support import data_folder
+from tests.llm.support import random_words, with_clashing_columns
+from tests.support import data_folder, frame, rows_of
 
 CLEAN, ORIGINAL, COPY, NEAR_COPY, QUOTING, ALSO_QUOTING, JUNK, NULL = range(10_000, 10_008)
 
@@ -62,5 +64,19 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path, plan
     assert sorted((row.doc_id, row.ids) for row in encoded) == expected
 
 
+def test_every_stage_takes_odd_rows_and_clashing_columns(spark):
+    long = " ".join(random_words(random.Random(2), 100_000))
+    rows = [(None,), (1, ""), (2, " \n"), (3, long, None, "a"), (None, "no id"), *[(4, "twice", "en", "a", -1)] * 2]
+    own = ("row", "document", "n_bytes", "copy", "shuffle_key", "spans", "score", "component_id", "ids", "n_tokens")
+    docs = materialize(with_clashing_columns(frame(spark, TABLES["documents"], rows), *own))
+    *kept, encoded = (stage(spark, docs, data_folder("sf0.001")) for _, stage in corpus_pipeline.STAGES)
+
+    assert [result.columns for result in kept] == [docs.columns] * 4
+    given, good, distinct, cut, mixed = (rows_of(result.drop("n_chars")) for result in (docs, *kept))
+    assert set(good) <= set(given) and set(mixed) <= set(given)
+    assert distinct == given[:-1] and cut == given
+    assert rows_of(encoded, "doc_id", "n_tokens > 0") == rows_of(docs, "doc_id", "(text != '') IS TRUE")
+
+
 def test_no_documents_give_no_ids(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], n_given=0)).isEmpty()
