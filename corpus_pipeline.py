@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all that the
-stage before it kept. All but the last return the columns of the documents.
+stage before it kept. All but the last return the columns that they were given, further ones
+included, whatever their names. No documents give no rows at any stage.
 """
 
 from __future__ import annotations
@@ -20,28 +21,40 @@ PASSAGE_BYTES = 240
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier, fitted on the folder's labels, rejects."""
+    """Drop the documents that the quality classifier, fitted on the folder's labels, rejects.
+
+    Only the text counts, and a null one is judged as an empty one. Without labels, all documents stay.
+    """
     return plans.quality_model(spark, sf_dir).keep_good(docs)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    Documents without an id or without words stay, and a repeated row stays once.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage that occurs more than once, and count the characters that are left."""
+    """Cut out every passage that occurs more than once, and count the characters that are left.
+
+    A document that is cut out whole, as a long repeated row is, goes. Null and empty texts stay as they are.
+    """
     return drop_repeated_passages(docs, PASSAGE_BYTES).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source has its target share, in a random order."""
+    """Repeat or leave out documents so that each source has its target share, in a random order.
+
+    A null source is a source of its own, and a null or empty text weighs one byte.
+    """
     boxed = docs.selectExpr("doc_id", "source", "octet_length(text) AS n_bytes", "struct(*) AS document")
     return mix_sources(boxed, plans.mix_recipe(size="n_bytes")).select("document.*")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return the token ids of every row of the mix; a null text has none."""
+    """Return the token ids of every row of the mix, repeated ones too. A null or empty text has none."""
     encoded = docs.select("doc_id", "lang", "source", plans.byte_bpe(spark).encode("text").alias("ids"))
     return encoded.selectExpr("*", "bigint(size(ids)) AS n_tokens")
 
