@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import chdir
 
 import pytest
 from pyspark.sql import SparkSession
@@ -16,15 +17,15 @@ from tests.support import data_folder
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     home = tmp_path_factory.mktemp("spark")
-    session = build_session(
-        "local[*]",
-        {
-            "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.warehouse.dir": str(home / "warehouse"),
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    settings = {
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(home / "warehouse"),
+        "spark.ui.showConsoleProgress": "false",
+    }
+    # Started elsewhere, the workers cannot import the package, just like those of a cluster.
+    with chdir(home):
+        session = build_session("local[*]", settings)
     session.sparkContext.setSystemProperty("derby.stream.error.file", str(home / "derby.log"))
     session.sparkContext.setLogLevel("OFF")
     yield session
