@@ -20,8 +20,9 @@ from __future__ import annotations
 import hashlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import partial, reduce
+from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,15 @@ _SCREENED = "doc_id long, n_shingles long, digest binary, shingles array<long>,
 _NODES = "node long, n_shingles long, probes array<long>, slack long, sketch binary"
 
 
+class _Joined(NamedTuple):
+    """The documents with their set's ``digest``, the nodes' sets, the verified links, and the linked nodes' labels."""
+
+    docs: DataFrame
+    sets: DataFrame
+    links: DataFrame
+    labels: DataFrame
+
+
 def similarity_groups(
     docs: DataFrame,
     similarity: Similarity = NEAR_COPY,
@@ -62,18 +72,21 @@ def similarity_groups(
     if their ids repeat or are null; a group without any id has a null ``component_id``. Other columns are
     ignored, and no rows give no rows.
     """
-    texts = docs.select(docs[id_column].cast("long").alias("doc_id"), utf8(docs[text_column]).alias("text"))
+    join = partial(_join, docs, similarity, id_column, text_column, tile_nodes)
+    return materialize_outcome(docs.sparkSession, lambda: _name_groups(join()))
+
 
-    def steps() -> DataFrame:
-        tasks = (partial(_sketch_words, similarity), partial(_screen, similarity))
-        screened = materialize(map_with_key_counts(texts, "length(text) + 32", *tasks, _SCREENED))
-        unequal = first_per_key(screened.where("size(probes) > 0"), ["digest"], "doc_id")
-        sets = materialize(unequal.selectExpr("monotonically_increasing_id() AS node", "* EXCEPT (doc_id)"))
-        tasks = (_all_shingles, partial(_weigh, similarity))
-        nodes = materialize(map_with_key_counts(sets.drop("digest"), "8 * n_shingles + 32", *tasks, _NODES))
-        return _name_groups(screened, sets, _connect(_cells(nodes), sets, similarity, tile_nodes))
+def linking_pairs(
+    docs: DataFrame, similarity: Similarity = NEAR_COPY, *, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """Return the evidence for ``similarity_groups``: enough similar pairs to connect every group.
 
-    return materialize_outcome(docs.sparkSession, steps)
+    A pair is a ``doc_id``, a greater ``other_id`` and their ``jaccard`` similarity. Documents with equal
+    sets are paired with the first of them, which stands for all in the other pairs. Rows without an id are
+    in no pair.
+    """
+    join = partial(_join, docs, similarity, id_column, text_column, TILE_NODES)
+    return materialize_outcome(docs.sparkSession, lambda: _name_pairs(join()))
 
 
 def drop_near_duplicates(
@@ -89,6 +102,20 @@ def drop_near_duplicates(
     return kept.dropDuplicates([id_column, text_column])
 
 
+def _join(docs: DataFrame, similarity: Similarity, id_column: str, text_column: str, tile_nodes: int) -> _Joined:
+    texts = docs.select(docs[id_column].cast("long").alias("doc_id"), utf8(docs[text_column]).alias("text"))
+    tasks = (partial(_sketch_words, similarity), partial(_screen, similarity))
+    screened = materialize(map_with_key_counts(texts, "length(text) + 32", *tasks, _SCREENED))
+
+    unequal = first_per_key(screened.where("size(probes) > 0"), ["digest"], "doc_id")
+    sets = materialize(unequal.selectExpr("monotonically_increasing_id() AS node", "* EXCEPT (doc_id)"))
+    tasks = (_all_shingles, partial(_weigh, similarity))
+    nodes = materialize(map_with_key_counts(sets.drop("digest"), "8 * n_shingles + 32", *tasks, _NODES))
+
+    links, labels = _connect(_cells(nodes), sets, similarity, tile_nodes)
+    return _Joined(screened.select("doc_id", "n_shingles", "digest"), sets, links, labels)
+
+
 def _sketch_words(similarity: Similarity, block: pa.Table) -> np.ndarray:
     texts = block["text"]
     sets = (similarity.sets(texts[some]) for some in text_portions(texts, _PORTION_BYTES))
@@ -152,17 +179,20 @@ def _cells(nodes: DataFrame) -> DataFrame:
     return materialize(cells.join(nodes.drop("probes"), "node"))
 
 
-def _connect(members: DataFrame, sets: DataFrame, similarity: Similarity, tile_nodes: int) -> DataFrame:
-    """Return the ``component`` of every ``node`` that has a link."""
+def _connect(
+    members: DataFrame, sets: DataFrame, similarity: Similarity, tile_nodes: int
+) -> tuple[DataFrame, DataFrame]:
+    """Return the links found, and the ``component`` of every ``node`` that has one."""
+    links = members.selectExpr("node", "node AS other", "1D AS jaccard").limit(0)
     labels = members.selectExpr("node", "node AS component").limit(0)
     members = members.selectExpr("*", "node AS component")
-    links, quota, n_tiles = [], 2, 1
+    quota, n_tiles = 2, 1
     while not (divided := materialize(_divided_cells(members, tile_nodes))).isEmpty():
         unsettled = materialize(lookup_join(members, divided, ["cell"]))
         proposals = materialize(_proposals(unsettled, similarity, quota, n_tiles))
         if not (verified := materialize(_verified(proposals, sets, similarity))).isEmpty():
-            links.append(verified)
-            labels = materialize(edge_components(reduce(DataFrame.union, links)))
+            links = links.union(verified)
+            labels = materialize(edge_components(links.select("node", "other")))
         if proposals.where(f"place = {quota}").isEmpty() and divided.where(f"n_across > {n_tiles}").isEmpty():
             break
         members = (
@@ -171,7 +201,7 @@ def _connect(members: DataFrame, sets: DataFrame, similarity: Similarity, tile_n
             .selectExpr("* EXCEPT (component)", "coalesce(component, node) AS component")
         )
         quota, n_tiles = quota * ROUND_GROWTH, n_tiles * ROUND_GROWTH
-    return labels
+    return links, labels
 
 
 def _divided_cells(members: DataFrame, tile_nodes: int) -> DataFrame:
@@ -244,15 +274,24 @@ def _verified(proposals: DataFrame, sets: DataFrame, similarity: Similarity) ->
     pairs = proposals.selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
     with_one = lookup_join(pairs.distinct(), sets.selectExpr("node", "shingles AS one"), ["node"], like=pairs)
     with_both = lookup_join(with_one, sets.selectExpr("node AS other", "shingles AS two"), ["other"], like=pairs)
-    shared = f"{100 + similarity.percent}L * size(array_intersect(one, two))"
-    return with_both.where(f"{shared} >= {similarity.percent}L * (size(one) + size(two))").select("node", "other")
+    return (
+        with_both.selectExpr("*", "explode(array(size(array_intersect(one, two)))) AS n_shared")
+        .selectExpr("node", "other", "n_shared", "size(one) + size(two) - n_shared AS n_united")
+        .where(f"100L * n_shared >= {similarity.percent}L * n_united")
+        .selectExpr("node", "other", "n_shared / n_united AS jaccard")
+    )
 
 
-def _name_groups(screened: DataFrame, sets: DataFrame, labels: DataFrame) -> DataFrame:
+def _equals(joined: _Joined) -> DataFrame:
+    """Return each non-empty set's ``digest``, its ``n_docs`` and the ``first`` of their ids."""
+    filled = joined.docs.where("n_shingles > 0")
+    return filled.groupBy("digest").agg(*exprs("min(doc_id) AS first", "count(*) AS n_docs"))
+
+
+def _name_groups(joined: _Joined) -> DataFrame:
     """Give each document the least id among its equals and those linked to them."""
-    docs = screened.select("doc_id", "n_shingles", "digest")
-    equals = docs.where("n_shingles > 0").groupBy("digest").agg(*exprs("min(doc_id) AS first", "count(*) AS n_docs"))
-    linked = materialize(equals.join(sets.select("digest", "node").join(labels, "node"), "digest"))
+    equals = _equals(joined)
+    linked = materialize(equals.join(joined.sets.select("digest", "node").join(joined.labels, "node"), "digest"))
     firsts = linked.groupBy("component").agg(*exprs("min(first) AS first"))
     names = (
         lookup_join(linked.select("digest", "component"), firsts, ["component"])
@@ -261,5 +300,15 @@ def _name_groups(screened: DataFrame, sets: DataFrame, labels: DataFrame) -> Dat
         .groupBy("digest")
         .agg(*exprs("min(first) AS first"))
     )
-    named = lookup_join(docs, materialize(names), ["digest"], "left")
+    named = lookup_join(joined.docs, materialize(names), ["digest"], "left")
     return named.selectExpr("doc_id", "n_shingles", "coalesce(first, doc_id) AS component_id")
+
+
+def _name_pairs(joined: _Joined) -> DataFrame:
+    equals = materialize(_equals(joined))
+    firsts = materialize(equals.join(joined.sets, "digest").select("node", "first"))
+    near = lookup_join(joined.links, firsts, ["node"])
+    near = lookup_join(near, firsts.toDF("other", "doc_id"), ["other"], like=joined.links)
+    copies = lookup_join(joined.docs, equals.where("n_docs > 1"), ["digest"]).selectExpr("*", "1D AS jaccard")
+    ordered = ("least(first, doc_id) AS doc_id", "greatest(first, doc_id) AS other_id", "jaccard")
+    return near.selectExpr(*ordered).union(copies.selectExpr(*ordered)).where("doc_id < other_id").distinct()

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from filmhouse.llm import jaccard_join
-from filmhouse.llm.jaccard_join import drop_near_duplicates, similarity_groups
+from filmhouse.llm.jaccard_join import drop_near_duplicates, linking_pairs, similarity_groups
 from filmhouse.llm.parity_sketches import Similarity, bit_sketch, hamming_distances, word_sketches
 from tests.llm.brute_force import groups_by_all_pairs, shingle_set
 from tests.llm.support import ODD_TEXTS, documents, random_words, with_clashing_columns
@@ -89,5 +89,12 @@ def test_one_of_each_group_stays_with_its_columns(spark):
     assert rows_of(drop_near_duplicates(docs)) == [(*row, *["own"] * 4) for row in kept]
 
 
+def test_pairs_show_why_documents_are_in_one_group(spark):
+    words = random_words(random.Random(5), 94)
+    texts = [" ".join(words[start : start + 74]) for start in (20, 0, 10, 0)]
+    pairs = linking_pairs(documents(spark, [*texts, "unrelated", None, ""]))
+    assert rows_of(pairs) == [(0, 2, 0.75), (1, 2, 0.75), (1, 3, 1.0)]
+
+
 def test_no_documents_give_no_groups(spark):
     assert similarity_groups(documents(spark, [])).isEmpty()
