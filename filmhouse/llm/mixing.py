@@ -16,11 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmhouse.functions.sql import exprs, literal, quoted
+from filmhouse.llm.cargo import Cargo
 from filmhouse.operators.joins import lookup_join, shuffle_partitions, with_overall
 from filmhouse.workspace import materialize
 
-ADDED_COLUMNS = ("copy", "shuffle_key")
-
 # Copies are made in bundles of so many. Above this rate, a document's bundles are spread over the tasks.
 COPIES_PER_BUNDLE = 256
 # The distribution is tabulated so many standard deviations to each side; the rest is less than a draw can resolve.
@@ -71,17 +70,18 @@ def source_rates(docs: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
-def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """Return each document as often as it drew, which may be never, in one random order.
+def mix_sources(docs: DataFrame, recipe: Recipe, *, numbered: bool = True) -> DataFrame:
+    """Return each document as often as it drew, which may be never, in one random order across all partitions.
 
-    Adds ``copy``, from 0, and ``shuffle_key``, by which the rows are sorted across all partitions;
-    columns with these names are replaced and all others kept. A null source is a source of its own, and
-    null or empty texts are documents like any other. Rows of one source that share an id, or have none,
-    draw the same number. No rows, or no weight on any source present, give no rows.
+    If ``numbered``, the columns ``copy``, from 0, and ``shuffle_key``, by which the rows are sorted, are
+    added or replaced. All others are kept. A null source is a source of its own, and null or empty texts
+    are documents like any other. Rows of one source that share an id, or have none, draw the same number.
+    No rows, or no weight on any source present, give no rows.
     """
-    kept = [quoted(name) for name in docs.columns if name.lower() not in ADDED_COLUMNS]
+    added = ("copy", "shuffle_key") if numbered else ()
+    cargo = Cargo(docs, replaces=added)
     drawn = docs.selectExpr(
-        f"struct({', '.join(kept)}) AS row",
+        *cargo.loaded(),
         f"array(string({quoted(recipe.source_column)})) AS origin",
         f"xxhash64({recipe.seed}L, {quoted(recipe.id_column)}) AS draw",
     )
@@ -89,18 +89,19 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     n_copies = f"least_count + size(filter(cumulative, p -> p <= shiftrightunsigned(draw, 11) / {2**53}D))"
     bundles = (
         lookup_join(drawn, laws, ["origin"])
-        .selectExpr("row", "draw", f"{n_copies} AS n_copies")
+        .selectExpr("* EXCEPT (cumulative)", f"{n_copies} AS n_copies")
         .selectExpr("*", f"explode(if(n_copies > 0, sequence(0L, n_copies - 1, {COPIES_PER_BUNDLE}L), NULL)) AS first")
     )
     n_parts = shuffle_partitions(docs.sparkSession)
     if not laws.where(f"rate > {COPIES_PER_BUNDLE}").isEmpty():
         bundles = bundles.repartition(n_parts, "draw", "first")
     copies = bundles.selectExpr(
-        "row", "draw", f"explode(sequence(first, least(first + {COPIES_PER_BUNDLE}, n_copies) - 1)) AS copy"
-    ).selectExpr("row.*", "copy", "shiftrightunsigned(xxhash64(draw, copy), 1) AS shuffle_key")
+        "*", f"explode(sequence(first, least(first + {COPIES_PER_BUNDLE}, n_copies) - 1)) AS copy"
+    ).selectExpr("*", "shiftrightunsigned(xxhash64(draw, copy), 1) AS shuffle_key")
     # The keys are uniform, so equal ranges of them are balanced without the sampling pass of a sort.
     part = F.expr(f"int(shiftright(shiftright(shuffle_key, 32) * {n_parts}, 31))")
-    return copies.repartitionById(n_parts, part).sortWithinPartitions("shuffle_key")
+    shuffled = copies.repartitionById(n_parts, part).sortWithinPartitions("shuffle_key")
+    return shuffled.selectExpr(*cargo.unloaded(), *added)
 
 
 def _poisson_tables(rates: DataFrame) -> DataFrame:

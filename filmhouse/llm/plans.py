@@ -36,6 +36,8 @@ IS_QUERY = "vec_id % 20 = 0"
 N_NEIGHBOURS = 20
 N_SHARDS = 8
 REPEAT_BYTES = 400
+# Each source's target weight is the square root of its bytes, which lifts the small ones.
+MIX = Recipe(temperature=2.0)
 # A third of the labels is never learnt from, so that the classifier can be measured on it.
 IS_HELD_OUT = "crc32(string(doc_id)) % 3 = 1"
 SIZE_CLASS = "floor(log2(coalesce(octet_length(text), 0) + 1))"
@@ -67,11 +69,6 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     return QualityModel.fit(docs, labels.where(f"NOT {IS_HELD_OUT}"), metadata=[SIZE_CLASS])
 
 
-def mix_recipe(size: str = "octet_length(text)") -> Recipe:
-    """Each source's target weight is the square root of its bytes, which lifts the small ones."""
-    return Recipe(temperature=2.0, size=size)
-
-
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty nearest embeddings of every twentieth one, by inner product."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
@@ -100,7 +97,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents, repeated to their sources' target weights and shuffled."""
-    return mix_sources(read_corpus_table(spark, data_dir, "documents"), mix_recipe())
+    return mix_sources(read_corpus_table(spark, data_dir, "documents"), MIX)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from filmhouse.functions.sql import exprs, literals, quoted
+from filmhouse.functions.sql import exprs, literals
+from filmhouse.llm.cargo import Cargo
 from filmhouse.workspace import materialize_if_large
 
 RANGES_PER_SHARD = 128
@@ -44,20 +45,20 @@ def assign_shards(rows: DataFrame, n_shards: int, *, key: str, tiebreak: str, si
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")
-    kept = [quoted(name) for name in rows.columns if name.lower() not in ("shard", "slot")]
+    cargo = Cargo(rows, replaces=("shard", "slot"))
     placed = rows.selectExpr(
-        f"struct({', '.join(kept)}) AS row",
+        *cargo.loaded(),
         f"struct({key} AS key, {tiebreak} AS tiebreak) AS point",
         f"greatest(bigint({size}), 1) AS size",
     )
-    splitters, ranges = _balanced_ranges(materialize_if_large(placed.drop("row")), n_shards)
+    splitters, ranges = _balanced_ranges(materialize_if_large(placed.select("point", "size")), n_shards)
     starts = _constant(rows.sparkSession, _range_starts(ranges, len(splitters) + 1, n_shards), "array<array<long>>")
     place = "row_number() OVER (PARTITION BY range ORDER BY point.key, point.tiebreak)"
     return (
         _with_range(placed, splitters)
-        .select("row", F.expr(f"{place} AS place"), "range")
+        .selectExpr("*", f"{place} AS place")
         .withColumn("start", F.get(starts, "range"))
-        .selectExpr("row.*", "int(start[0]) AS shard", "start[1] + place - 1 AS slot")
+        .selectExpr(*cargo.unloaded(), "int(start[0]) AS shard", "start[1] + place - 1 AS slot")
     )
 
 

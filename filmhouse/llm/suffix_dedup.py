@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from filmhouse.functions.sql import exprs, literals, quoted
 from filmhouse.llm.batches import ArrowColumn, Ragged, utf8, whole_groups
+from filmhouse.llm.cargo import Cargo
 from filmhouse.llm.suffix_sample import Window, sample_suffixes
 from filmhouse.operators.joins import lookup_join
 from filmhouse.workspace import materialize, materialize_outcome
@@ -61,9 +62,9 @@ def with_repeated_spans(
         )
         return _merge_spans(found.union(sample.where("copies > 1").select("doc", "start", "stop")))
 
-    rows = docs.select(F.struct(*(quoted(name) for name in docs.columns if name.lower() != "spans")).alias("row"), doc)
-    spans = materialize_outcome(docs.sparkSession, steps)
-    return rows.join(spans, "doc", "left").selectExpr("row.*", "coalesce(spans, array()) AS spans")
+    cargo, spans = Cargo(docs, replaces=["spans"]), materialize_outcome(docs.sparkSession, steps)
+    marked = docs.select(*exprs(*cargo.loaded()), doc).join(spans, "doc", "left")
+    return marked.selectExpr(*cargo.unloaded(), "coalesce(spans, array()) AS spans")
 
 
 def drop_repeated_passages(
@@ -73,15 +74,13 @@ def drop_repeated_passages(
 
     A document of which nothing is left goes. One without spans stays as it is, also if null or empty.
     """
-    boxed = docs.selectExpr("struct(*) AS row", f"{quoted(id_column)} AS doc_id", f"{quoted(text_column)} AS text")
-    boxed = boxed.withColumn("row", F.col("row").withField(quoted(text_column), F.lit("")))
-    marked = with_repeated_spans(boxed, min_length)
-    rest = _cut("text", "spans", lambda part: part.decode(errors="ignore").encode()).cast("string")
+    cargo = Cargo(docs)
+    loaded = docs.selectExpr(*cargo.loaded(), f"{quoted(id_column)} AS doc_id", f"{quoted(text_column)} AS text")
     return (
-        marked.where("NOT exists(spans, span -> span.stop - span.start = octet_length(text))")
-        .select("row", F.when(F.size("spans") > 0, rest).otherwise(F.col("text")).alias("text"))
-        .select(F.col("row").withField(quoted(text_column), F.col("text")).alias("row"))
-        .select("row.*")
+        with_repeated_spans(loaded, min_length)
+        .where("NOT exists(spans, span -> span.stop - span.start = octet_length(text))")
+        .withColumn("rest", _cut("text", "spans", lambda part: part.decode(errors="ignore").encode()))
+        .selectExpr(*cargo.unloaded({text_column: "if(size(spans) > 0, string(rest), text)"}))
     )
 
 
