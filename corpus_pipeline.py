@@ -49,8 +49,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A null source is a source of its own, and a null or empty text weighs one byte.
     """
-    boxed = docs.selectExpr("doc_id", "source", "octet_length(text) AS n_bytes", "struct(*) AS document")
-    return mix_sources(boxed, plans.mix_recipe(size="n_bytes")).select("document.*")
+    return mix_sources(docs, plans.MIX, numbered=False)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
