@@ -14,7 +14,7 @@ from filmhouse.llm.learning import Weights, minimize, sigmoid
 
 N_EMBEDDED = 32
 N_HIDDEN = 12
-N_STEPS = 400
+N_STEPS = 1000
 BATCH_SEQUENCES = 16
 LEARNING_RATE = 0.03
 DAMPING = 1e-5

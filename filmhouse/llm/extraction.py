@@ -26,7 +26,7 @@ from filmhouse.llm.words import word_hashes
 # A labeller is fitted on at most so many pages of at most so many bytes, and on so many practice pages.
 MAX_TRAINING_PAGES = 400
 MAX_TRAINING_PAGE_BYTES = 256 << 10
-N_PRACTICE_PAGES = 1200
+N_PRACTICE_PAGES = 3000
 # In training, a longer page is shortened in its middle to so many blocks. Extraction reads all.
 MAX_TRAINING_BLOCKS = 48
 UNDECLARED_SHARE = 0.25

@@ -18,6 +18,19 @@ _FURNITURE_BITS = ROLE_BITS & ~CONTENT_BITS
 # Some sites wrap the whole page in a form, so that role alone does not disown an article within it.
 _DISOWNING_BITS = _FURNITURE_BITS | (_FURNITURE_BITS & ~BIT["form"]) << len(ROLES)
 
+# What the furniture of many sites says.
+_STOCK_PHRASES = (
+    "We use cookies to improve your experience. Accept all cookies",
+    "Copyright © All rights reserved.",
+    "Privacy policy | Terms of use | Contact us",
+    "Subscribe to our newsletter",
+    "Sign in or register",
+    "Share this article",
+    "Advertisement",
+    "Leave a reply",
+    "Related posts",
+    "Read more",
+)
 _TEXT_ELEMENTS = (
     "<p>{}</p>",
     "<div>{}</div>",
@@ -65,7 +78,7 @@ def undeclared(blocks: Sequence[Block], rng: random.Random) -> list[Block]:
 
 
 def practice_page(words: Sequence[str], rng: random.Random) -> str:
-    """Return a page of random layout, whose texts are random ``words`` and whose markup declares every part."""
+    """Return a page of random layout, whose texts are random ``words`` and whose markup declares its article."""
 
     def text(longest: int, linked: float) -> str:
         said = html.escape(" ".join(rng.choices(words, k=round(longest ** rng.random())))) + rng.choice(["", "."])
@@ -85,9 +98,13 @@ def practice_page(words: Sequence[str], rng: random.Random) -> str:
             return "<{0}>{1}</{0}>".format(rng.choice(tags), inside)
         return f"<div class={rng.choice(names)}>{inside}</div>"
 
+    def unmarked() -> str:
+        stock = rng.choice(_TEXT_ELEMENTS[:3]).format(rng.choice(_STOCK_PHRASES))
+        return rng.choice(["<div>{}</div>", "{}"]).format(rng.choice([element(40, 0.5), stock]))
+
     def surroundings(most: int) -> str:
-        roles = rng.choices([*_FURNITURE, "menu", None], k=rng.randint(0, most))
-        return "".join(furniture(role) if role else f"<div>{element(40, 0.5)}</div>" for role in roles)
+        roles = rng.choices([*_FURNITURE, "menu", None, None], k=rng.randint(0, most))
+        return "".join(furniture(role) if role else unmarked() for role in roles)
 
     title = rng.choice(["<h1>{}</h1>"] * 3 + ["<header><h1>{}</h1></header>", "{}", ""]).format(text(15, 0.1))
     body = (
