@@ -4,29 +4,32 @@ A pre-token is a linked list of parts, at first its bytes. Each pair of neighbou
 in the bucket of its rank, and two levels of bitmaps tell which buckets are filled, so two find-first-set
 steps give the next merge. A merge leaves the entries of its old neighbours behind, and these are skipped
 when their turn comes. The work is thus about linear in a pre-token's length, however long it is.
+Many short pre-tokens go through the queue together, which fills its buckets and spreads that cost.
 """
 
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
-from heapq import heappop, heappush
+from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from filmhouse.llm.batches import WorkerLocal, portions, text_function, valid_text
-from filmhouse.llm.piece_memo import PieceMemo
+from filmhouse.llm.batches import Ragged, WorkerLocal, portions, run_bounds, text_function, valid_text
+from filmhouse.llm.piece_memo import PieceMemo, cut_texts, each_alone, is_letter
 
 # The pre-tokens of GPT-2: English contractions; letters, digits or other signs after one space; white space.
 GPT2_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_PORTION_BYTES = 4 << 20
+_NO_RANK = -1
+_PORTION_BYTES = 6 << 20
 _IDS_AT_ONCE = 1 << 19
 
 
@@ -37,32 +40,39 @@ class RankQueue:
         self._root = 0
         self._leaves = [0] * ((n_ranks >> 8) + 1)
         self._buckets: dict[int, list[int]] = {}
+        self._lowest = 0
 
-    def push(self, rank: int, position: int) -> None:
-        if rank in self._buckets:
-            heappush(self._buckets[rank], position)
-        else:
-            self._buckets[rank] = [position]
+    def bucket(self, rank: int) -> list[int]:
+        """Return the list to which the positions of a rank are added."""
+        bucket = self._buckets.get(rank)
+        if bucket is None:
+            bucket = self._buckets[rank] = []
             self._leaves[rank >> 8] |= 1 << (rank & 255)
             self._root |= 1 << (rank >> 8)
-
-    def drain(self) -> Iterator[tuple[int, int]]:
-        """Yield the lowest rank with its leftmost position until none is left; more may be pushed meanwhile."""
-        leaves, buckets = self._leaves, self._buckets
-        while root := self._root:
-            leaf_bit = root & -root
-            n_leaf = leaf_bit.bit_length() - 1
-            leaf = leaves[n_leaf]
-            rank_bit = leaf & -leaf
-            rank = (n_leaf << 8) + rank_bit.bit_length() - 1
-            bucket = buckets[rank]
-            position = heappop(bucket)
+            self._lowest = min(self._lowest, rank)
+        return bucket
+
+    def drain(self, current: Sequence[int]) -> Iterator[int]:
+        """Yield positions by rank and then from the left, skipping those whose ``current`` rank is another by then.
+
+        Positions may be added meanwhile, with any rank but the one being drained.
+        """
+        while self._root:
+            leaf = _first_set(self._root)
+            rank = self._lowest = (leaf << 8) + _first_set(self._leaves[leaf])
+            bucket = self._buckets[rank]
+            bucket.sort(reverse=True)
+            while bucket:
+                position = bucket.pop()
+                if current[position] == rank:
+                    yield position
+                    if self._lowest < rank:
+                        break
             if not bucket:
-                del buckets[rank]
-                leaves[n_leaf] = leaf ^ rank_bit
-                if leaf == rank_bit:
-                    self._root = root ^ leaf_bit
-            yield rank, position
+                del self._buckets[rank]
+                self._leaves[leaf] ^= 1 << (rank & 255)
+                if not self._leaves[leaf]:
+                    self._root ^= 1 << leaf
 
 
 class Merger:
@@ -70,46 +80,51 @@ class Merger:
 
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
         self._rank_of = ranks.get
-        self._queue = RankQueue(max(ranks.values()) + 1)
-
-    def encode_all(self, pieces: list[str]) -> list[list[int]]:
-        return [self.encode(piece.encode()) for piece in pieces]
-
-    def encode(self, piece: bytes) -> list[int]:
-        rank_of, push = self._rank_of, self._queue.push
-        if (rank := rank_of(piece)) is not None:
-            return [rank]
-
-        end = len(piece)
-        following, preceding = list(range(1, end + 1)), list(range(-1, end))
-        # The rank of the part at each position joined to the next; an entry with another rank is stale.
-        current = [None] * end
-        for position in range(end - 1):
-            if (rank := rank_of(piece[position : position + 2])) is not None:
-                current[position] = rank
-                push(rank, position)
-
-        for rank, position in self._queue.drain():
-            if current[position] != rank:
-                continue
+        self._n_ranks = max(ranks.values()) + 1
+        self._byte_ranks = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+        self._pair_ranks = np.array([ranks.get(pair.to_bytes(2), _NO_RANK) for pair in range(256**2)], np.int32)
+
+    def encode(self, pre_tokens: Ragged) -> Ragged:
+        """Return the ids of each row of bytes. A part is known by the position of its first byte."""
+        rank_of, queue, data = self._rank_of, RankQueue(self._n_ranks), pre_tokens.values.tobytes()
+        is_edge = np.zeros(len(data) + 1, bool)
+        is_edge[pre_tokens.offsets] = True
+        # For each part: its own rank, and that of the part joined to the next.
+        own, joined = self._byte_ranks[pre_tokens.values].tolist(), self._first_pairs(pre_tokens, is_edge, queue)
+        following, preceding, is_edge = list(range(1, len(data) + 1)), list(range(-1, len(data))), is_edge.tobytes()
+
+        for position in queue.drain(joined):
             absorbed = following[position]
             right = following[position] = following[absorbed]
             preceding[right] = position
-            current[absorbed] = None
-            rank = current[position] = rank_of(piece[position : following[right]]) if right < end else None
-            if rank is not None:
-                push(rank, position)
-            if position:
+            own[position] = joined[position]
+            own[absorbed] = joined[absorbed] = joined[position] = _NO_RANK
+            if not is_edge[right]:
+                rank = joined[position] = rank_of(data[position : following[right]], _NO_RANK)
+                if rank != _NO_RANK:
+                    queue.bucket(rank).append(position)
+            if not is_edge[position]:
                 left = preceding[position]
-                rank = current[left] = rank_of(piece[left:right])
-                if rank is not None:
-                    push(rank, left)
-
-        ids, position = [], 0
-        while position < end:
-            ids.append(rank_of(piece[position : following[position]]))
-            position = following[position]
-        return ids
+                rank = joined[left] = rank_of(data[left:right], _NO_RANK)
+                if rank != _NO_RANK:
+                    queue.bucket(rank).append(left)
+
+        ids = np.array(own, np.int32)
+        # A pre-token that is a token counts as that, also where no merges lead to it.
+        for start, stop in pairwise(pre_tokens.offsets.tolist()):
+            if start < stop and (rank := rank_of(data[start:stop])) is not None:
+                ids[start], ids[start + 1 : stop] = rank, _NO_RANK
+        parts = np.flatnonzero(ids != _NO_RANK)
+        return Ragged(ids[parts], np.searchsorted(parts, pre_tokens.offsets))
+
+    def _first_pairs(self, pre_tokens: Ragged, is_edge: np.ndarray, queue: RankQueue) -> list[int]:
+        """Queue the pairs of single bytes, and return their ranks by position."""
+        pairs = pre_tokens.values.astype(np.intp) << 8 | np.roll(pre_tokens.values, -1)
+        ranks = np.where(is_edge[1:], _NO_RANK, self._pair_ranks[pairs])
+        positions = np.argsort(ranks, kind="stable")[np.count_nonzero(ranks == _NO_RANK) :]
+        for start, stop in pairwise(run_bounds(ranks[positions]).tolist()):
+            queue.bucket(int(ranks[positions[start]])).extend(positions[start:stop].tolist())
+        return ranks.tolist()
 
 
 class ByteBpe:
@@ -121,8 +136,13 @@ class ByteBpe:
     def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int], pattern: str = GPT2_PATTERN) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("Every single byte must have a rank.")
-        self._pattern = regex.compile(pattern)
-        self._memo = WorkerLocal(spark, lambda: PieceMemo(Merger(ranks).encode_all))
+        splitter = regex.compile(pattern)
+        if pattern == GPT2_PATTERN:
+            # Cutting where this pattern always does is far faster than matching it, which only new pieces then need.
+            self._cut, split = partial(cut_texts, may_cut=_between_gpt2_pre_tokens), partial(_matches, splitter)
+        else:
+            self._cut, split = partial(_matches, splitter), each_alone
+        self._memo = WorkerLocal(spark, lambda: PieceMemo(partial(_encode_pieces, Merger(ranks), split)))
         self._tokens = WorkerLocal(spark, partial(_tokens_by_id, ranks))
 
     @classmethod
@@ -133,11 +153,10 @@ class ByteBpe:
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text of any length. A null or empty text has none; broken UTF-8 counts as U+FFFD."""
-        pattern, memo = self._pattern, self._memo
+        cut, memo = self._cut, self._memo
 
         def ids_of(texts: pa.Array) -> pa.Array:
-            pieces = [pa.array([pattern.findall(text.as_py())], pa.list_(pa.string())) for text in texts]
-            return memo.get().encode(pa.concat_arrays(pieces)).to_arrow()
+            return memo.get().encode(cut(texts)).to_arrow()
 
         return text_function(ids_of, "array<int>", _PORTION_BYTES)(valid_text(text))
 
@@ -153,6 +172,27 @@ class ByteBpe:
         return F.arrow_udf(bytes_of, "binary")(ids)
 
 
+def _first_set(bits: int) -> int:
+    return (bits & -bits).bit_length() - 1
+
+
+def _between_gpt2_pre_tokens(previous: np.ndarray, byte: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """A pre-token starts at a space before a visible character, and at an ASCII non-letter after a letter."""
+    # No white space starts with a byte from ! to ~, or from C3 to E0.
+    visible = (following - np.uint8(ord("!")) <= ord("~") - ord("!")) | (following - np.uint8(0xC3) <= 0xE0 - 0xC3)
+    return (byte == ord(" ")) & visible | is_letter(previous) & (byte < 128) & ~is_letter(byte)
+
+
+def _matches(pattern: regex.Pattern, texts: pa.Array) -> pa.ListArray:
+    return pa.array(map(pattern.findall, texts.to_numpy(zero_copy_only=False)), pa.list_(pa.string()))
+
+
+def _encode_pieces(merger: Merger, split: Callable[[pa.Array], pa.ListArray], pieces: pa.Array) -> pa.ListArray:
+    pre_tokens = split(pieces)
+    ids = merger.encode(Ragged.of_bytes(pre_tokens.values))
+    return ids._replace(offsets=ids.offsets[pre_tokens.offsets.to_numpy()]).to_arrow()
+
+
 def _tokens_by_id(ranks: Mapping[bytes, int]) -> pa.Array:
     tokens = {rank: token for token, rank in ranks.items()}
     return pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from itertools import chain
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +13,36 @@ from filmhouse.llm.batches import Ragged, text_portions
 # Beyond this size, the memory keeps only the pieces of the latest texts.
 MAX_BYTES = 64 << 20
 
-_ENCODED_AT_ONCE = 16 << 10
+_ENCODED_AT_ONCE = 64 << 10
+
+
+def is_letter(data: np.ndarray) -> np.ndarray:
+    """Tell which bytes are letters from A to Z, in either case."""
+    return (data | 32) - np.uint8(ord("a")) < 26
+
+
+def cut_texts(texts: pa.Array, may_cut: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> pa.ListArray:
+    """Cut texts into pieces before each byte for which ``may_cut(previous, byte, next)`` holds, without copying."""
+    data, offsets = Ragged.of_bytes(texts)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-2] = may_cut(data[:-2], data[1:-1], data[2:])
+    # What follows a text's last byte belongs to another text and says nothing.
+    is_cut[offsets - 1] = False
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    pieces = pa.Array.from_buffers(pa.string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, offsets), pieces)
+
+
+def each_alone(texts: pa.Array) -> pa.ListArray:
+    """Make each text its own only piece."""
+    return pa.ListArray.from_arrays(np.arange(len(texts) + 1), texts)
 
 
 class PieceMemo:
     """Encodes texts that are cut into pieces whose ids do not depend on their neighbours."""
 
-    def __init__(self, encode_pieces: Callable[[list[str]], Sequence[Sequence[int]]]) -> None:
+    def __init__(self, encode_pieces: Callable[[pa.Array], pa.ListArray]) -> None:
         self._encode_pieces = encode_pieces
         self._pieces = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.int32()))
@@ -28,9 +50,9 @@ class PieceMemo:
     def encode(self, texts: pa.ListArray) -> Ragged:
         """Return the ids of texts, each given as the list of its pieces."""
         coded = texts.flatten().dictionary_encode()
-        ids = Ragged.of_lists(self._recall(coded.dictionary)).take(coded.indices.to_numpy())
+        ids = self._recall(coded.dictionary).take(coded.indices)
         offsets = texts.offsets.to_numpy()
-        return Ragged(ids.values, ids.offsets[offsets - offsets[0]])
+        return Ragged(ids.values.to_numpy(), ids.offsets.to_numpy()[offsets - offsets[0]])
 
     def _recall(self, pieces: pa.Array) -> pa.ListArray:
         wanted_as = pc.index_in(self._pieces, pieces).fill_null(-1).to_numpy()
@@ -41,14 +63,10 @@ class PieceMemo:
         new = pieces.filter(rows < 0)
         rows[rows < 0] = len(self._pieces) + np.arange(len(new))
         self._pieces = pa.concat_arrays([self._pieces, new])
-        learnt = [self._learn(new[some]) for some in text_portions(new, _ENCODED_AT_ONCE)]
+        learnt = [self._encode_pieces(new[some]) for some in text_portions(new, _ENCODED_AT_ONCE)]
         self._ids = pa.concat_arrays([self._ids, *learnt])
 
         ids = self._ids.take(rows)
         if self._pieces.nbytes + self._ids.nbytes > MAX_BYTES:
             self._pieces, self._ids = pieces, ids
         return ids
-
-    def _learn(self, pieces: pa.Array) -> pa.ListArray:
-        ids = self._encode_pieces(pieces.to_numpy(zero_copy_only=False).tolist())
-        return Ragged.of_sizes(np.fromiter(chain.from_iterable(ids), np.int32), list(map(len, ids))).to_arrow()

@@ -137,7 +137,7 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     return encoded.select(
         "doc_id",
         F.expr("bigint(size(ids)) AS n_tokens"),
-        F.expr("sha2(array_join(cast(ids AS array<string>), ','), 256) AS ids_sha256"),
+        F.expr("sha2(btrim(to_json(ids), '[]'), 256) AS ids_sha256"),
         F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
     )
 

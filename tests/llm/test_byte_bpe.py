@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from filmhouse.llm import piece_memo
+from filmhouse.llm.batches import Ragged
 from filmhouse.llm.byte_bpe import ByteBpe, Merger, RankQueue
 from filmhouse.llm.plans import byte_bpe
 from tests.llm.brute_force import library_encoding, multilingual_encoding
@@ -39,26 +40,39 @@ def test_unknown_ids_decode_to_null(spark):
         ByteBpe(spark, {b"a": 0})
 
 
+def test_another_pattern_is_matched_on_whole_texts(spark):
+    ranks = {token: rank for rank, token in enumerate([*SINGLE_BYTES, b"a ", b"a b"])}
+    encoded = documents(spark, ["a b;a b"]).select(ByteBpe(spark, ranks, "[^;]+(?=;)|.").encode("text"))
+    assert encoded.first()[0] == [257, *b";a b"]
+
+
 @settings(deadline=None)
-@given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.text("ab", min_size=1, max_size=60))
-def test_merges_follow_any_order_of_ranks_and_ties_go_left(tokens, word):
+@given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.lists(st.text("ab", max_size=60)))
+def test_merges_follow_any_order_of_ranks_and_ties_go_left(tokens, words):
     ranks = {token: 37 * n for n, token in enumerate([*SINGLE_BYTES, *map(str.encode, tokens)])}
-    assert Merger(ranks).encode(word.encode()) == library_encoding(ranks).encode_ordinary(word)
+    ids = Merger(ranks).encode(Ragged.of_bytes(pa.array(words, pa.string())))
+    assert ids.to_arrow().to_pylist() == list(map(library_encoding(ranks).encode_ordinary, words))
 
 
-@given(st.lists(st.tuples(st.integers(0, 70_000), st.integers(0, 9))))
-def test_the_queue_sorts_by_rank_then_position(entries):
-    queue = RankQueue(70_001)
-    for entry in entries:
-        queue.push(*entry)
-    assert list(queue.drain()) == sorted(entries)
+@given(st.lists(st.integers(0, 70_000)))
+def test_the_queue_sorts_by_rank_then_position_and_skips_stale_entries(current):
+    queue = RankQueue(70_002)
+    for position, rank in reversed(list(enumerate(current))):
+        queue.bucket(rank + 1).append(position)
+        queue.bucket(rank).append(position)
+    assert list(queue.drain(current)) == sorted(range(len(current)), key=current.__getitem__)
 
 
 @pytest.mark.parametrize(("max_bytes", "encoded"), [(1000, ["a", "bb", "ccc"]), (0, ["a", "bb", "ccc", "a"])])
 def test_a_piece_is_encoded_once_while_there_is_room(monkeypatch, max_bytes, encoded):
     monkeypatch.setattr(piece_memo, "MAX_BYTES", max_bytes)
     asked = []
-    memo = piece_memo.PieceMemo(lambda pieces: asked.extend(pieces) or [list(piece.encode()) for piece in pieces])
+
+    def encode_pieces(pieces):
+        asked.extend(pieces.to_pylist())
+        return pa.array([list(piece.encode()) for piece in pieces.to_pylist()], pa.list_(pa.int32()))
+
+    memo = piece_memo.PieceMemo(encode_pieces)
     for texts in ([["a", "bb", "a"], []], [["ccc"], ["bb"]], [["ccc", "a"]]):
         assert memo.encode(pa.array(texts)).to_arrow().to_pylist() == [list("".join(text).encode()) for text in texts]
     assert asked == encoded
