@@ -21,7 +21,8 @@ from filmhouse.llm.quantized_search import nearest_neighbours
 from filmhouse.llm.sharding import assign_shards
 from filmhouse.llm.sorted_list_search import top_inner_products
 from filmhouse.llm.suffix_dedup import kept_bytes, with_repeated_spans
-from filmhouse.llm.token_store import TextEncoder, TokenStore
+from filmhouse.llm.text_encoder import TextEncoder
+from filmhouse.llm.token_store import TokenStore
 from filmhouse.sources.datasets import dataset_path
 from filmhouse.workspace import materialize_if_large, scratch_path
 

@@ -25,19 +25,16 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, groupby, pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from filmhouse.llm.batches import Ragged, WorkerLocal, portions, run_bounds, text_portions, valid_text
-from filmhouse.llm.piece_memo import PieceMemo
+from filmhouse.llm.batches import Ragged, portions, run_bounds, text_portions, valid_text
+from filmhouse.llm.text_encoder import TextEncoder
 from filmhouse.operators.joins import shuffle_partitions
 from filmhouse.sources.storage import Storage
 
@@ -51,38 +48,6 @@ SAMPLE_DOC_BYTES = 8 << 10
 _PORTION_BYTES = 6 << 20
 _READ_BYTES = 1 << 20
 _INDEX = "doc_id long, shard int, n_tokens long, file string, offset long, length long, first_token long"
-# Made-up text on which a tokenizer shows whether white space matters to it.
-_PROBE = " One  two,\tit's\n\n3 4 é "
-
-
-class TextEncoder:
-    """A tokenizer file of the ``tokenizers`` library. It adds no special tokens, and ends every text with ``end_id``.
-
-    With ``by_word``, each distinct word is encoded once per worker, which is several times faster. That
-    suits only tokenizers that drop white space and never join across it. Only the calling process needs
-    the file.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, end_id: int, *, by_word: bool = False) -> None:
-        definition = Path(path).read_text(encoding="utf-8")
-        tokenizer = Tokenizer.from_str(definition)
-        whole, *words = _ids_of(tokenizer, [_PROBE, *_PROBE.split()])
-        if by_word and whole != [token for word in words for token in word]:
-            raise ValueError(f"{path} does not encode each word on its own.")
-        self.end_id = end_id
-        self.id_type = "<u2" if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else "<u4"
-        self._by_word = by_word
-        self._memo = WorkerLocal(spark, lambda: PieceMemo(partial(_ids_of, Tokenizer.from_str(definition))))
-
-    def serialize(self, texts: pa.Array) -> list[bytes]:
-        """Return the ids of each text as bytes."""
-        if self._by_word:
-            pieces = pc.ascii_split_whitespace(texts)
-        else:
-            pieces = pa.ListArray.from_arrays(np.arange(len(texts) + 1), texts)
-        ids = self._memo.get().encode(pieces)
-        end = np.array(self.end_id, self.id_type).tobytes()
-        return [row.tobytes() + end for row in ids._replace(values=ids.values.astype(self.id_type)).rows()]
 
 
 @dataclass(frozen=True)
@@ -160,10 +125,6 @@ class TokenStore:
         return self.index(spark).where(where).mapInArrow(read_frames, "doc_id long, start long, ids binary")
 
 
-def _ids_of(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
-    return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-
 def _train_dictionary(texts: DataFrame, n_docs: int, encoder: TextEncoder) -> bytes:
     """Too few documents to train on serve as the dictionary themselves."""
 

@@ -7,7 +7,8 @@ import pytest
 import zstandard
 
 from filmhouse.llm.plans import WORD_TOKENIZER, tokenizer_file
-from filmhouse.llm.token_store import TextEncoder, TokenStore
+from filmhouse.llm.text_encoder import TextEncoder
+from filmhouse.llm.token_store import TokenStore
 from tests.llm.brute_force import stored_by_the_library
 from tests.llm.support import ODD_TEXTS, documents, random_words, with_clashing_columns
 from tests.support import frame, rows_of
@@ -29,6 +30,7 @@ def encoder(spark):
 def test_odd_documents_come_back_in_order(spark, tmp_path, name, end_id, by_word):
     rng = random.Random(1)
     rows = [(None, "no id"), (-7, "twice"), (-7, "twice"), *enumerate(ODD_TEXTS)]
+    rows += [(100 + n, "".join(rng.choices("abİΣé\u0301漢 's.,\n\t\xa01", k=40))) for n in range(200)]
     rows.append((2**62 + 1, " ".join(random_words(rng, 30_000))))
     docs = frame(spark, "doc_id long, text string", rng.sample(rows, len(rows)))
     encoder = TextEncoder(spark, tokenizer_file(name), end_id, by_word=by_word)
