@@ -29,7 +29,7 @@ from filmhouse.llm.piece_memo import PieceMemo, cut_texts, each_alone, is_letter
 GPT2_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _NO_RANK = -1
-_PORTION_BYTES = 6 << 20
+_PORTION_BYTES = 4 << 20
 _IDS_AT_ONCE = 1 << 19
 
 
@@ -165,12 +165,20 @@ class ByteBpe:
         tokens = self._tokens
 
         def bytes_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for lists in batches:
-                for some in portions(pc.list_value_length(lists).fill_null(0).to_numpy(), _IDS_AT_ONCE):
-                    yield _spelt(lists[some], tokens.get())
+            return (_spelt(lists, tokens.get()) for lists in batches)
 
         return F.arrow_udf(bytes_of, "binary")(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's ``ids`` and their ``decoded`` bytes. One worker does both, where two calls need two."""
+        cut, memo, tokens = self._cut, self._memo, self._tokens
+
+        def both(texts: pa.Array) -> pa.Array:
+            ids = memo.get().encode(cut(texts)).to_arrow()
+            return pa.StructArray.from_arrays([ids, _spelt(ids, tokens.get())], ["ids", "decoded"])
+
+        return text_function(both, "struct<ids: array<int>, decoded: binary>", _PORTION_BYTES)(valid_text(text))
+
 
 def _first_set(bits: int) -> int:
     return (bits & -bits).bit_length() - 1
@@ -199,6 +207,11 @@ def _tokens_by_id(ranks: Mapping[bytes, int]) -> pa.Array:
 
 
 def _spelt(lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    stretches = portions(np.diff(lists.offsets.to_numpy()), _IDS_AT_ONCE)
+    return pa.concat_arrays([tokens[:0], *(_joined_tokens(lists[some], tokens) for some in stretches)])
+
+
+def _joined_tokens(lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
     offsets = lists.offsets.to_numpy()
     ids = lists.values[offsets[0] : offsets[-1]]
     known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)

@@ -133,13 +133,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Checksums of every document's byte-level token ids, and of what they decode to."""
-    tokenizer = byte_bpe(spark, tokenizer_dir)
-    encoded = read_corpus_table(spark, data_dir, "documents").select("doc_id", tokenizer.encode("text").alias("ids"))
-    return encoded.select(
+    trip = byte_bpe(spark, tokenizer_dir).round_trip("text").alias("trip")
+    encoded = read_corpus_table(spark, data_dir, "documents").select("doc_id", trip)
+    return encoded.selectExpr(
         "doc_id",
-        F.expr("bigint(size(ids)) AS n_tokens"),
-        F.expr("sha2(btrim(to_json(ids), '[]'), 256) AS ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        "bigint(size(trip.ids)) AS n_tokens",
+        "sha2(btrim(to_json(trip.ids), '[]'), 256) AS ids_sha256",
+        "sha2(trip.decoded, 256) AS decoded_sha256",
     )
 
 
