@@ -34,6 +34,8 @@ WORD_BUCKETS = 64
 
 _PORTION_BYTES = 1 << 20
 _PRACTICE_WORDS = 50_000
+# Even without a crawl, practice articles must fill every word bucket, or unknown words would look like furniture.
+_FILLER_WORDS = [f"word{n}" for n in range(16 * WORD_BUCKETS)]
 
 
 @dataclass(frozen=True)
@@ -60,7 +62,7 @@ class BlockLabeller:
         )
         crawled = [leaf_blocks(row.html) for row in sample.collect()]
         words = chain.from_iterable(block.text.split() for page in crawled for block in page)
-        vocabulary, rng = ["word", *islice(words, _PRACTICE_WORDS)], random.Random(seed)
+        vocabulary, rng = [*_FILLER_WORDS, *islice(words, _PRACTICE_WORDS)], random.Random(seed)
         practice = (leaf_blocks(practice_page(vocabulary, rng)) for _ in range(N_PRACTICE_PAGES))
 
         examples, labels = [], []
