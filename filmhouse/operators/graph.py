@@ -24,7 +24,7 @@ from filmhouse.workspace import materialize, materialize_if_large
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The most edges that a task holds in memory at once.
-EDGES_PER_CHUNK = 4_000_000
+EDGES_PER_CHUNK = 2_000_000
 
 
 def distances(memberships: DataFrame, starts: DataFrame) -> DataFrame:
@@ -61,32 +61,28 @@ def distances(memberships: DataFrame, starts: DataFrame) -> DataFrame:
 def components(memberships: DataFrame) -> DataFrame:
     """Return each ``node`` with its ``component``: the lowest node that it is connected to."""
     leaders = memberships.groupBy("group").agg(*exprs("min(node) AS other"))
-    return edge_components(lookup_join(memberships, leaders, ["group"]).select("node", "other"))
+    return _collapse(lookup_join(memberships, leaders, ["group"]).select("node", "other"))
 
 
 def edge_components(edges: DataFrame) -> DataFrame:
-    """Return the ``component`` of each ``node`` at either end of the ``edges``, which are a ``node`` and an ``other``.
+    """Like ``components``, for the nodes of stored ``edges``, each of which is a ``node`` and an ``other``."""
+    if edges.count() <= EDGES_PER_CHUNK:
+        return edges.coalesce(1).mapInArrow(_local_roots, "node long, root long").toDF("node", "component")
+    return _collapse(cluster_by(edges.selectExpr("stack(2, node, other, other, node) AS (node, other)"), ["node"]))
 
-    In each pass the tasks collapse the edges that they hold. Where tasks gave one node different
-    roots, those roots are the edges of the next, smaller graph, in which each node's edges are brought
-    together so that chains shorten quickly. The passes end when all tasks agree.
+
+def _collapse(edges: DataFrame) -> DataFrame:
+    """Let each task collapse the edges that it holds.
+
+    Where tasks gave one node different roots, those roots are the edges of a smaller graph, in which each
+    node's edges are brought together so that chains shorten quickly, until what is left is one chunk.
     """
-    passes = []
-    while True:
-        roots = materialize(edges.mapInArrow(_local_roots, "node long, root long"))
-        labels = materialize_if_large(roots.groupBy("node").agg(*exprs("min(root) AS component")))
-        passes.append(labels)
-        disputed = lookup_join(roots, labels, ["node"]).where("root != component")
-        disputes = materialize(disputed.select("root", "component").distinct())
-        if disputes.isEmpty():
-            return reduce(_relabel, reversed(passes))
-        edges = cluster_by(disputes.selectExpr("stack(2, root, component, component, root) AS (node, other)"), ["node"])
-
-
-def _relabel(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Follow the labels of an earlier pass on to the final ones of the pass after it."""
-    final = materialize_if_large(later.selectExpr("node AS component", "component AS final"))
-    followed = lookup_join(earlier, final, ["component"], "left")
+    roots = materialize(edges.mapInArrow(_local_roots, "node long, root long"))
+    labels = materialize_if_large(roots.groupBy("node").agg(*exprs("min(root) AS component")))
+    disputed = lookup_join(roots, labels, ["node"]).where("root != component")
+    disputes = materialize(disputed.selectExpr("root AS node", "component AS other").distinct())
+    final = materialize(edge_components(disputes).selectExpr("node AS component", "component AS final"))
+    followed = lookup_join(labels, final, ["component"], "left")
     return followed.selectExpr("node", "coalesce(final, component) AS component")
 
 

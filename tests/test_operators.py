@@ -223,7 +223,9 @@ def test_distances_and_predecessors(spark, rng):
     assert rows_of(found) == expected
 
 
-def test_components_of_a_long_chain_spread_over_tasks(spark, rng):
+@pytest.mark.parametrize("edges_per_chunk", [5, graph.EDGES_PER_CHUNK])
+def test_components_of_a_long_chain_spread_over_tasks(spark, rng, monkeypatch, edges_per_chunk):
+    monkeypatch.setattr(graph, "EDGES_PER_CHUNK", edges_per_chunk)
     nodes = rng.sample(range(-500, 500), 400)
     chain = [(node, group) for group in range(199) for node in nodes[group : group + 2]]
     memberships = chain + [(node, 1000) for node in nodes[200:300]] + [(n, 2000 + n % 40) for n in nodes[300:]]
