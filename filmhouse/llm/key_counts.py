@@ -35,14 +35,17 @@ def map_with_key_counts(
     keys_of: Callable[[pa.Table], np.ndarray],
     finish: Callable[[pa.Table, CountOf], pa.Table],
     schema: str,
+    *,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Return ``finish(block, count_of)`` for every block of ``rows``.
 
     ``keys_of`` lists a block's well-mixed unsigned 64-bit keys, and ``count_of`` maps any of them to
     its count in all blocks. Keys travel shortened, so a count is now and then too high, but never too
-    low, and all blocks are told the same one. ``row_bytes`` is an expression for a row's size.
+    low, and all blocks are told the same one. ``row_bytes`` is an expression for a row's size. Where
+    ``rows`` is costly to compute twice, it is summed over ``like`` instead.
     """
-    n_bytes = rows.selectExpr(f"sum({row_bytes})").first()[0] or 1
+    n_bytes = (like or rows).selectExpr(f"sum({row_bytes})").first()[0] or 1
     n_busy = min(shuffle_partitions(rows.sparkSession), math.ceil(n_bytes / MIN_BLOCK_BYTES))
     n_blocks = max(n_busy, math.ceil(n_bytes / MAX_BLOCK_BYTES))
     blocks = rows.selectExpr("*", f"int(pmod(xxhash64(*), {n_blocks})) AS _block").groupBy("_block")

@@ -4,7 +4,8 @@
 rank. Then, again and again, the rank at a position is paired with the rank one block further on, and the
 pairs are sorted and ranked anew, which doubles the length that a rank stands for. A position whose rank
 is unique leaves at once. When another doubling would pass the threshold, a last step ranks each single
-window by its anchor's rank and the bytes on either side. Bytes decide throughout, so the result is exact.
+window by its anchor's rank and the bytes on either side. Bytes decide, so the result is exact; only
+whole copies of a text are told by their SHA-256.
 """
 
 from __future__ import annotations
@@ -53,14 +54,18 @@ def with_repeated_spans(
     doc = doc.cast("struct<id: long, hash: long>").alias("doc")
 
     def steps() -> DataFrame:
-        sample = sample_suffixes(docs.select(doc, text.alias("bytes")), window)
+        texts = docs.select(doc, text.alias("bytes")).where(f"length(bytes) >= {min_length}")
+        digests = materialize(texts.selectExpr("doc", "length(bytes) AS n_bytes", "unhex(sha2(bytes, 256)) AS digest"))
+        copies = materialize(_whole_copies(digests))
+        sample = sample_suffixes(texts.join(copies.where("doc != witness"), "doc", "left_anti"), digests, window)
         sample = materialize(sample.selectExpr("monotonically_increasing_id() AS suffix", "*"))
         suffixes = sample.where("context IS NOT NULL").selectExpr("*", "int(anchor - start) AS lead")
         repeated = _repeated_windows(suffixes, rank_suffixes(suffixes, window.depth), window, max_variants)
         found = repeated.join(suffixes.select("suffix", "doc", "anchor"), "suffix").selectExpr(
             "doc", "anchor - farthest AS start", f"anchor - nearest + {min_length} AS stop"
         )
-        return _merge_spans(found.union(sample.where("copies > 1").select("doc", "start", "stop")))
+        settled = sample.where("copies > 1").select("doc", "start", "stop")
+        return _merge_spans(found.union(settled).union(copies.selectExpr("doc", "0", "n_bytes")))
 
     cargo, spans = Cargo(docs, replaces=["spans"]), materialize_outcome(docs.sparkSession, steps)
     marked = docs.select(*exprs(*cargo.loaded()), doc).join(spans, "doc", "left")
@@ -110,6 +115,12 @@ def rank_suffixes(suffixes: DataFrame, depth: int) -> DataFrame:
     return materialize(ranked.select("suffix", "rank"))
 
 
+def _whole_copies(digests: DataFrame) -> DataFrame:
+    """Return the texts that occur more than once. They repeat whole; only one ``witness`` of each is sorted."""
+    counted = digests.groupBy("digest").agg(*exprs("min(doc) AS witness", "count(*) AS n_docs"))
+    return lookup_join(digests, materialize(counted.where("n_docs > 1")), ["digest"])
+
+
 def _rerank(positions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace the ``keys`` by their ``rank`` in sorted order, and drop the positions whose keys are unique."""
     shared = positions.groupBy(*keys).count().where("count > 1")

@@ -59,19 +59,21 @@ class Anchors(NamedTuple):
     checksums: np.ndarray
 
 
-def sample_suffixes(texts: DataFrame, window: Window) -> DataFrame:
+def sample_suffixes(texts: DataFrame, lengths: DataFrame, window: Window) -> DataFrame:
     """Return the anchors of ``texts``, which are a ``doc`` key and ``bytes``, whose windows may repeat.
 
     The windows of an ``anchor`` cover the ``context`` from ``start`` to before ``stop``. ``copies`` is 2
     if they are all known to repeat already, because a task met the same context twice. Only the first
-    such row keeps its context, as a witness for other tasks, so periodic texts and hot copies stay small.
+    such row keeps its context, as a witness for other tasks, so periodic texts and hot passages stay small.
+    ``lengths`` has the ``n_bytes`` of the texts, from which the tasks are sized.
     """
     pieces = (
         texts.where(f"length(bytes) >= {window.length}")
         .selectExpr("*", f"explode(sequence(0, length(bytes) - {window.length}, {PIECE_WINDOWS})) AS start")
         .selectExpr("doc", "start", f"substring(bytes, start + 1, {PIECE_WINDOWS + window.length - 1}) AS piece")
     )
-    return map_with_key_counts(pieces, "length(piece)", partial(_checksums, window), partial(_sieve, window), _SAMPLE)
+    tasks = (partial(_checksums, window), partial(_sieve, window))
+    return map_with_key_counts(pieces, "n_bytes", *tasks, _SAMPLE, like=lengths)
 
 
 def anchors_of(pieces: Ragged, window: Window) -> Anchors:
