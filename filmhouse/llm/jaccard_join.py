@@ -7,9 +7,9 @@
    of them leaves, so a passage that many documents quote does not make them candidates for each other.
 3. Nodes are joined on their probes. Buckets with the same leader, their member of most slack, are merged
    into a *cell*, so that a pair is not met once for every probe that it shares.
-4. In rounds, members of a cell propose their nearest partners by Hamming distance, the proposals are
+4. In passes, members of a cell propose their nearest partners by Hamming distance, the proposals are
    verified on the sets, and the links found merge components. Only pairs from different components are
-   compared, and the rounds go on until none is left untried. A family of any size is thus connected by a
+   compared, and the passes go on until none is left untried. A family of any size is thus connected by a
    few links per member, without a list of its pairs, and no link that would join two groups is lost.
 
 Shingles are compared by 64-bit hashes.
@@ -40,8 +40,8 @@ from filmhouse.workspace import materialize, materialize_outcome
 NEAR_COPY = Similarity(shingle_words=5, percent=75)
 # A cell is compared in tiles with about so many nodes a side.
 TILE_NODES = 512
-# In the first round a node proposes two partners from one tile. Both numbers grow by this factor each round.
-ROUND_GROWTH = 8
+# In the first pass a node proposes two partners from one tile. Both numbers grow by this factor each pass.
+PASS_GROWTH = 8
 
 _PORTION_BYTES = 256 << 10
 _SCREENED = "doc_id long, n_shingles long, digest binary, shingles array<long>, probes array<long>"
@@ -200,7 +200,7 @@ def _connect(
             .join(labels, "node", "left")
             .selectExpr("* EXCEPT (component)", "coalesce(component, node) AS component")
         )
-        quota, n_tiles = quota * ROUND_GROWTH, n_tiles * ROUND_GROWTH
+        quota, n_tiles = quota * PASS_GROWTH, n_tiles * PASS_GROWTH
     return links, labels
 
 
@@ -240,6 +240,7 @@ def _proposals(members: DataFrame, similarity: Similarity, quota: int, n_tiles:
         .repartition("tile")
         .sortWithinPartitions("tile")
         .mapInArrow(partial(_nearest_in_tiles, similarity, quota), "node long, other long, distance double")
+        .repartition("node")
         .groupBy("node", "other")
         .agg(*exprs("min(distance) AS distance"))
     )

@@ -21,9 +21,11 @@ from filmhouse.llm.batches import ArrowColumn, Ragged, ranges
 from filmhouse.llm.words import GOLDEN_GAMMA, distinct, mix, shingle_hashes, word_hashes
 
 SMALLEST_BAND = 5
-# Least words of a word sketch per shingle in which similar sets may differ, and least bits per shingle.
+# A word sketch has at least so many words for each shingle in which similar sets may differ.
 WORDS_PER_DIFFERENCE = 1.7
-BITS_PER_SHINGLE = 4
+# The longer a bit sketch, the fewer differences cancel out and the fewer pairs are verified in vain.
+BITS_PER_SHINGLE = 8
+MIN_BITS = 2048
 
 _WORDS_AT_ONCE = 1 << 16
 
@@ -92,7 +94,7 @@ def word_sketches(sets: Ragged, similarity: Similarity) -> WordSketches:
 
 def bit_sketch(shingles: np.ndarray) -> bytes:
     """Sketch one non-empty set in a power of two of bits."""
-    n_bits = max(64, 1 << (BITS_PER_SHINGLE * len(shingles) - 1).bit_length())
+    n_bits = max(MIN_BITS, 1 << (BITS_PER_SHINGLE * len(shingles) - 1).bit_length())
     flips = np.bincount(shingles.view(np.int64) & (n_bits - 1), minlength=n_bits)
     return np.packbits(flips.astype(np.uint8) & 1).tobytes()
 
