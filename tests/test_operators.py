@@ -7,7 +7,7 @@ from itertools import combinations, groupby
 
 import pytest
 
-from filmhouse.operators import fuzzy, graph
+from filmhouse.operators import fuzzy, graph, sieve
 from filmhouse.operators.containment import containing
 from filmhouse.operators.joins import cluster_by, is_small, lookup_join, without_keys_in
 from filmhouse.operators.overlap import repeated_pairs, similar_sets
@@ -143,6 +143,25 @@ def test_crowded_buckets_are_split_without_loss(spark, rng, template):
     assert rows_of(found) == expected
 
 
+def test_buckets_that_one_side_lacks_are_not_joined(spark, rng, monkeypatch):
+    texts = ["".join(rng.choices("abcdefghijklmnop", k=14)) for _ in range(100)]
+    terms = sorted({mistyped(rng, text, 2) for text in texts[:20]})
+    expected = [(term, text, d) for term in terms for text in texts if (d := edit_distance(term, text)) <= 2]
+    joined, close_pairs = [], fuzzy._close_pairs
+    monkeypatch.setattr(fuzzy, "_close_pairs", lambda *given: joined.extend(given[:2]) or close_pairs(*given))
+    with settings(spark, AS_IF_LARGE):
+        found = fuzzy.within_distance(column(spark, "term", terms), column(spark, "text", texts), 2)
+        assert rows_of(found) == sorted(expected)
+    assert max(side.count() for side in joined) < 6 * len(terms)
+
+
+def test_sifting_in_passes_keeps_each_wanted_row_once(spark, monkeypatch):
+    monkeypatch.setattr(sieve, "MAX_BLOCKS", 12)
+    kept = rows_of(sieve.sifted(spark.range(10_000), spark.range(1000), "xxhash64(id)", 1000))
+    assert kept[:1000] == [(n,) for n in range(1000)]
+    assert len(set(kept)) == len(kept) < 1500
+
+
 def test_containment_join_finds_pieces_in_order(spark, rng):
     texts = words(rng, 150, 30, "ab%🎬 ")
     terms = {" ".join(term.split()) for term in words(rng, 100, 7, "ab%🎬 ") + [text[2:-2] for text in texts]} - {""}
