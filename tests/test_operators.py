@@ -7,7 +7,7 @@ from itertools import combinations, groupby
 
 import pytest
 
-from filmhouse.operators import fuzzy, graph, sieve
+from filmhouse.operators import containment, fuzzy, graph, sieve
 from filmhouse.operators.containment import containing
 from filmhouse.operators.joins import cluster_by, is_small, lookup_join, without_keys_in
 from filmhouse.operators.overlap import repeated_pairs, similar_sets
@@ -171,6 +171,16 @@ def test_containment_join_finds_pieces_in_order(spark, rng):
     assert rows_of(containing(asked, column(spark, "text", texts))) == expected
 
 
+def test_texts_that_hold_only_one_word_of_a_term_are_not_joined(spark, monkeypatch):
+    terms = [f"a{n:03} b{n:03}" for n in range(30)]
+    texts = [f"a{first:03} b{last:03}" for first in range(30) for last in range(30)]
+    joined = []
+    monkeypatch.setattr(containment, "lookup_join", lambda *given: joined.append(given[0]) or lookup_join(*given))
+    asked = column(spark, "term", terms).selectExpr("term", "split(term, ' ') AS pieces")
+    assert rows_of(containing(asked, column(spark, "text", texts))) == [(term, term) for term in terms]
+    assert joined[-1].count() < 2 * len(terms)
+
+
 def test_one_letter_terms_do_not_crowd_a_task(spark):
     texts = materialize(spark.range(20_000).selectExpr("concat('e', id) AS text"))
     asked = column(spark, "term", ["e", "7"]).selectExpr("term", "array(term) AS pieces")
